@@ -19,7 +19,7 @@ def exact_median(
     """``(*group_by, median)``: the exact median of ``value`` per group.
 
     For an even count it is the mean of the two middle values. NULL values are
-    ignored. The work is spread like a distributed sort, so a group may hold any
+    ignored; a group with no other value gives no row. The work is spread like a distributed sort, so a group may hold any
     share of the rows:
 
     1. equal values are counted (a partial aggregate, so a hot value is one row);
