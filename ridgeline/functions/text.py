@@ -16,4 +16,4 @@ WORD_SEPARATORS = r"[\p{Punct}\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]+"
 def words(text: Column, pattern: str = WORD_SEPARATORS, fold_case: bool = True) -> Column:
     """Array of the non-empty tokens of ``text``, lower-cased with full Unicode rules."""
     source = F.lower(text) if fold_case else text
-    return F.filter(F.split(source, pattern, -1), lambda token: token != F.lit(""))
+    return F.array_remove(F.split(source, pattern, -1), "")

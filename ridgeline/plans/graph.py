@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ridgeline.sources.sinks import write_text_lines
 from ridgeline.sources.tables import dataset_tag, read_table
-from ridgeline.sources.workspace import work_path
+from ridgeline.sources.workspace import path_exists, work_path
 
 STATE_SCHEMA = StructType(
     [StructField("node", LongType()), StructField("parent", LongType()), StructField("distance", IntegerType())]
@@ -70,10 +70,11 @@ def bfs_distances(
         found = fresh.groupBy("node").agg(F.min("parent").alias("parent"))
         distance += 1
         found.withColumn("distance", F.lit(distance)).write.mode("append").partitionBy("distance").parquet(state_path)
-        newest = state().where(F.col("distance") == distance)
-        if newest.isEmpty():
+        # An empty round writes no partition folder, so the frontier check is a file listing, not a job.
+        if not path_exists(spark, f"{state_path}/distance={distance}"):
             break
         if target is not None:
+            newest = state().where(F.col("distance") == distance)
             reached = not newest.where(F.col("node") == int(target)).isEmpty()
     return state()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.text import WORD_SEPARATORS, words
+from ridgeline.operators.layout import spread
 from ridgeline.sources.sinks import write_text_lines
 from ridgeline.sources.tables import dataset_tag, read_table
 from ridgeline.sources.workspace import work_path
@@ -17,8 +18,10 @@ def word_count(texts: DataFrame, column: str = "body", pattern: str = WORD_SEPAR
     Each row is lower-cased and split at runs of separators; empty tokens are
     dropped and NULL text contributes nothing. The count is a partial aggregate
     per task before the shuffle, so a very common word costs one row per task.
+    Tokenizing is the costly step, so the text column is spread over the
+    cluster's cores first when the scan yields fewer tasks.
     """
-    tokens = texts.select(F.explode(words(F.col(column), pattern)).alias("word"))
+    tokens = spread(texts.select(column)).select(F.explode(words(F.col(column), pattern)).alias("word"))
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
