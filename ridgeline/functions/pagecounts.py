@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 # \z anchors at the true end, so a trailing line break is not accepted.
 PAGECOUNT_LINE = r"^[^ ]+ [^ ]+ [0-9]{1,18} [0-9]{1,18}\z"
 
+# The older layout with the hour as a leading field: ``hour language title views bytes``.
+PAGECOUNT_LINE_WITH_HOUR = r"^[^ ]+ [^ ]+ [^ ]+ [0-9]{1,18} [0-9]{1,18}\z"
 
-def is_valid_pagecount(line: Column) -> Column:
+
+def is_valid_pagecount(line: Column, hour_in_line: bool = False) -> Column:
     """True for a well-formed line, False otherwise (never NULL)."""
-    return F.coalesce(line.rlike(PAGECOUNT_LINE), F.lit(False))
+    pattern = PAGECOUNT_LINE_WITH_HOUR if hour_in_line else PAGECOUNT_LINE
+    return F.coalesce(line.rlike(pattern), F.lit(False))
 
 
 def hour_from_file_name(file_name: Column) -> Column:

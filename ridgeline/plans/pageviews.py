@@ -14,21 +14,25 @@ from ridgeline.sources.tables import dataset_tag, read_table
 from ridgeline.sources.workspace import work_path
 
 
-def parse_pagecounts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_pagecounts(lines: DataFrame, hour_in_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split ``(file_name, line)`` rows into ``(parsed, rejects)``.
 
     ``parsed`` is ``(hour, language, title, views, bytes)`` with the hour taken
     from the file name; ``rejects`` keeps ``(file_name, line)`` of lines that
-    are not four single-space-separated fields with numeric counts.
+    are not four single-space-separated fields with numeric counts. With
+    ``hour_in_line`` the lines carry the hour as a fifth, leading field and
+    the file name is not used.
     """
-    valid = is_valid_pagecount(F.col("line"))
+    valid = is_valid_pagecount(F.col("line"), hour_in_line)
     fields = F.split(F.col("line"), " ", -1)
+    first = 1 if hour_in_line else 0
+    hour = fields.getItem(0) if hour_in_line else hour_from_file_name(F.col("file_name"))
     parsed = lines.where(valid).select(
-        hour_from_file_name(F.col("file_name")).alias("hour"),
-        fields.getItem(0).alias("language"),
-        fields.getItem(1).alias("title"),
-        fields.getItem(2).cast("long").alias("views"),
-        fields.getItem(3).cast("long").alias("bytes"),
+        hour.alias("hour"),
+        fields.getItem(first).alias("language"),
+        fields.getItem(first + 1).alias("title"),
+        fields.getItem(first + 2).cast("long").alias("views"),
+        fields.getItem(first + 3).cast("long").alias("bytes"),
     )
     rejects = lines.where(~valid).select("file_name", "line")
     return parsed, rejects

@@ -13,8 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _sorted(df: DataFrame, order_by: Sequence[str | Column] | None) -> DataFrame:
-    return df.orderBy(*order_by) if order_by else df
+def _sorted(
+    df: DataFrame, order_by: Sequence[str | Column] | None, num_files: int | None = None
+) -> DataFrame:
+    """Apply the output order and file count.
+
+    With ``num_files`` a sorted output is range-partitioned into that many
+    sorted files, and an unsorted one is coalesced without a shuffle.
+    """
+    if order_by and num_files:
+        return df.repartitionByRange(num_files, *order_by).sortWithinPartitions(*order_by)
+    if order_by:
+        return df.orderBy(*order_by)
+    if num_files:
+        return df.coalesce(num_files)
+    return df
 
 
 def write_text_lines(
@@ -23,10 +36,25 @@ def write_text_lines(
     columns: Sequence[str],
     sep: str = " ",
     order_by: Sequence[str | Column] | None = None,
+    num_files: int | None = None,
 ) -> str:
     """One text line per row: the columns joined by ``sep`` (``key value``, ``key<TAB>value``)."""
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in columns]).alias("value")
-    _sorted(df, order_by).select(line).write.mode("overwrite").text(path)
+    _sorted(df, order_by, num_files).select(line).write.mode("overwrite").text(path)
+    return path
+
+
+def write_json_arrays(
+    df: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    order_by: Sequence[str | Column] | None = None,
+    num_files: int | None = None,
+) -> str:
+    """One JSON array per line, e.g. ``["news", 1.5]``; columns of different
+    types are carried as variants so each keeps its JSON type."""
+    line = F.to_json(F.array(*[F.col(c).cast("variant") for c in columns])).alias("value")
+    _sorted(df, order_by, num_files).select(line).write.mode("overwrite").text(path)
     return path
 
 
@@ -36,9 +64,10 @@ def write_json_lines(
     order_by: Sequence[str | Column] | None = None,
     compression: str | None = None,
     partition_by: Sequence[str] | None = None,
+    num_files: int | None = None,
 ) -> str:
     """JSON objects, one per line, optionally gzip-compressed or split into one folder per class."""
-    writer = _sorted(df, order_by).write.mode("overwrite")
+    writer = _sorted(df, order_by, num_files).write.mode("overwrite")
     if compression:
         writer = writer.option("compression", compression)
     if partition_by:
@@ -52,9 +81,10 @@ def write_csv(
     path: str,
     order_by: Sequence[str | Column] | None = None,
     header: bool = False,
+    num_files: int | None = None,
 ) -> str:
     """Comma-separated rows, headerless by default."""
-    _sorted(df, order_by).write.mode("overwrite").option("header", header).csv(path)
+    _sorted(df, order_by, num_files).write.mode("overwrite").option("header", header).csv(path)
     return path
 
 

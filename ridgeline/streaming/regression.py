@@ -52,6 +52,30 @@ def stream_regression(messages: DataFrame) -> DataFrame:
     return regression_by_topic(decode_points(messages))
 
 
+def read_broker_topic(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting_offsets: str = "earliest",
+    **options: str,
+) -> DataFrame:
+    """A stream of messages from a Kafka topic, with the columns the jobs use.
+
+    Needs the Kafka connector on the classpath. The offsets a query has read
+    are kept in its checkpoint, so ``starting_offsets`` applies only to the
+    first start.
+    """
+    stream = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .options(**options)
+        .load()
+    )
+    return stream.select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "value")
+
+
 def read_message_files(
     spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
