@@ -18,3 +18,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def training_partitions(df: DataFrame, rows: int, rows_per_partition: int = 50_000) -> DataFrame:
+    """Coalesce a training set to about one partition per ``rows_per_partition``
+    rows, never more than it has.
+
+    Iterative fits (boosted trees, L-BFGS) run one Spark job per step, and each
+    job pays a fixed cost per task; a small training set spread over many
+    post-shuffle partitions spends its time on that overhead. Large training
+    sets keep all their partitions. Coalescing needs no shuffle.
+    """
+    current = df.rdd.getNumPartitions()
+    wanted = max(1, min(current, -(-rows // rows_per_partition)))
+    return df.coalesce(wanted) if wanted < current else df

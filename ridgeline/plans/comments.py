@@ -129,7 +129,12 @@ AVERAGE_SCORE_SCHEMA = StructType(
     [StructField("subreddit", StringType()), StructField("average_score", DoubleType())]
 )
 POLARITY_SCHEMA = StructType(
-    [StructField("subreddit", StringType()), StructField("score", LongType()), StructField("author", StringType())]
+    [
+        StructField("subreddit", StringType()),
+        StructField("score", LongType()),
+        StructField("author", StringType()),
+        StructField("polarity", StringType()),
+    ]
 )
 RELATIVE_SCHEMA = StructType([StructField("author", StringType()), StructField("relative_score", DoubleType())])
 

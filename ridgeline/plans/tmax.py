@@ -9,6 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.operators.layout import training_partitions
 from ridgeline.operators.topk import top_row_by_tuple
 from ridgeline.sources.tables import dataset_tag, read_table
 from ridgeline.sources.workspace import path_exists, work_path
@@ -83,7 +84,8 @@ def train_tmax_model(features: DataFrame, path: str, use_lag: bool = True) -> tu
     """Fit on the training part, save the fitted pipeline to ``path``
     (overwriting) and return it with its validation ``(metric, value)`` rows."""
     split = with_split(features)
-    train = split.where(~F.col("validation")).persist()
+    train = split.where(~F.col("validation"))
+    train = training_partitions(train, train.count()).persist()
     try:
         model = tmax_pipeline(FEATURES_WITH_LAG if use_lag else FEATURES_WITHOUT_LAG).fit(train)
     finally:
