@@ -8,6 +8,7 @@ read from the session; the library never picks a machine-local folder itself.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -33,8 +34,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    """Whether ``path`` exists on the file system that holds it (local, HDFS,
+    object store). Creating a reader lists the path without running a job and
+    fails when it is missing."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException:
+        return False
+    return True
