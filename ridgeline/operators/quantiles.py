@@ -15,9 +15,14 @@ def exact_median(
     group_by: Sequence[str],
     value: str,
     partitions: int | None = None,
+    with_totals: bool = False,
 ) -> DataFrame:
     """``(*group_by, median)``: the exact median of ``value`` per group.
 
+    With ``with_totals`` the result also has ``count`` and ``total``, the
+    number and the exact sum of the group's non-NULL values, taken from the
+    same pass, so a caller needing count, mean and median reads its input once.
+
     For an even count it is the mean of the two middle values. NULL values are
     ignored; a group with no other value gives no row. The work is spread like a distributed sort, so a group may hold any
     share of the rows:
@@ -42,7 +47,9 @@ def exact_median(
         .withColumn("__slice", F.spark_partition_id())
         .checkpoint()
     )
-    per_slice = ranged.groupBy(*keys, "__slice").agg(F.sum("__c").alias("__size"))
+    per_slice = ranged.groupBy(*keys, "__slice").agg(
+        F.sum("__c").alias("__size"), F.sum(F.col(value) * F.col("__c")).alias("__part_total")
+    )
     running = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     per_slice = (
@@ -64,7 +71,13 @@ def exact_median(
         F.min(F.when(F.col("__rank") >= F.col("__hi"), F.col(value))).alias("__hi_value"),
     )
     median = ((F.col("__lo_value") + F.col("__hi_value")) / 2).cast("double")
-    return picked.select(*keys, median.alias("median"))
+    result = picked.select(*keys, median.alias("median"))
+    if not with_totals:
+        return result
+    totals = per_slice.groupBy(*keys).agg(
+        F.sum("__size").cast("long").alias("count"), F.sum("__part_total").alias("total")
+    )
+    return result.join(totals, keys)
 
 
 def approx_median(column: str, accuracy: int = 10_000):

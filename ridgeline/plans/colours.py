@@ -6,11 +6,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.colour import lab_expressions, lab_statement
 from ridgeline.operators.layout import training_partitions
+from ridgeline.operators.ranking import global_row_index
 from ridgeline.sources.tables import read_table
 
 SEED = 17
@@ -24,11 +25,11 @@ def rgb_to_lab(colours: DataFrame) -> DataFrame:
 
 def colour_label_index(colours: DataFrame) -> DataFrame:
     """``(word, count, label_index)``: each non-NULL word as stored, indexed
-    by count descending, ties by word. The ordering runs over the distinct
-    words only (the classifier's label set), after a partial count."""
+    by count descending, ties by word. Words are counted partially per task,
+    then numbered in that order by a distributed global index."""
     counts = colours.where(F.col("word").isNotNull()).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    order = Window.orderBy(F.desc("count"), F.asc("word"))
-    return counts.withColumn("label_index", (F.row_number().over(order) - 1).cast("double"))
+    indexed = global_row_index(counts, [F.desc("count"), F.asc("word")], name="label_index")
+    return indexed.select("word", "count", F.col("label_index").cast("double").alias("label_index"))
 
 
 def validation_part(*columns: str) -> Column:

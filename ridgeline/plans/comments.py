@@ -67,14 +67,16 @@ def relative_score_broadcast(
 ) -> DataFrame:
     """:func:`relative_score` with the community means sent to every executor.
 
-    The means are counted first; under ``max_broadcast_rows`` they are
-    broadcast and the comments are never shuffled. Above it the salted shuffle
+    The means are computed once and saved, then counted; under
+    ``max_broadcast_rows`` they are broadcast and the comments are never
+    shuffled. Above it the salted shuffle
     join of :func:`relative_score` is used, with the same result.
     """
     scored = comments.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull()).select(
         "subreddit", "author", "score"
     )
-    means = positive_community_means(comments)
+    # Saved once, so the size check and the join read the same small result.
+    means = positive_community_means(comments).checkpoint()
     if fits_broadcast(means, max_broadcast_rows):
         joined = scored.join(F.broadcast(means), ["subreddit"], "inner")
     else:

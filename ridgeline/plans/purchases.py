@@ -89,14 +89,15 @@ def spend_by_residency(
 
     The exact median is computed like a distributed sort (see
     :func:`exact_median`), so a group holding most purchases is never gathered
-    on one task.
+    on one task; the count and the exact total come from the same pass, so the
+    purchases are read once.
     """
     labelled = _residency(purchases, shoppers, province, prefixes)
-    stats = labelled.groupBy(*RESIDENCY_KEYS).agg(
-        F.count(F.lit(1)).alias("count"), mean_amount().alias("avg_amount")
-    )
-    medians = exact_median(labelled, RESIDENCY_KEYS, "amount").withColumnRenamed("median", "median_amount")
-    return stats.join(medians, RESIDENCY_KEYS, "left").orderBy("median_amount", *RESIDENCY_KEYS)
+    summary = exact_median(labelled, RESIDENCY_KEYS, "amount", with_totals=True)
+    mean = F.try_divide(F.col("total").cast("double"), F.col("count").cast("double"))
+    return summary.select(
+        *RESIDENCY_KEYS, "count", mean.alias("avg_amount"), F.col("median").alias("median_amount")
+    ).orderBy("median_amount", *RESIDENCY_KEYS)
 
 
 def spend_by_residency_approx(

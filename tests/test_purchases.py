@@ -95,3 +95,26 @@ def test_approx_median_rank_error(spark, sf001):
         assert ranks, "the approximate median is a value of the group"
         slack = -(-n // 100)
         assert any(abs(r - (n + 1) / 2) <= slack + 0.5 for r in ranks)
+
+
+def test_global_row_index_against_sorting(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from ridgeline.operators.ranking import global_row_index
+
+    rng = random.Random(11)
+    rows = [(f"w{i}", rng.randint(0, 20)) for i in range(500)]
+    df = spark.createDataFrame(rows, "word string, n int")
+    got = {r["word"]: r["row_index"] for r in global_row_index(df, [F.desc("n"), F.asc("word")], slices=5).collect()}
+    want = {w: i for i, (w, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    assert got == want
+
+
+def test_median_totals(spark):
+    from ridgeline.operators.quantiles import exact_median
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 4), ("b", 2), ("b", None)], "g string, v int")
+    got = {r["g"]: (r["median"], r["count"], r["total"]) for r in exact_median(df, ["g"], "v", with_totals=True).collect()}
+    assert got == {"a": (1.0, 3, 6), "b": (2.0, 1, 2)}
