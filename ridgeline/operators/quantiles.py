@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.joins import join_small
+from ridgeline.sources.workspace import enable_checkpoints
 
 
 def exact_median(
@@ -35,6 +36,7 @@ def exact_median(
     4. only those slices are re-read to find the middle values.
     """
     spark = df.sparkSession
+    enable_checkpoints(spark)
     keys = list(group_by)
     counted = (
         df.where(F.col(value).isNotNull())

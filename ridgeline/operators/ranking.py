@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from ridgeline.sources.workspace import enable_checkpoints
 
 # monotonically_increasing_id() puts the partition index above the low 33 bits
 # and the row's position within its partition in them.
@@ -23,6 +24,7 @@ def global_row_index(df: DataFrame, order_by: Sequence[Column], name: str = "row
     slice.
     """
     spark = df.sparkSession
+    enable_checkpoints(spark)
     count = slices or max(spark.sparkContext.defaultParallelism, 2)
     ranged = (
         df.repartitionByRange(count, *order_by)

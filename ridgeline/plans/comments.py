@@ -13,7 +13,7 @@ from ridgeline.sources.catalog import replace_table
 from ridgeline.sources.schemas import COMMENTS
 from ridgeline.sources.sinks import write_csv, write_json_lines, write_parquet
 from ridgeline.sources.tables import dataset_tag, read_table
-from ridgeline.sources.workspace import work_path
+from ridgeline.sources.workspace import enable_checkpoints, work_path
 
 
 def subreddit_average_score(comments: DataFrame) -> DataFrame:
@@ -76,6 +76,7 @@ def relative_score_broadcast(
         "subreddit", "author", "score"
     )
     # Saved once, so the size check and the join read the same small result.
+    enable_checkpoints(comments.sparkSession)
     means = positive_community_means(comments).checkpoint()
     if fits_broadcast(means, max_broadcast_rows):
         joined = scored.join(F.broadcast(means), ["subreddit"], "inner")

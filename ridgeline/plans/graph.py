@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ridgeline.sources.sinks import write_text_lines
 from ridgeline.sources.tables import dataset_tag, read_table
-from ridgeline.sources.workspace import path_exists, work_path
+from ridgeline.sources.workspace import enable_checkpoints, path_exists, work_path
 
 STATE_SCHEMA = StructType(
     [StructField("node", LongType()), StructField("parent", LongType()), StructField("distance", IntegerType())]
@@ -54,6 +54,7 @@ def bfs_distances(
     ``max_hops``, on an empty frontier, or once ``target`` is reached.
     """
     spark = edges.sparkSession
+    enable_checkpoints(spark)
     links = edges.select("src", "dst").repartition("src").checkpoint()
     start = spark.createDataFrame([(int(source), None, 0)], STATE_SCHEMA)
     start.write.mode("overwrite").partitionBy("distance").parquet(state_path)

@@ -42,3 +42,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     except AnalysisException:
         return False
     return True
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write below the shared work folder.
+
+    A folder set at startup through ``spark.checkpoint.dir`` is already the
+    context's checkpoint folder; one set later in the session conf is applied
+    here. Nothing is changed when the context already has a folder.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_path(spark, "checkpoints"))
