@@ -133,6 +133,34 @@ def start_regression(
         return writer.start()
 
 
+def start_regression_to_sink(
+    messages: DataFrame,
+    checkpoint_path: str,
+    sink: str = "console",
+    output_mode: str = "update",
+    query_name: str | None = None,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start the running regression on one of Spark's own sinks.
+
+    ``update`` mode emits only the topics whose line changed in a micro-batch
+    (to the ``console`` sink, for example); ``complete`` re-emits every topic.
+    A ``memory`` sink needs ``query_name`` and serves the result as a table of
+    that name in the same session.
+    """
+    writer = (
+        stream_regression(messages)
+        .writeStream.outputMode(output_mode)
+        .format(sink)
+        .option("checkpointLocation", checkpoint_path)
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def run_bounded(query: StreamingQuery, seconds: float | None = None) -> None:
     """Wait for the query to finish, or stop it after ``seconds``."""
     if seconds is None:

@@ -41,3 +41,15 @@ def test_batches_and_restart_give_the_batch_answer(spark, tmp_path):
 )
 def test_runners_match_sql(spark, sf001, runner, sql):
     assert_same_rows(runner(spark, sf001), sf001, sql)
+
+
+def test_update_mode_to_a_memory_sink(spark, tmp_path):
+    folder = tmp_path / "topic"
+    folder.mkdir()
+    _messages(spark, ["1 3", "2 5", "3 7"]).coalesce(1).write.parquet(str(folder / "b1"))
+    stream = rg.read_message_files(spark, str(folder / "*"))
+    query = rg.start_regression_to_sink(stream, str(tmp_path / "ckpt"), sink="memory", query_name="lines_test")
+    query.processAllAvailable()
+    query.stop()
+    rows = [tuple(r) for r in spark.table("lines_test").collect()]
+    assert rows == [("xy-1", 3, pytest.approx(2.0), pytest.approx(1.0))]
