@@ -34,7 +34,8 @@ def colour_label_index(colours: DataFrame) -> DataFrame:
 
 def validation_part(*columns: str) -> Column:
     """True for about a quarter of rows, decided by a hash of the row's own
-    values: repeatable under any partitioning, and equal rows stay together."""
+    values: repeatable under any partitioning, and equal rows stay together.
+    Every row is used, in the training part or in the validation part."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(4)) == 0
 
 

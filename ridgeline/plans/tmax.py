@@ -47,7 +47,8 @@ def previous_day_features(clean: DataFrame) -> DataFrame:
 
 def with_split(features: DataFrame) -> DataFrame:
     """Add ``validation``: true for about a quarter of station-days, by a hash
-    of the key, so the split is the same for every model and every run."""
+    of the key, so the split is the same for every model and every run. Every
+    row is used, in the training part or in the validation part."""
     return features.withColumn("validation", F.pmod(F.xxhash64("station", "date"), F.lit(4)) == 0)
 
 

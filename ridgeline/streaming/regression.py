@@ -110,7 +110,8 @@ def start_regression(
 ) -> StreamingQuery:
     """Start the running regression; after every micro-batch the whole
     current result is written to ``output_path/latest`` (replacing the
-    previous one) and appended to ``output_path/history`` with its batch id.
+    previous one) and to ``output_path/history`` as the partition of its
+    batch id.
 
     ``available_now`` processes what is available and stops; otherwise the
     query runs on a ``processing_time`` trigger until stopped.
@@ -119,8 +120,16 @@ def start_regression(
     lines = stream_regression(messages)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # Both writes are idempotent, so a micro-batch replayed after a failure
+        # replaces what its first attempt wrote instead of adding to it.
         batch.write.mode("overwrite").parquet(f"{output_path}/latest")
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{output_path}/history")
+        (
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{output_path}/history")
+        )
 
     writer = (
         lines.writeStream.outputMode("complete")
