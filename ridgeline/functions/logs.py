@@ -24,8 +24,23 @@ def is_access_log_line(line: Column) -> Column:
     return F.coalesce(line.rlike(ACCESS_LOG_LINE), F.lit(False))
 
 
-def access_log_field(line: Column, group: int) -> Column:
-    return F.regexp_extract(line, ACCESS_LOG_LINE, group)
+def access_log_fields(line: Column) -> dict[str, Column]:
+    """Host, time text, path and bytes text of a line already known to have
+    the accepted form.
+
+    Host and path hold no white space and every other part has a fixed shape,
+    so splitting at single spaces gives exactly ten tokens:
+    ``host - - [time zone] "METHOD path HTTP/d.d" status bytes``. One split
+    replaces a regular-expression extraction per field.
+    """
+    tokens = F.split(line, " ", -1)
+    time_text = F.concat(F.substring(F.get(tokens, 3), 2, 20), F.lit(" "), F.substring(F.get(tokens, 4), 1, 5))
+    return {
+        "host": tokens.getItem(0),
+        "time": time_text,
+        "path": F.get(tokens, 6),
+        "bytes": F.get(tokens, 9),
+    }
 
 
 def access_log_time(text: Column) -> Column:

@@ -21,7 +21,9 @@ def point_fields(payload: Column) -> tuple[Column, Column, Column]:
     """``(x, y, valid)`` for a binary or string payload; ``valid`` is never
     NULL and is true only for two finite numbers."""
     text = payload.cast("string")
-    x = F.regexp_extract(text, POINT_MESSAGE, 1).try_cast("double")
-    y = F.regexp_extract(text, POINT_MESSAGE, 2).try_cast("double")
+    # A message of the accepted form has exactly one space, between x and y.
+    parts = F.split(text, " ", 2)
+    x = parts.getItem(0).try_cast("double")
+    y = F.get(parts, 1).try_cast("double")
     valid = F.coalesce(text.rlike(POINT_MESSAGE) & _finite(x) & _finite(y), F.lit(False))
     return x, y, valid

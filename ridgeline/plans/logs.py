@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.functions.logs import access_log_field, access_log_time, is_access_log_line
+from ridgeline.functions.logs import access_log_fields, access_log_time, is_access_log_line
 from ridgeline.functions.stats import pearson_r
 from ridgeline.operators.layout import spread
 from ridgeline.sources.catalog import read_stored_table, replace_table
@@ -23,13 +23,14 @@ def parse_access_log(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     line = F.col("line")
     accepted = is_access_log_line(line)
+    fields = access_log_fields(line)
     parsed = lines.where(accepted).select(
         "file_name",
         "line_no",
-        access_log_field(line, 1).alias("host"),
-        access_log_time(access_log_field(line, 2)).alias("ts"),
-        access_log_field(line, 4).alias("path"),
-        access_log_field(line, 6).try_cast("long").alias("bytes"),
+        fields["host"].alias("host"),
+        access_log_time(fields["time"]).alias("ts"),
+        fields["path"].alias("path"),
+        fields["bytes"].try_cast("long").alias("bytes"),
     )
     rejects = lines.where(~accepted).select("file_name", "line_no", "line")
     return parsed, rejects

@@ -26,13 +26,13 @@ def parse_pagecounts(lines: DataFrame, hour_in_line: bool = False) -> tuple[Data
     valid = is_valid_pagecount(F.col("line"), hour_in_line)
     fields = F.split(F.col("line"), " ", -1)
     first = 1 if hour_in_line else 0
-    hour = fields.getItem(0) if hour_in_line else hour_from_file_name(F.col("file_name"))
+    hour = F.get(fields, 0) if hour_in_line else hour_from_file_name(F.col("file_name"))
     parsed = lines.where(valid).select(
         hour.alias("hour"),
-        fields.getItem(first).alias("language"),
-        fields.getItem(first + 1).alias("title"),
-        fields.getItem(first + 2).cast("long").alias("views"),
-        fields.getItem(first + 3).cast("long").alias("bytes"),
+        F.get(fields, first).alias("language"),
+        F.get(fields, first + 1).alias("title"),
+        F.get(fields, first + 2).cast("long").alias("views"),
+        F.get(fields, first + 3).cast("long").alias("bytes"),
     )
     rejects = lines.where(~valid).select("file_name", "line")
     return parsed, rejects
@@ -98,7 +98,7 @@ def run_hourly_max_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = hourly_max_views(_parsed(spark, tables_dir)[0])
     path = write_text_lines(result, _out(spark, tables_dir, "hourly_max_views"), ["hour", "max_views"], order_by=["hour"])
     parts = F.split(F.col("value"), " ")
-    return spark.read.text(path).select(parts.getItem(0).alias("hour"), parts.getItem(1).cast("long").alias("max_views"))
+    return spark.read.text(path).select(F.get(parts, 0).alias("hour"), F.get(parts, 1).cast("long").alias("max_views"))
 
 
 def run_hourly_top_page(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read back what :func:`write_word_counts` wrote. Words never hold a space."""
     parts = F.split(F.col("value"), " ")
     return spark.read.text(path).select(
-        parts.getItem(0).alias("word"), parts.getItem(1).cast("long").alias("count")
+        F.get(parts, 0).alias("word"), F.get(parts, 1).cast("long").alias("count")
     )
 
 
