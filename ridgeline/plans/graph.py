@@ -41,6 +41,7 @@ def bfs_distances(
     state_path: str,
     max_hops: int = 6,
     target: int | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """``(node, parent, distance)`` for every node reachable from ``source``
     within ``max_hops`` edges; ``parent`` is the smallest node one step closer
@@ -52,18 +53,26 @@ def bfs_distances(
     its frontier to ``state_path`` as the partition ``distance=d``, which saves
     the search state and cuts the plan's lineage. The search stops at
     ``max_hops``, on an empty frontier, or once ``target`` is reached.
+
+    With ``resume`` a search whose state is already at ``state_path`` (from
+    the same source, for example before a driver restart) continues from its
+    last saved round instead of starting again.
     """
     spark = edges.sparkSession
     enable_checkpoints(spark)
     links = edges.select("src", "dst").repartition("src").checkpoint()
-    start = spark.createDataFrame([(int(source), None, 0)], STATE_SCHEMA)
-    start.write.mode("overwrite").partitionBy("distance").parquet(state_path)
 
     def state() -> DataFrame:
         return spark.read.schema(STATE_SCHEMA).parquet(state_path)
 
-    reached = target is not None and int(target) == int(source)
-    distance = 0
+    saved = resume and path_exists(spark, f"{state_path}/distance=0")
+    if saved:
+        distance = state().agg(F.max("distance")).first()[0]
+    else:
+        start = spark.createDataFrame([(int(source), None, 0)], STATE_SCHEMA)
+        start.write.mode("overwrite").partitionBy("distance").parquet(state_path)
+        distance = 0
+    reached = target is not None and not state().where(F.col("node") == int(target)).isEmpty()
     while distance < max_hops and not reached:
         frontier = state().where(F.col("distance") == distance).select(F.col("node").alias("src"))
         candidates = frontier.join(links, "src").select(F.col("dst").alias("node"), F.col("src").alias("parent"))

@@ -75,3 +75,12 @@ def test_shortest_path_walks_parents(spark, sf001):
     assert path[-1] == min(n for n, v in state.items() if v[1] == far)
     for a, b in zip(path, path[1:]):
         assert state[b][0] == a
+
+
+def test_resumed_search_equals_a_fresh_one(spark, sf0001, tmp_path):
+    edges = gr.adjacency_to_edges(read_table(spark, sf0001, "link_lines"))
+    path = str(tmp_path / "resumed")
+    gr.bfs_distances(edges, 1, path, max_hops=2)
+    resumed = {tuple(r) for r in gr.bfs_distances(edges, 1, path, max_hops=5, resume=True).collect()}
+    fresh = {tuple(r) for r in gr.bfs_distances(edges, 1, str(tmp_path / "fresh"), max_hops=5).collect()}
+    assert resumed == fresh
