@@ -37,9 +37,12 @@ def exact_median(
     """
     spark = df.sparkSession
     enable_checkpoints(spark)
-    keys = list(group_by)
+    # One struct key: it groups, sorts and joins like the columns it holds,
+    # and a NULL group column still matches itself in the joins below.
+    keys = ["__group"]
     counted = (
         df.where(F.col(value).isNotNull())
+        .select(F.struct(*[F.col(k) for k in group_by]).alias("__group"), F.col(value))
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("__c"))
     )
@@ -61,6 +64,7 @@ def exact_median(
         .withColumn("__lo", F.floor((F.col("__n") + 1) / 2))
         .withColumn("__hi", F.floor(F.col("__n") / 2) + 1)
     )
+
     def holds(rank: str):
         return (F.col("__start") < F.col(rank)) & (F.col(rank) <= F.col("__end"))
 
@@ -74,12 +78,13 @@ def exact_median(
     )
     median = ((F.col("__lo_value") + F.col("__hi_value")) / 2).cast("double")
     result = picked.select(*keys, median.alias("median"))
-    if not with_totals:
-        return result
-    totals = per_slice.groupBy(*keys).agg(
-        F.sum("__size").cast("long").alias("count"), F.sum("__part_total").alias("total")
-    )
-    return result.join(totals, keys)
+    if with_totals:
+        totals = per_slice.groupBy(*keys).agg(
+            F.sum("__size").cast("long").alias("count"), F.sum("__part_total").alias("total")
+        )
+        result = result.join(totals, keys)
+    extra = ["median", "count", "total"] if with_totals else ["median"]
+    return result.select(*[F.col(f"__group.{k}").alias(k) for k in group_by], *extra)
 
 
 def approx_median(column: str, accuracy: int = 10_000):

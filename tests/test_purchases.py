@@ -115,6 +115,7 @@ def test_global_row_index_against_sorting(spark):
 def test_median_totals(spark):
     from ridgeline.operators.quantiles import exact_median
 
-    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 4), ("b", 2), ("b", None)], "g string, v int")
+    df = spark.createDataFrame(
+        [("a", 1), ("a", 1), ("a", 4), ("b", 2), ("b", None), (None, 5), (None, 7)], "g string, v int")
     got = {r["g"]: (r["median"], r["count"], r["total"]) for r in exact_median(df, ["g"], "v", with_totals=True).collect()}
-    assert got == {"a": (1.0, 3, 6), "b": (2.0, 1, 2)}
+    assert got == {"a": (1.0, 3, 6), "b": (2.0, 1, 2), None: (6.0, 2, 12)}
