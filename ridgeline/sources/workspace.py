@@ -44,6 +44,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder with files in it (a table written by Spark)
+    rather than a single file."""
+    return path_exists(spark, f"{path.rstrip('/')}/*")
+
+
 def enable_checkpoints(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write below the shared work folder.
 

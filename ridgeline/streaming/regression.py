@@ -19,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.functions.points import point_fields
 from ridgeline.sources.schemas import STREAM_MESSAGES
-from ridgeline.sources.tables import dataset_tag, read_table
-from ridgeline.sources.workspace import work_path
+from ridgeline.sources.tables import dataset_tag, read_table, table_path
+from ridgeline.sources.workspace import is_folder, work_path
 
 
 def decode_points(messages: DataFrame) -> DataFrame:
@@ -197,7 +197,11 @@ def run_stream_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribe to the message table as a stream, run until all available
     messages are consumed, and return the final line per topic."""
     base = work_path(spark, "out", dataset_tag(tables_dir), "stream_regression")
-    messages = read_message_files(spark, tables_dir, file_glob="stream_messages.parquet")
+    table = table_path(tables_dir, "stream_messages")
+    if is_folder(spark, table):
+        messages = read_message_files(spark, table)
+    else:
+        messages = read_message_files(spark, tables_dir, file_glob=table.rsplit("/", 1)[-1])
     run_bounded(start_regression(messages, f"{base}/result", f"{base}/checkpoint"))
     return latest_lines(spark, f"{base}/result")
 

@@ -53,3 +53,16 @@ def test_update_mode_to_a_memory_sink(spark, tmp_path):
     query.stop()
     rows = [tuple(r) for r in spark.table("lines_test").collect()]
     assert rows == [("xy-1", 3, pytest.approx(2.0), pytest.approx(1.0))]
+
+
+def test_stream_reads_a_table_folder(spark, sf0001, tmp_path):
+    # A table stored as a folder of part files, as large tables are.
+    from ridgeline.sources.tables import read_table
+
+    folder = tmp_path / "tables"
+    read_table(spark, sf0001, "stream_messages").repartition(3).write.parquet(str(folder / "stream_messages.parquet"))
+    from_folder = {tuple(r) for r in rg.run_stream_regression(spark, str(folder)).collect()}
+    from_file = {tuple(r) for r in rg.run_stream_regression(spark, sf0001).collect()}
+    assert len(from_folder) == len(from_file)
+    for a, b in zip(sorted(from_folder), sorted(from_file)):
+        assert a[:2] == b[:2] and a[2] == pytest.approx(b[2]) and a[3] == pytest.approx(b[3])
