@@ -86,6 +86,11 @@ def read_message_files(
     return reader.parquet(folder)
 
 
+# State partitions of the running regression: each micro-batch runs one task
+# per state partition, and the state is one row per topic.
+DEFAULT_STATE_PARTITIONS = 8
+
+
 @contextlib.contextmanager
 def _state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Start a query with its own number of state partitions; the session's
@@ -106,7 +111,7 @@ def start_regression(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    state_partitions: int | None = None,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start the running regression; after every micro-batch the whole
     current result is written to ``output_path/latest`` (replacing the
@@ -114,7 +119,9 @@ def start_regression(
     batch id.
 
     ``available_now`` processes what is available and stops; otherwise the
-    query runs on a ``processing_time`` trigger until stopped.
+    query runs on a ``processing_time`` trigger until stopped. The state holds
+    one row per topic, so ``state_partitions`` stays small however large the
+    cluster; raise it only for very many topics.
     """
     spark = messages.sparkSession
     lines = stream_regression(messages)
@@ -137,8 +144,7 @@ def start_regression(
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    with _state_partitions(spark, partitions):
+    with _state_partitions(spark, state_partitions):
         return writer.start()
 
 
@@ -149,6 +155,7 @@ def start_regression_to_sink(
     output_mode: str = "update",
     query_name: str | None = None,
     processing_time: str | None = None,
+    state_partitions: int = DEFAULT_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start the running regression on one of Spark's own sinks.
 
@@ -167,7 +174,8 @@ def start_regression_to_sink(
         writer = writer.queryName(query_name)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with _state_partitions(messages.sparkSession, state_partitions):
+        return writer.start()
 
 
 def run_bounded(query: StreamingQuery, seconds: float | None = None) -> None:
