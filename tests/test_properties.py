@@ -44,10 +44,12 @@ versions = st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]), st.integers(0
 def test_upsert_in_any_split_keeps_the_newest(spark, rows, cut):
     # The payload is a function of key and version, so equal keys and versions are copies.
     full = [(k, v, f"{k}-{v}") for k, v in rows]
-    base = spark.createDataFrame(full[:cut] or [("k0", 0, "k0-0")], "k string, v int, p string")
-    updates = spark.createDataFrame(full[cut:] or [("k0", 0, "k0-0")], "k string, v int, p string")
+    base_rows = full[:cut] or [("k0", 0, "k0-0")]
+    update_rows = full[cut:] or [("k0", 0, "k0-0")]
+    base = spark.createDataFrame(base_rows, "k string, v int, p string")
+    updates = spark.createDataFrame(update_rows, "k string, v int, p string")
     merged = {tuple(r) for r in upsert_by_key(base, updates, ["k"], ["v"]).collect()}
-    everything = full + [("k0", 0, "k0-0")]
+    everything = base_rows + update_rows
     newest = {}
     for k, v, p in everything:
         if k not in newest or v > newest[k][1]:
