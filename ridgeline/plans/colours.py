@@ -13,6 +13,7 @@ from ridgeline.functions.colour import lab_expressions, lab_statement
 from ridgeline.operators.layout import training_partitions
 from ridgeline.operators.ranking import global_row_index
 from ridgeline.sources.tables import read_table
+from ridgeline.sources.workspace import enable_checkpoints
 
 SEED = 17
 HIDDEN_UNITS = 30
@@ -88,7 +89,9 @@ def classification_scores(predictions: DataFrame) -> DataFrame:
 def train_colour_classifier(colours: DataFrame, use_lab: bool) -> tuple[PipelineModel, DataFrame]:
     """Fit on the training part only and score on the validation part."""
     rows, labels = labelled_colours(colours)
-    train = rows.where(~F.col("validation"))
+    # Saved once: the count below and every pass of the fit read the saved rows.
+    enable_checkpoints(colours.sparkSession)
+    train = rows.where(~F.col("validation")).checkpoint()
     train = training_partitions(train, train.count()).persist()
     try:
         model = colour_pipeline(labels, use_lab).fit(train)

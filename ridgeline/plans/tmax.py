@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators.layout import training_partitions
 from ridgeline.operators.topk import top_row_by_tuple
 from ridgeline.sources.tables import dataset_tag, read_table
-from ridgeline.sources.workspace import path_exists, work_path
+from ridgeline.sources.workspace import enable_checkpoints, path_exists, work_path
 
 POSITION = ["latitude", "longitude", "elevation"]
 FEATURES_WITH_LAG = ["day_of_year", *POSITION, "yesterday_tmax"]
@@ -85,7 +85,10 @@ def train_tmax_model(features: DataFrame, path: str, use_lag: bool = True) -> tu
     """Fit on the training part, save the fitted pipeline to ``path``
     (overwriting) and return it with its validation ``(metric, value)`` rows."""
     split = with_split(features)
-    train = split.where(~F.col("validation"))
+    # Saved once: the count below and every pass of the fit read the saved
+    # rows, and a lost executor does not recompute the feature join.
+    enable_checkpoints(features.sparkSession)
+    train = split.where(~F.col("validation")).checkpoint()
     train = training_partitions(train, train.count()).persist()
     try:
         model = tmax_pipeline(FEATURES_WITH_LAG if use_lag else FEATURES_WITHOUT_LAG).fit(train)
