@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -32,3 +33,23 @@ def training_partitions(df: DataFrame, rows: int, rows_per_partition: int = 50_0
     current = df.rdd.getNumPartitions()
     wanted = max(1, min(current, -(-rows // rows_per_partition)))
     return df.coalesce(wanted) if wanted < current else df
+
+
+# Largest number of copies one task regenerates from a count.
+EXPANSION_CHUNK = 100_000
+
+
+def expand_counts(df: DataFrame, count: str, index: str, chunk: int = EXPANSION_CHUNK) -> DataFrame:
+    """Repeat each row ``count`` times, numbering the copies 1..count in ``index``.
+
+    A count is first cut into chunks of at most ``chunk`` copies and the
+    chunks are spread over tasks by hash, so a group with a third of all rows
+    is regenerated by many tasks rather than one. ``count`` is dropped.
+    """
+    columns = [c for c in df.columns if c != count]
+    chunks = df.withColumn(
+        "__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / chunk).cast("long")))
+    ).repartition(*[F.col(c) for c in columns], F.col("__chunk"))
+    first = F.col("__chunk") * chunk + 1
+    last = F.least(F.col(count).cast("long"), (F.col("__chunk") + 1) * chunk)
+    return chunks.withColumn(index, F.explode(F.sequence(first, last))).select(*columns, index)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.logs import access_log_fields, access_log_time, is_access_log_line
 from ridgeline.functions.stats import pearson_r
-from ridgeline.operators.layout import spread
+from ridgeline.operators.layout import expand_counts, spread
 from ridgeline.sources.catalog import read_stored_table, replace_table
 from ridgeline.sources.tables import dataset_tag, read_table
 from ridgeline.sources.workspace import path_exists, work_path
@@ -69,8 +69,8 @@ def with_row_ids(parsed: DataFrame) -> DataFrame:
     columns = [c for c in parsed.columns if c != "file_name"]
     counted = parsed.groupBy("file_name", *columns).agg(F.count(F.lit(1)).alias("__copies"))
     digest = F.sha2(F.to_json(F.struct("file_name", *columns)), 256)
-    copies = counted.withColumn("__k", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))))
-    return copies.withColumn("id", F.concat_ws(":", digest, F.col("__k").cast("string"))).drop("__copies", "__k")
+    copies = expand_counts(counted, "__copies", "__k")
+    return copies.withColumn("id", F.concat_ws(":", digest, F.col("__k").cast("string"))).drop("__k")
 
 
 LOG_TABLE = "access_log"

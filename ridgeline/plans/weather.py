@@ -60,7 +60,8 @@ def daily_max_range(observations: DataFrame) -> DataFrame:
 # keeps, per day, the pairs reaching the largest range. The pairs are counted
 # rather than built: the winning pairs of a station-day are its top TMAX
 # readings times its bottom TMIN readings, so equal readings are counted first
-# and only the winners are expanded, once per pair.
+# and only the winners are expanded, once per pair, in chunks of at most
+# 100,000 copies spread over tasks.
 DAILY_MAX_RANGE_PAIRS = """
 WITH readings AS (
   SELECT station, date, observation, value FROM {observations}
@@ -78,10 +79,14 @@ ranges AS (
   FROM extremes WHERE high IS NOT NULL AND low IS NOT NULL),
 leaders AS (
   SELECT station, date, tenths, pairs, rank() OVER (PARTITION BY date ORDER BY tenths DESC) AS place
-  FROM ranges)
+  FROM ranges),
+chunks AS (
+  SELECT station, date, tenths, pairs, chunk
+  FROM leaders LATERAL VIEW explode(sequence(CAST(0 AS BIGINT), (pairs - 1) DIV 100000)) parts AS chunk
+  WHERE place = 1
+  DISTRIBUTE BY station, date, chunk)
 SELECT date, station, CAST(tenths / 10 AS DOUBLE) AS max_range
-FROM leaders LATERAL VIEW explode(sequence(CAST(1 AS BIGINT), pairs)) copies AS copy
-WHERE place = 1
+FROM chunks LATERAL VIEW explode(sequence(chunk * 100000 + 1, least(pairs, (chunk + 1) * 100000))) copies AS copy
 """
 
 

@@ -55,3 +55,13 @@ def test_upsert_in_any_split_keeps_the_newest(spark, rows, cut):
         if k not in newest or v > newest[k][1]:
             newest[k] = (k, v, p)
     assert merged == set(newest.values())
+
+
+@SETTINGS
+@given(counts=st.lists(st.integers(1, 12), min_size=1, max_size=10), chunk=st.integers(1, 5))
+def test_expand_counts_repeats_each_row(spark, counts, chunk):
+    from ridgeline.operators.layout import expand_counts
+
+    df = spark.createDataFrame([(f"r{i}", c) for i, c in enumerate(counts)], "key string, n long")
+    got = sorted(tuple(r) for r in expand_counts(df, "n", "k", chunk=chunk).collect())
+    assert got == sorted((f"r{i}", k) for i, c in enumerate(counts) for k in range(1, c + 1))
