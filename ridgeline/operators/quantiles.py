@@ -20,13 +20,14 @@ def exact_median(
 ) -> DataFrame:
     """``(*group_by, median)``: the exact median of ``value`` per group.
 
-    With ``with_totals`` the result also has ``count`` and ``total``, the
-    number and the exact sum of the group's non-NULL values, taken from the
-    same pass, so a caller needing count, mean and median reads its input once.
-
     For an even count it is the mean of the two middle values. NULL values are
-    ignored; a group with no other value gives no row. The work is spread like a distributed sort, so a group may hold any
-    share of the rows:
+    ignored; a group with no other value gives no row. With ``with_totals``
+    the result also has ``count`` and ``total``, the number and the exact sum
+    of the group's values, from the same pass, so a caller needing count, mean
+    and median reads its input once.
+
+    The work is spread like a distributed sort, so a group may hold any share
+    of the rows:
 
     1. equal values are counted (a partial aggregate, so a hot value is one row);
     2. the counted values are range-partitioned on (group, value) and saved,
