@@ -146,8 +146,12 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tmax_ingest(read_table(spark, tables_dir, "tmax_readings"))
 
 
+# Version of the model pipelines; saved models of another version are not loaded.
+MODEL_VERSION = "v1"
+
+
 def _model_path(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return work_path(spark, "out", dataset_tag(tables_dir), "models", name)
+    return work_path(spark, "out", dataset_tag(tables_dir), "models", MODEL_VERSION, name)
 
 
 def _saved_model(spark: SparkSession, tables_dir: str, use_lag: bool) -> PipelineModel:

@@ -86,6 +86,11 @@ def read_message_files(
     return reader.parquet(folder)
 
 
+# Version of the running regression's state layout. A checkpoint only fits the
+# query that wrote it, so a change to the aggregation gets a new version and
+# with it a fresh checkpoint folder.
+STATE_VERSION = "v1"
+
 # State partitions of the running regression: each micro-batch runs one task
 # per state partition, and the state is one row per topic.
 DEFAULT_STATE_PARTITIONS = 8
@@ -204,7 +209,7 @@ def run_stream_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribe to the message table as a stream, run until all available
     messages are consumed, and return the final line per topic."""
-    base = work_path(spark, "out", dataset_tag(tables_dir), "stream_regression")
+    base = work_path(spark, "out", dataset_tag(tables_dir), "stream_regression", STATE_VERSION)
     table = table_path(tables_dir, "stream_messages")
     if is_folder(spark, table):
         messages = read_message_files(spark, table)
