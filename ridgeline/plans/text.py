@@ -38,6 +38,14 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def run_document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the words of every document of the text corpus (``documents``,
+    prose in several languages) and keep the sorted text report."""
+    counts = word_count(read_table(spark, tables_dir, "documents").select("text"), column="text")
+    out = write_word_counts(counts, work_path(spark, "out", dataset_tag(tables_dir), "document_word_count"))
+    return read_word_counts(spark, out)
+
+
 def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the words of every comment body and keep the sorted text report."""
     counts = word_count(read_table(spark, tables_dir, "comments").select("body"))
@@ -45,7 +53,8 @@ def run_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_word_counts(spark, out)
 
 
-# DuckDB statement over the ``comments`` table that states what word_count returns.
+# DuckDB statements over the ``comments`` and ``documents`` tables that state
+# what word_count and document_word_count return.
 WORD_COUNT_SQL = r"""
 SELECT word, count(*) AS count
 FROM (SELECT unnest(regexp_split_to_array(lower(body), '[[:punct:]\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]+')) AS word
@@ -53,3 +62,11 @@ FROM (SELECT unnest(regexp_split_to_array(lower(body), '[[:punct:]\t\n\x0b\f\r\x
 WHERE word <> ''
 GROUP BY word
 """
+
+DOCUMENT_WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_split_to_array(lower(text), '[[:punct:]\t\n\x0b\f\r\x1c-\x1f\x{85}\p{Z}]+')) AS word
+      FROM documents)
+WHERE word <> ''
+GROUP BY word
+"""

@@ -119,6 +119,15 @@ STREAM_MESSAGES = _schema(
 # Colour words given to RGB swatches.
 COLOUR_SAMPLES = _schema(("R", IntegerType()), ("G", IntegerType()), ("B", IntegerType()), ("word", StringType()))
 
+# A text corpus: one document per row.
+DOCUMENTS = _schema(
+    ("doc_id", LongType()),
+    ("text", StringType()),
+    ("lang", StringType()),
+    ("source", StringType()),
+    ("n_chars", LongType()),
+)
+
 TABLES = {
     "comments": COMMENTS,
     "pagecount_lines": PAGECOUNT_LINES,
@@ -132,4 +141,5 @@ TABLES = {
     "amenities": AMENITIES,
     "stream_messages": STREAM_MESSAGES,
     "colour_samples": COLOUR_SAMPLES,
+    "documents": DOCUMENTS,
 }

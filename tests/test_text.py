@@ -1,6 +1,14 @@
 from pyspark.sql import Row
 
-from ridgeline.plans.text import WORD_COUNT_SQL, read_word_counts, run_word_count, word_count, write_word_counts
+from ridgeline.plans.text import (
+    DOCUMENT_WORD_COUNT_SQL,
+    WORD_COUNT_SQL,
+    read_word_counts,
+    run_document_word_count,
+    run_word_count,
+    word_count,
+    write_word_counts,
+)
 from tests.oracle import assert_same_rows
 
 
@@ -32,3 +40,7 @@ def test_word_count_laws(spark, sf0001):
 
 def test_word_count_matches_sql(spark, sf001):
     assert_same_rows(run_word_count(spark, sf001), sf001, WORD_COUNT_SQL)
+
+
+def test_document_word_count_matches_sql(spark, sf001):
+    assert_same_rows(run_document_word_count(spark, sf001), sf001, DOCUMENT_WORD_COUNT_SQL)
