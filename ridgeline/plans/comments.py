@@ -178,24 +178,26 @@ def run_relative_score_broadcast(spark: SparkSession, tables_dir: str) -> DataFr
     return _write_relative(spark, result, _out(spark, tables_dir, "relative_score_broadcast"))
 
 
-def _ingest(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    valid, rejects = ingest_comments(read_table(spark, tables_dir, "comments"))
-    location = _out(spark, tables_dir, "comments_ingest")
-    table = replace_table(valid, "comments_" + dataset_tag(tables_dir).replace("-", "_").replace(".", "_"), "valid", location)
-    quarantine = write_parquet(rejects, f"{location}/quarantine")
-    return table, quarantine
+def _ingest_location(spark: SparkSession, tables_dir: str) -> str:
+    return _out(spark, tables_dir, "comments_ingest")
 
 
 def run_comments_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid distinct comments, stored as a table; rejects go to quarantine."""
-    table, _ = _ingest(spark, tables_dir)
+    valid, rejects = ingest_comments(read_table(spark, tables_dir, "comments"))
+    location = _ingest_location(spark, tables_dir)
+    namespace = "comments_" + dataset_tag(tables_dir).replace("-", "_").replace(".", "_")
+    table = replace_table(valid, namespace, "valid", location)
+    write_parquet(rejects, f"{location}/quarantine")
     return spark.table(table).select(*COMMENTS.fieldNames())
 
 
 def run_comment_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantined comment rows with the reason they were rejected."""
-    _, quarantine = _ingest(spark, tables_dir)
-    return spark.read.parquet(quarantine)
+    """The comment rows that fail validation, with the reason, written to the
+    quarantine folder of the ingest."""
+    _, rejects = ingest_comments(read_table(spark, tables_dir, "comments"))
+    write_parquet(rejects, f"{_ingest_location(spark, tables_dir)}/quarantine")
+    return rejects
 
 
 def run_comments_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

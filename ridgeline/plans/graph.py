@@ -122,9 +122,13 @@ def shortest_path(state: DataFrame, target: int) -> DataFrame:
 DEFAULT_SOURCE = 1
 
 
-def _state_path(spark: SparkSession, tables_dir: str, source: int, max_hops: int, target: int | None) -> str:
+def _state_path(
+    spark: SparkSession, tables_dir: str, job: str, source: int, max_hops: int, target: int | None
+) -> str:
+    # Each job keeps its own state folder, so one job's rerun never rewrites
+    # files another job's result is reading.
     name = f"source={source}-hops={max_hops}-target={'none' if target is None else target}"
-    return work_path(spark, "out", dataset_tag(tables_dir), "bfs_state", name)
+    return work_path(spark, "out", dataset_tag(tables_dir), job, "search_state", name)
 
 
 def run_adjacency_to_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,14 +139,14 @@ def run_adjacency_to_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_bfs_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distances and parents of all nodes within six hops of node 1."""
     edges = adjacency_to_edges(read_table(spark, tables_dir, "link_lines"))
-    return bfs_distances(edges, DEFAULT_SOURCE, _state_path(spark, tables_dir, DEFAULT_SOURCE, 6, None))
+    return bfs_distances(edges, DEFAULT_SOURCE, _state_path(spark, tables_dir, "bfs_distances", DEFAULT_SOURCE, 6, None))
 
 
 def run_shortest_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shortest path from node 1 to the farthest node within six hops,
     written as text lines from the source."""
     edges = adjacency_to_edges(read_table(spark, tables_dir, "link_lines"))
-    state = bfs_distances(edges, DEFAULT_SOURCE, _state_path(spark, tables_dir, DEFAULT_SOURCE, 6, None))
+    state = bfs_distances(edges, DEFAULT_SOURCE, _state_path(spark, tables_dir, "shortest_path", DEFAULT_SOURCE, 6, None))
     target = farthest_node(state)
     path = shortest_path(state, target if target is not None else DEFAULT_SOURCE)
     out = work_path(spark, "out", dataset_tag(tables_dir), "shortest_path")
