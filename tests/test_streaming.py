@@ -66,3 +66,10 @@ def test_stream_reads_a_table_folder(spark, sf0001, tmp_path):
     assert len(from_folder) == len(from_file)
     for a, b in zip(sorted(from_folder), sorted(from_file)):
         assert a[:2] == b[:2] and a[2] == pytest.approx(b[2]) and a[3] == pytest.approx(b[3])
+
+
+def test_lines_are_null_without_spread_in_x(spark):
+    one = _messages(spark, ["1 3", "bad"], topic="one")
+    flat = _messages(spark, ["2 3", "2 5", "2 9"], topic="flat")
+    rows = {r["topic"]: tuple(r)[1:] for r in rg.regression_by_topic(rg.decode_points(one.unionByName(flat))).collect()}
+    assert rows == {"one": (1, None, None), "flat": (3, None, None)}
