@@ -3,8 +3,9 @@
 A broadcast hash join never shuffles the large side, so a hot key costs
 nothing, but it is only safe when the small side's size is known. These helpers
 count the small side first (a cheap aggregate) and broadcast it only under a
-row bound; above the bound they salt the join so that one hot key is spread
-over many tasks instead of one.
+row bound. Above the bound they shuffle, splitting only the large side's hot
+keys into as many pieces as their row counts need; salting every key is the
+last resort.
 """
 
 from __future__ import annotations
@@ -22,8 +23,16 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 # Number of pieces a key of the large side is split into when salting.
 DEFAULT_SALT_BUCKETS = 16
 
+# A key of the large side with at least this many rows is hot: joined through
+# a broadcast rather than a shuffle. There are at most total rows / this many
+# hot keys, which bounds what is broadcast.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+
 _SALT = "__salt"
 
+# Join types that keep every row of the large side and nothing else of the small side.
+_LARGE_SIDE_JOINS = ("inner", "left", "left_outer", "leftouter", "left_semi", "leftsemi", "left_anti", "leftanti")
+
 
 def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """Whether ``small`` has at most ``max_rows`` rows, counted by one Spark job."""
@@ -45,7 +54,7 @@ def salted_join(
     salt. Valid for joins that keep the large side's rows (inner, left, semi,
     anti), where every large row meets exactly one copy of its partner.
     """
-    if how not in ("inner", "left", "left_outer", "leftouter", "left_semi", "leftsemi", "left_anti", "leftanti"):
+    if how not in _LARGE_SIDE_JOINS:
         raise ValueError(f"salting keeps the large side's rows; join type {how!r} is not supported")
     hashed = [F.col(c) for c in (salt_columns or large.columns)]
     salted_large = large.withColumn(_SALT, F.pmod(F.xxhash64(*hashed), F.lit(buckets)))
@@ -53,6 +62,53 @@ def salted_join(
     return salted_large.join(salted_small, [*on, _SALT], how).drop(_SALT)
 
 
+def skew_split_join(
+    large: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+) -> DataFrame:
+    """Shuffle join in which only the hot keys of ``large`` are split.
+
+    Rows per key of ``large`` are counted first (a partial aggregate over the
+    key columns only). A key with ``r >= hot_key_rows`` rows is hot and is
+    split into ``ceil(r / hot_key_rows)`` pieces: each of its large rows gets
+    a piece number from a hash of the row, and its rows of ``small`` are
+    copied once per piece. Every other key joins as in a plain shuffle join.
+    So no task receives much more than ``hot_key_rows`` rows of one key, and
+    ``small`` grows by at most ``rows(large) / hot_key_rows`` copies. The hot
+    key list, at most that long, is broadcast after a count; if it is still
+    too long the join is salted uniformly. Valid for joins that keep the large
+    side's rows (inner, left, semi, anti).
+    """
+    if how not in _LARGE_SIDE_JOINS:
+        raise ValueError(f"the skew split keeps the large side's rows; join type {how!r} is not supported")
+    keys = list(on)
+    hot = (
+        large.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") >= hot_key_rows)
+        .select(*keys, F.ceil(F.col("__rows") / hot_key_rows).cast("int").alias("__pieces"))
+    )
+    if hot.isEmpty():
+        return large.join(small, keys, how)
+    if not fits_broadcast(hot, max_broadcast_rows):
+        return salted_join(large, small, keys, how, salt_buckets)
+    hot = F.broadcast(hot)
+    pieces = F.coalesce(F.col("__pieces"), F.lit(1))
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    split_large = large.join(hot, keys, "left").withColumn(_SALT, F.pmod(row_hash, pieces)).drop("__pieces")
+    split_small = (
+        small.join(hot, keys, "left")
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .drop("__pieces")
+    )
+    return split_large.join(split_small, [*keys, _SALT], how).drop(_SALT)
+
+
 def join_small(
     large: DataFrame,
     small: DataFrame,
@@ -60,9 +116,10 @@ def join_small(
     how: str = "inner",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join ``large`` with ``small``: broadcast when ``small`` is proven small,
-    otherwise a salted shuffle join."""
+    otherwise a shuffle join with its hot keys split off (:func:`skew_split_join`)."""
     if fits_broadcast(small, max_broadcast_rows):
         return large.join(F.broadcast(small), list(on), how)
-    return salted_join(large, small, on, how, salt_buckets)
+    return skew_split_join(large, small, on, how, hot_key_rows, max_broadcast_rows, salt_buckets)

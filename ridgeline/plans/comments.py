@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from ridgeline.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, salted_join
+from ridgeline.operators.joins import DEFAULT_BROADCAST_ROWS, DEFAULT_HOT_KEY_ROWS, fits_broadcast, skew_split_join
 from ridgeline.operators.upsert import latest_by_key, upsert_by_key
 from ridgeline.sources.catalog import replace_table
 from ridgeline.sources.schemas import COMMENTS
@@ -48,22 +48,24 @@ def _relative(joined: DataFrame) -> DataFrame:
     return joined.select("author", ratio.alias("relative_score"))
 
 
-def relative_score(comments: DataFrame, salt_buckets: int = 32) -> DataFrame:
+def relative_score(comments: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """``(author, relative_score)``: each comment's score over its community's
     mean, for communities with a positive mean.
 
-    The per-row join to the means is salted, so the largest community is split
-    over ``salt_buckets`` tasks instead of landing on one.
+    The per-row join to the means is a shuffle join in which every community
+    with at least ``hot_key_rows`` comments is split into pieces of about that
+    size (see :func:`skew_split_join`), so the largest community is spread
+    over as many tasks as its size needs instead of landing on one.
     """
     scored = comments.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull()).select(
         "subreddit", "author", "score"
     )
     means = positive_community_means(comments)
-    return _relative(salted_join(scored, means, ["subreddit"], "inner", salt_buckets))
+    return _relative(skew_split_join(scored, means, ["subreddit"], "inner", hot_key_rows))
 
 
 def relative_score_broadcast(
-    comments: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, salt_buckets: int = 32
+    comments: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
 ) -> DataFrame:
     """:func:`relative_score` with the community means sent to every executor.
 
@@ -81,7 +83,7 @@ def relative_score_broadcast(
     if fits_broadcast(means, max_broadcast_rows):
         joined = scored.join(F.broadcast(means), ["subreddit"], "inner")
     else:
-        joined = salted_join(scored, means, ["subreddit"], "inner", salt_buckets)
+        joined = skew_split_join(scored, means, ["subreddit"], "inner", hot_key_rows, max_broadcast_rows)
     return _relative(joined)
 
 
@@ -167,7 +169,7 @@ def _write_relative(spark: SparkSession, result: DataFrame, path: str) -> DataFr
 
 
 def run_relative_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Relative scores through a salted shuffle join, written highest first."""
+    """Relative scores through a shuffle join with hot communities split, written highest first."""
     result = relative_score(read_table(spark, tables_dir, "comments"))
     return _write_relative(spark, result, _out(spark, tables_dir, "relative_score"))
 

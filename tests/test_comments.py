@@ -26,9 +26,11 @@ def test_average_polarity_and_relative(spark):
     assert routed == [("a", "positive"), ("b", "negative"), ("c", "negative")]
     for job in (c.relative_score, c.relative_score_broadcast):
         assert sorted(job(df).collect()) == [Row(author="a", relative_score=2.0), Row(author="b", relative_score=0.0)]
-    # the fallback above the broadcast bound gives the same rows
+    # the fallback above the broadcast bound, and splitting hot communities, give the same rows
     forced = c.relative_score_broadcast(df, max_broadcast_rows=0)
     assert sorted(forced.collect()) == sorted(c.relative_score(df).collect())
+    split = c.relative_score(df, hot_key_rows=2)
+    assert sorted(split.collect()) == sorted(c.relative_score(df).collect())
 
 
 def test_ingest_and_latest_laws(spark, sf0001):

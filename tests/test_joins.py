@@ -29,3 +29,25 @@ def test_salting_refuses_joins_that_drop_large_rows(spark):
     df = spark.createDataFrame([(1, "a")], "k int, v string")
     with pytest.raises(ValueError):
         salted_join(df, df, ["k"], "right")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("hot_key_rows", [1, 3, 10**9])
+def test_skew_split_join_equals_a_plain_join(spark, how, hot_key_rows):
+    from ridgeline.operators.joins import skew_split_join
+
+    # One key holds most rows of the large side; key 9 has no partner.
+    large = spark.createDataFrame([(1, i) for i in range(30)] + [(2, 0), (3, 1), (9, 2)], "k int, v int")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k int, label string")
+    plain = large.join(small, ["k"], how)
+    split = skew_split_join(large, small, ["k"], how, hot_key_rows=hot_key_rows, max_broadcast_rows=2)
+    assert _same(split.select(*plain.columns), plain)
+
+
+def test_skew_split_falls_back_to_salting(spark):
+    from ridgeline.operators.joins import skew_split_join
+
+    large = spark.createDataFrame([(k, i) for k in range(5) for i in range(4)], "k int, v int")
+    small = spark.createDataFrame([(k, str(k)) for k in range(5)], "k int, label string")
+    split = skew_split_join(large, small, ["k"], hot_key_rows=2, max_broadcast_rows=3)
+    assert _same(split.select("k", "v", "label"), large.join(small, ["k"]))
