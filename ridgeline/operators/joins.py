@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.sources.workspace import enable_checkpoints
+
 # Largest number of rows sent to every executor. The dimension tables joined
 # here are narrow (a key and a few short columns), so this stays well below the
 # executors' broadcast memory.
@@ -30,6 +32,9 @@ DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 _SALT = "__salt"
 
+# Name of the salt column that split_hot_rows and copy_for_hot_rows add.
+SALT = _SALT
+
 # Join types that keep every row of the large side and nothing else of the small side.
 _LARGE_SIDE_JOINS = ("inner", "left", "left_outer", "leftouter", "left_semi", "leftsemi", "left_anti", "leftanti")
 
@@ -62,6 +67,52 @@ def salted_join(
     return salted_large.join(salted_small, [*on, _SALT], how).drop(_SALT)
 
 
+def hot_key_pieces(
+    large: DataFrame,
+    keys: Sequence[str],
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame | None:
+    """``(*keys, __pieces)`` for each key of ``large`` with at least
+    ``hot_key_rows`` rows: ``ceil(rows / hot_key_rows)``, computed once and
+    saved. ``None`` when no key is hot, or when there are more hot keys than
+    ``max_broadcast_rows`` (there are never more than
+    ``rows(large) / hot_key_rows``)."""
+    hot = _hot_keys(large, keys, hot_key_rows)
+    if hot.isEmpty() or not fits_broadcast(hot, max_broadcast_rows):
+        return None
+    return hot
+
+
+def _hot_keys(large: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
+    enable_checkpoints(large.sparkSession)
+    return (
+        large.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") >= hot_key_rows)
+        .select(*keys, F.ceil(F.col("__rows") / hot_key_rows).cast("int").alias("__pieces"))
+        .checkpoint()
+    )
+
+
+def split_hot_rows(large: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Add ``__salt``: for a hot key a piece number from a hash of the row, else 0."""
+    if hot is None:
+        return large.withColumn(_SALT, F.lit(0))
+    pieces = F.coalesce(F.col("__pieces"), F.lit(1))
+    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    return large.join(F.broadcast(hot), list(keys), "left").withColumn(_SALT, F.pmod(row_hash, pieces)).drop("__pieces")
+
+
+def copy_for_hot_rows(small: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Add ``__salt``: a row of a hot key is copied once per piece, others get 0."""
+    if hot is None:
+        return small.withColumn(_SALT, F.lit(0))
+    pieces = F.coalesce(F.col("__pieces"), F.lit(1))
+    copies = small.join(F.broadcast(hot), list(keys), "left")
+    return copies.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop("__pieces")
+
+
 def skew_split_join(
     large: DataFrame,
     small: DataFrame,
@@ -87,25 +138,13 @@ def skew_split_join(
     if how not in _LARGE_SIDE_JOINS:
         raise ValueError(f"the skew split keeps the large side's rows; join type {how!r} is not supported")
     keys = list(on)
-    hot = (
-        large.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .where(F.col("__rows") >= hot_key_rows)
-        .select(*keys, F.ceil(F.col("__rows") / hot_key_rows).cast("int").alias("__pieces"))
-    )
+    hot = _hot_keys(large, keys, hot_key_rows)
     if hot.isEmpty():
         return large.join(small, keys, how)
     if not fits_broadcast(hot, max_broadcast_rows):
         return salted_join(large, small, keys, how, salt_buckets)
-    hot = F.broadcast(hot)
-    pieces = F.coalesce(F.col("__pieces"), F.lit(1))
-    row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    split_large = large.join(hot, keys, "left").withColumn(_SALT, F.pmod(row_hash, pieces)).drop("__pieces")
-    split_small = (
-        small.join(hot, keys, "left")
-        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .drop("__pieces")
-    )
+    split_large = split_hot_rows(large, hot, keys)
+    split_small = copy_for_hot_rows(small, hot, keys)
     return split_large.join(split_small, [*keys, _SALT], how).drop(_SALT)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from ridgeline.operators.joins import DEFAULT_HOT_KEY_ROWS, SALT, copy_for_hot_rows, hot_key_pieces, split_hot_rows
 from ridgeline.sources.sinks import write_text_lines
 from ridgeline.sources.tables import dataset_tag, read_table
 from ridgeline.sources.workspace import enable_checkpoints, path_exists, work_path
@@ -42,14 +43,16 @@ def bfs_distances(
     max_hops: int = 6,
     target: int | None = None,
     resume: bool = False,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """``(node, parent, distance)`` for every node reachable from ``source``
     within ``max_hops`` edges; ``parent`` is the smallest node one step closer
     (NULL for the source).
 
-    One round per hop: the frontier is joined to the edges, nodes already seen
-    are removed with an anti-join, and the smallest parent per new node is a
-    partial aggregate, so hub nodes cost one row per task. Each round appends
+    One round per hop: the frontier is joined to the edges, the smallest
+    parent per reached node is a partial aggregate (so hub nodes cost one row
+    per task), and nodes already seen are removed with an anti-join. Sources
+    with at least ``hot_key_rows`` edges are split over several tasks. Each round appends
     its frontier to ``state_path`` as the partition ``distance=d``, which saves
     the search state and cuts the plan's lineage. The search stops at
     ``max_hops``, on an empty frontier, or once ``target`` is reached.
@@ -60,7 +63,11 @@ def bfs_distances(
     """
     spark = edges.sparkSession
     enable_checkpoints(spark)
-    links = edges.select("src", "dst").repartition("src").checkpoint()
+    # Edges are hash-partitioned by source once and saved. A source with a very
+    # long neighbour list is split into pieces by a salt, and its frontier row
+    # is copied once per piece, so no task joins a whole hub.
+    hot_sources = hot_key_pieces(edges, ["src"], hot_key_rows)
+    links = split_hot_rows(edges.select("src", "dst"), hot_sources, ["src"]).repartition("src", SALT).checkpoint()
 
     def state() -> DataFrame:
         return spark.read.schema(STATE_SCHEMA).parquet(state_path)
@@ -75,9 +82,12 @@ def bfs_distances(
     reached = target is not None and not state().where(F.col("node") == int(target)).isEmpty()
     while distance < max_hops and not reached:
         frontier = state().where(F.col("distance") == distance).select(F.col("node").alias("src"))
-        candidates = frontier.join(links, "src").select(F.col("dst").alias("node"), F.col("src").alias("parent"))
-        fresh = candidates.join(state().select("node"), "node", "left_anti")
-        found = fresh.groupBy("node").agg(F.min("parent").alias("parent"))
+        frontier = copy_for_hot_rows(frontier, hot_sources, ["src"])
+        candidates = frontier.join(links, ["src", SALT]).select(F.col("dst").alias("node"), F.col("src").alias("parent"))
+        # The smallest parent per node first: a partial aggregate, so a node
+        # that many frontier nodes link to arrives as one row per task.
+        best = candidates.groupBy("node").agg(F.min("parent").alias("parent"))
+        found = best.join(state().select("node"), "node", "left_anti")
         distance += 1
         found.withColumn("distance", F.lit(distance)).write.mode("append").partitionBy("distance").parquet(state_path)
         # An empty round writes no partition folder, so the frontier check is a file listing, not a job.

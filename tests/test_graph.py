@@ -84,3 +84,11 @@ def test_resumed_search_equals_a_fresh_one(spark, sf0001, tmp_path):
     resumed = {tuple(r) for r in gr.bfs_distances(edges, 1, path, max_hops=5, resume=True).collect()}
     fresh = {tuple(r) for r in gr.bfs_distances(edges, 1, str(tmp_path / "fresh"), max_hops=5).collect()}
     assert resumed == fresh
+
+
+def test_split_hub_sources_give_the_same_search(spark, sf0001, tmp_path):
+    edges = gr.adjacency_to_edges(read_table(spark, sf0001, "link_lines"))
+    plain = {tuple(r) for r in gr.bfs_distances(edges, 1, str(tmp_path / "plain")).collect()}
+    # Every source with 20 or more edges is split into pieces of 20.
+    split = {tuple(r) for r in gr.bfs_distances(edges, 1, str(tmp_path / "split"), hot_key_rows=20).collect()}
+    assert split == plain
