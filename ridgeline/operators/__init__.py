@@ -1,2 +1,2 @@
-"""Reusable table operators: top rows per group, size-checked and salted joins,
+"""Reusable table operators: top rows per group, size-checked broadcast and hot-key split joins,
 exact and approximate medians, keyed upserts, correlation and graph search."""

@@ -71,8 +71,8 @@ def relative_score_broadcast(
 
     The means are computed once and saved, then counted; under
     ``max_broadcast_rows`` they are broadcast and the comments are never
-    shuffled. Above it the salted shuffle
-    join of :func:`relative_score` is used, with the same result.
+    shuffled. Above it the shuffle join of :func:`relative_score`, with hot
+    communities split, is used, with the same result.
     """
     scored = comments.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull()).select(
         "subreddit", "author", "score"

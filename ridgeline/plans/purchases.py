@@ -3,8 +3,8 @@ shopper, payment-method and amenity dimensions.
 
 Every join of the fact table goes through :func:`join_small`: a dimension is
 broadcast only after counting it under a row bound, and above the bound the
-join is salted, so a buyer with far more purchases than others never lands
-on a single task.
+shuffle join splits hot keys into pieces, so a buyer with far more purchases
+than others never lands on a single task.
 """
 
 from __future__ import annotations
