@@ -1,2 +1,3 @@
-"""Reusable table operators: top rows per group, size-checked broadcast and hot-key split joins,
-exact and approximate medians, keyed upserts, correlation and graph search."""
+"""Reusable table operators: top rows per group, size-checked broadcast and
+hot-key split joins, exact and approximate medians, a distributed global row
+index, keyed upserts, and helpers that lay rows out over tasks."""
