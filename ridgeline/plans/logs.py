@@ -128,10 +128,14 @@ def _parsed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return parse_access_log(spread(read_table(spark, tables_dir, "log_lines")))
 
 
+# Version of the stored table's layout; a table of another version is not read.
+LOG_STORE_VERSION = "v1"
+
+
 def _store(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     tag = dataset_tag(tables_dir)
-    namespace = "logs_" + tag.replace("-", "_").replace(".", "_")
-    return namespace, work_path(spark, "out", tag, "log_store")
+    namespace = f"logs_{LOG_STORE_VERSION}_" + tag.replace("-", "_").replace(".", "_")
+    return namespace, work_path(spark, "out", tag, "log_store", LOG_STORE_VERSION)
 
 
 def run_parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
