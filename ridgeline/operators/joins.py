@@ -101,7 +101,8 @@ def split_hot_rows(large: DataFrame, hot: DataFrame | None, keys: Sequence[str])
         return large.withColumn(_SALT, F.lit(0))
     pieces = F.coalesce(F.col("__pieces"), F.lit(1))
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
-    return large.join(F.broadcast(hot), list(keys), "left").withColumn(_SALT, F.pmod(row_hash, pieces)).drop("__pieces")
+    salt = F.pmod(row_hash, pieces).cast("int")
+    return large.join(F.broadcast(hot), list(keys), "left").withColumn(_SALT, salt).drop("__pieces")
 
 
 def copy_for_hot_rows(small: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> DataFrame:
