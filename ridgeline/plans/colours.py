@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,13 +76,29 @@ def colour_pipeline(labels: int, use_lab: bool) -> Pipeline:
 
 
 def classification_scores(predictions: DataFrame) -> DataFrame:
-    """``(metric, value)``: weighted F1 and accuracy of ``prediction`` against ``label``."""
-    spark = predictions.sparkSession
-    scores = []
-    for metric in ("f1", "accuracy"):
-        evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric)
-        scores.append((metric, float(evaluator.evaluate(predictions))))
-    return spark.createDataFrame(scores, "metric string, value double")
+    """``(metric, value)``: F1 weighted by class frequency and accuracy of
+    ``prediction`` against ``label``.
+
+    Both come from one confusion table of (label, prediction) counts, at most
+    one row per pair of classes, built by a partial aggregate. Per class,
+    precision is tp / predicted and recall tp / support (0 when empty), F1 is
+    their harmonic mean (0 when both are 0), and the weights are the classes'
+    shares of the labels.
+    """
+    pairs = predictions.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    by_label = pairs.groupBy(F.col("label").alias("class")).agg(
+        F.sum("n").alias("support"), F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n"))).alias("tp")
+    )
+    by_prediction = pairs.groupBy(F.col("prediction").alias("class")).agg(F.sum("n").alias("predicted"))
+    classes = by_label.join(by_prediction, "class", "left").fillna(0, ["tp", "predicted"])
+    precision = F.coalesce(F.try_divide(F.col("tp"), F.col("predicted")), F.lit(0.0))
+    recall = F.coalesce(F.try_divide(F.col("tp"), F.col("support")), F.lit(0.0))
+    f1 = F.coalesce(F.try_divide(2 * precision * recall, precision + recall), F.lit(0.0))
+    totals = classes.agg(
+        F.try_divide(F.sum(F.col("support") * f1), F.sum("support")).alias("f1"),
+        F.try_divide(F.sum("tp"), F.sum("support")).alias("accuracy"),
+    )
+    return totals.select(F.expr("stack(2, 'f1', CAST(f1 AS DOUBLE), 'accuracy', CAST(accuracy AS DOUBLE)) AS (metric, value)"))
 
 
 def train_colour_classifier(colours: DataFrame, use_lab: bool) -> tuple[PipelineModel, DataFrame]:

@@ -34,3 +34,15 @@ def test_classifiers_beat_the_majority_class(spark, sf001):
     assert rgb["accuracy"] >= 0.40 and rgb["accuracy"] >= majority + 0.15
     assert lab["accuracy"] >= 0.40 and lab["f1"] >= rgb["f1"] - 0.05
     assert 0.2 < held.count() / rows.count() < 0.3
+
+
+def test_scores_match_the_evaluator(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    # Class 3 is predicted but never a label, class 2 is a label never predicted.
+    rows = [(0.0, 0.0)] * 5 + [(0.0, 1.0)] * 2 + [(1.0, 1.0)] * 3 + [(1.0, 3.0)] + [(2.0, 0.0)] * 2
+    predictions = spark.createDataFrame(rows, "label double, prediction double")
+    got = dict(tuple(r) for r in co.classification_scores(predictions).collect())
+    for metric in ("f1", "accuracy"):
+        evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName=metric)
+        assert got[metric] == pytest.approx(evaluator.evaluate(predictions))
