@@ -78,12 +78,20 @@ def hot_key_pieces(
     saved. ``None`` when no key is hot, or when there are more hot keys than
     ``max_broadcast_rows`` (there are never more than
     ``rows(large) / hot_key_rows``)."""
+    if not _may_have_hot_keys(large, hot_key_rows):
+        return None
     hot = _hot_keys(large, keys, hot_key_rows)
     if hot.isEmpty() or not fits_broadcast(hot, max_broadcast_rows):
         return None
     return hot
 
 
+def _may_have_hot_keys(large: DataFrame, hot_key_rows: int) -> bool:
+    """False when ``large`` has fewer than ``hot_key_rows`` rows in all, so no
+    key can be hot; the count stops after ``hot_key_rows`` rows."""
+    return large.limit(hot_key_rows).count() >= hot_key_rows
+
+
 def _hot_keys(large: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
     enable_checkpoints(large.sparkSession)
     return (
@@ -139,6 +147,8 @@ def skew_split_join(
     if how not in _LARGE_SIDE_JOINS:
         raise ValueError(f"the skew split keeps the large side's rows; join type {how!r} is not supported")
     keys = list(on)
+    if not _may_have_hot_keys(large, hot_key_rows):
+        return large.join(small, keys, how)
     hot = _hot_keys(large, keys, hot_key_rows)
     if hot.isEmpty():
         return large.join(small, keys, how)
