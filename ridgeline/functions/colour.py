@@ -29,7 +29,8 @@ def lab_expressions(red: str = "R", green: str = "G", blue: str = "B", double: s
 
     def linear(channel: str) -> str:
         c = f"(CAST({channel} AS DOUBLE) / {num(255.0)})"
-        return f"(CASE WHEN {c} <= {num(0.04045)} THEN {c} / {num(12.92)} ELSE pow(({c} + {num(0.055)}) / {num(1.055)}, {num(2.4)}) END)"
+        curve = f"pow(({c} + {num(0.055)}) / {num(1.055)}, {num(2.4)})"
+        return f"(CASE WHEN {c} <= {num(0.04045)} THEN {c} / {num(12.92)} ELSE {curve} END)"
 
     def f(t: str) -> str:
         # CIE epsilon = 216/24389 and kappa = 24389/27.

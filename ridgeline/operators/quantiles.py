@@ -71,7 +71,9 @@ def exact_median(
 
     targets = per_slice.where(holds("__lo") | holds("__hi")).select(*keys, "__slice", "__start", "__lo", "__hi")
     candidates = join_small(ranged, targets, [*keys, "__slice"])
-    within = Window.partitionBy(*keys, "__slice").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = (
+        Window.partitionBy(*keys, "__slice").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     candidates = candidates.withColumn("__rank", F.col("__start") + F.sum("__c").over(within))
     picked = candidates.groupBy(*keys).agg(
         F.min(F.when(F.col("__rank") >= F.col("__lo"), F.col(value))).alias("__lo_value"),

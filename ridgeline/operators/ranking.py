@@ -13,7 +13,9 @@ from ridgeline.sources.workspace import enable_checkpoints
 _POSITION_BITS = 33
 
 
-def global_row_index(df: DataFrame, order_by: Sequence[Column], name: str = "row_index", slices: int | None = None) -> DataFrame:
+def global_row_index(
+    df: DataFrame, order_by: Sequence[Column], name: str = "row_index", slices: int | None = None
+) -> DataFrame:
     """Add ``name``: each row's 0-based position in the order ``order_by``.
 
     ``order_by`` should be a total order (break ties on a unique column) for
@@ -37,7 +39,8 @@ def global_row_index(df: DataFrame, order_by: Sequence[Column], name: str = "row
     )
     sizes = ranged.groupBy("__slice").agg(F.count(F.lit(1)).alias("__size"))
     before = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("__first", F.coalesce(F.sum("__size").over(before), F.lit(0))).select("__slice", "__first")
+    first = F.coalesce(F.sum("__size").over(before), F.lit(0))
+    offsets = sizes.withColumn("__first", first).select("__slice", "__first")
     # ``offsets`` has one row per slice, a number fixed above.
     indexed = ranged.join(F.broadcast(offsets), "__slice")
     return indexed.withColumn(name, F.col("__first") + F.col("__place")).drop("__id", "__slice", "__place", "__first")

@@ -98,7 +98,8 @@ def classification_scores(predictions: DataFrame) -> DataFrame:
         F.try_divide(F.sum(F.col("support") * f1), F.sum("support")).alias("f1"),
         F.try_divide(F.sum("tp"), F.sum("support")).alias("accuracy"),
     )
-    return totals.select(F.expr("stack(2, 'f1', CAST(f1 AS DOUBLE), 'accuracy', CAST(accuracy AS DOUBLE)) AS (metric, value)"))
+    rows = "stack(2, 'f1', CAST(f1 AS DOUBLE), 'accuracy', CAST(accuracy AS DOUBLE)) AS (metric, value)"
+    return totals.select(F.expr(rows))
 
 
 def train_colour_classifier(colours: DataFrame, use_lab: bool) -> tuple[PipelineModel, DataFrame]:

@@ -83,7 +83,8 @@ def bfs_distances(
     while distance < max_hops and not reached:
         frontier = state().where(F.col("distance") == distance).select(F.col("node").alias("src"))
         frontier = copy_for_hot_rows(frontier, hot_sources, ["src"])
-        candidates = frontier.join(links, ["src", SALT]).select(F.col("dst").alias("node"), F.col("src").alias("parent"))
+        reached_nodes = frontier.join(links, ["src", SALT])
+        candidates = reached_nodes.select(F.col("dst").alias("node"), F.col("src").alias("parent"))
         # The smallest parent per node first: a partial aggregate, so a node
         # that many frontier nodes link to arrives as one row per task.
         best = candidates.groupBy("node").agg(F.min("parent").alias("parent"))
@@ -149,14 +150,16 @@ def run_adjacency_to_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_bfs_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distances and parents of all nodes within six hops of node 1."""
     edges = adjacency_to_edges(read_table(spark, tables_dir, "link_lines"))
-    return bfs_distances(edges, DEFAULT_SOURCE, _state_path(spark, tables_dir, "bfs_distances", DEFAULT_SOURCE, 6, None))
+    state_path = _state_path(spark, tables_dir, "bfs_distances", DEFAULT_SOURCE, 6, None)
+    return bfs_distances(edges, DEFAULT_SOURCE, state_path)
 
 
 def run_shortest_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shortest path from node 1 to the farthest node within six hops,
     written as text lines from the source."""
     edges = adjacency_to_edges(read_table(spark, tables_dir, "link_lines"))
-    state = bfs_distances(edges, DEFAULT_SOURCE, _state_path(spark, tables_dir, "shortest_path", DEFAULT_SOURCE, 6, None))
+    state_path = _state_path(spark, tables_dir, "shortest_path", DEFAULT_SOURCE, 6, None)
+    state = bfs_distances(edges, DEFAULT_SOURCE, state_path)
     target = farthest_node(state)
     path = shortest_path(state, target if target is not None else DEFAULT_SOURCE)
     out = work_path(spark, "out", dataset_tag(tables_dir), "shortest_path")
@@ -178,7 +181,10 @@ WHERE piece <> '' AND src IS NOT NULL AND TRY_CAST(piece AS BIGINT) IS NOT NULL
 
 def bfs_distances_sql(source: int = DEFAULT_SOURCE, max_hops: int = 6) -> str:
     """DuckDB statement for :func:`bfs_distances` without a target, one CTE per hop."""
-    parts = [f"edges AS ({ADJACENCY_TO_EDGES_SQL})", f"l0 AS (SELECT {source}::BIGINT AS node, NULL::BIGINT AS parent, 0 AS distance)"]
+    parts = [
+        f"edges AS ({ADJACENCY_TO_EDGES_SQL})",
+        f"l0 AS (SELECT {source}::BIGINT AS node, NULL::BIGINT AS parent, 0 AS distance)",
+    ]
     seen = ["SELECT node FROM l0"]
     for d in range(1, max_hops + 1):
         parts.append(

@@ -96,7 +96,8 @@ def run_pagecount_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_hourly_max_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly maximum views, written as 'hour max_views' lines by hour."""
     result = hourly_max_views(_parsed(spark, tables_dir)[0])
-    path = write_text_lines(result, _out(spark, tables_dir, "hourly_max_views"), ["hour", "max_views"], order_by=["hour"])
+    out = _out(spark, tables_dir, "hourly_max_views")
+    path = write_text_lines(result, out, ["hour", "max_views"], order_by=["hour"])
     parts = F.split(F.col("value"), " ")
     return spark.read.text(path).select(F.get(parts, 0).alias("hour"), F.get(parts, 1).cast("long").alias("max_views"))
 

@@ -148,7 +148,10 @@ def start_regression(
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_path)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time or "10 seconds")
     with _state_partitions(spark, state_partitions):
         return writer.start()
 
