@@ -65,3 +65,13 @@ def test_expand_counts_repeats_each_row(spark, counts, chunk):
     df = spark.createDataFrame([(f"r{i}", c) for i, c in enumerate(counts)], "key string, n long")
     got = sorted(tuple(r) for r in expand_counts(df, "n", "k", chunk=chunk).collect())
     assert got == sorted((f"r{i}", k) for i, c in enumerate(counts) for k in range(1, c + 1))
+
+
+def test_upsert_hand_worked(spark):
+    base = spark.createDataFrame([("k1", 0, 1), ("k2", 0, 2)], "k string, version int, value int")
+    updates = spark.createDataFrame([("k2", 1, 5), ("k2", 2, 7), ("k3", 0, 3)], "k string, version int, value int")
+    merged = sorted((r["k"], r["value"]) for r in upsert_by_key(base, updates, ["k"], ["version"]).collect())
+    assert merged == [("k1", 1), ("k2", 7), ("k3", 3)]
+    # without a version column an update replaces the base row
+    plain = sorted((r["k"], r["value"]) for r in upsert_by_key(base, updates.where("version = 0"), ["k"]).collect())
+    assert plain == [("k1", 1), ("k2", 2), ("k3", 3)]

@@ -119,3 +119,11 @@ def test_median_totals(spark):
         [("a", 1), ("a", 1), ("a", 4), ("b", 2), ("b", None), (None, 5), (None, 7)], "g string, v int")
     got = {r["g"]: (r["median"], r["count"], r["total"]) for r in exact_median(df, ["g"], "v", with_totals=True).collect()}
     assert got == {"a": (1.0, 3, 6), "b": (2.0, 1, 2), None: (6.0, 2, 12)}
+
+
+def test_early_month_days_hand_worked(spark):
+    days = [datetime.date(2021, 8, 5), datetime.date(2021, 8, 6), datetime.date(2021, 9, 1)]
+    purchases = spark.createDataFrame(
+        [(i, 1, None, None, d, Decimal("2.00") * (i + 1)) for i, d in enumerate(days)], PURCHASES)
+    got = [tuple(r) for r in pu.early_month_daily_avg(purchases).collect()]
+    assert got == [(datetime.date(2021, 8, 5), 2.0), (datetime.date(2021, 9, 1), 6.0)]
