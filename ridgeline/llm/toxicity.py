@@ -42,7 +42,7 @@ TOXIC_SCORE = 0.7
 FOLDS, HELD_OUT = 3, 1
 
 # Most labelled documents that the word evidence and the regression are fitted on.
-LABELLED_ROWS = 100_000
+LABELLED_ROWS = 20_000
 
 # Lengths of the word beginnings that can be stems, and of the character model's sequences.
 STEM_CHARS = (4, 5, 6, 7, 8)
@@ -76,6 +76,9 @@ _REPEATED = re.compile(r"([a-z])\1\1")
 _DISGUISED = re.compile(r"[a-z][^a-z]*[0-9@$!|+(*]|[0-9@$!|+(*][^a-z]*[a-z]")
 _EDGES = ".,;:!?\"'()[]{}<>%&#~^=/\\*-_"
 
+# Characters counted at once.
+_COUNTED = 1 << 22
+
 # Restored words and scores that one Python worker remembers.
 _REMEMBERED = 500_000
 
@@ -91,15 +94,14 @@ def character_counts(docs: DataFrame, text_column: str = "text", length: int = M
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                data = (text.as_py() or "").lower().encode()
-                for start in range(0, len(data), 1 << 20):
-                    codes = _CODE[np.frombuffer(b" " + data[start : start + (1 << 20)] + b" ", dtype=np.uint8)]
-                    if len(codes) >= length:
-                        cell = codes[: len(codes) - length + 1].copy()
-                        for k in range(1, length):
-                            cell = cell * ALPHABET + codes[k : len(codes) - length + 1 + k]
-                        counts += np.bincount(cell, minlength=cells)
+            data = " ".join(["", *(text or "" for text in batch.column(0).to_pylist()), ""]).lower().encode()
+            for start in range(0, len(data) - length + 1, _COUNTED):
+                codes = _CODE[np.frombuffer(data[start : start + _COUNTED + length - 1], dtype=np.uint8)]
+                cell = codes[: len(codes) - length + 1].copy()
+                for k in range(1, length):
+                    cell *= ALPHABET
+                    cell += codes[k : len(codes) - length + 1 + k]
+                counts += np.bincount(cell, minlength=cells)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
 
@@ -193,7 +195,8 @@ def labelled_documents(
     docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, most: int = LABELLED_ROWS
 ) -> DataFrame:
     """``(fold, toxic, text)`` of about ``most`` labelled documents, or all if
-    there are fewer, without those held out."""
+    there are fewer, without those held out. The bound on their labels is what
+    makes them safe to broadcast."""
     known = (
         labels.where(F.col("toxic").isNotNull())
         .groupBy(F.col("doc_id").alias("labelled_id"))
@@ -203,7 +206,7 @@ def labelled_documents(
     chosen = known.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     texts = docs.select(F.col(id_column).alias("labelled_id"), F.col(text_column).cast("string").alias("text"))
     return (
-        texts.join(chosen, "labelled_id")
+        texts.join(F.broadcast(chosen), "labelled_id")
         .withColumn("fold", fold_of(F.col("labelled_id")))
         .where(F.col("fold") != HELD_OUT)
         .select("fold", "toxic", "text")
@@ -294,7 +297,7 @@ def toxicity(
     text_column: str = "text",
     labelled_rows: int = LABELLED_ROWS,
 ) -> DataFrame:
-    """``(doc_id, score)`` with a score from 0 to 1 for every row of
+    """``(doc_id, text_hash, score)`` with a score from 0 to 1 for every row of
     ``docs``. ``labels`` has the columns ``doc_id`` and ``toxic`` (0 or 1)."""
     model = CharacterModel(character_counts(docs, text_column))
     learned = stored(labelled_documents(docs, labels, id_column, text_column, labelled_rows), "labelled-documents")
@@ -302,17 +305,18 @@ def toxicity(
     judge = Judge(model, string_evidence(learned.where(F.col("fold") == words_fold), model))
     fitted = stored(with_evidence(learned.where(F.col("fold") == weights_fold).select("toxic", "text"), judge), "evidence")
     classes = fitted.groupBy("toxic").count().collect()
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    text = F.col(text_column).cast("string")
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     found = with_evidence(texts, judge)
     if len(classes) < 2:
-        return found.select("doc_id", F.lit(float(any(row["toxic"] for row in classes))).alias("score"))
+        return found.select("doc_id", "text_hash", F.lit(float(any(row["toxic"] for row in classes))).alias("score"))
     columns = [f"evidence_{i}" for i in range(WORDS_HEARD)]
     features = VectorAssembler(inputCols=columns, outputCol="features")
     examples = features.transform(fitted.withColumn("label", F.col("toxic").cast("double")))
     # More evidence must never lower a score.
     fit = LogisticRegression(regParam=0.001, lowerBoundsOnCoefficients=Matrices.dense(1, WORDS_HEARD, [0.0] * WORDS_HEARD)).fit(examples)
     odds = sum((float(weight) * F.col(column) for weight, column in zip(fit.coefficients, columns)), F.lit(float(fit.intercept)))
-    return found.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"))
+    return found.select("doc_id", "text_hash", (1 / (1 + F.exp(-odds))).alias("score"))
 
 
 def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
