@@ -15,4 +15,7 @@ def pearson_r(x: str, y: str) -> Column:
     counts keep their precision. ``try_divide`` returns NULL on a zero
     denominator where plain ``corr`` raises under ANSI mode.
     """
-    return F.try_divide(F.covar_pop(F.col(x), F.col(y)), F.stddev_pop(F.col(x)) * F.stddev_pop(F.col(y)))
+    # Merged partial means leave a constant column a tiny variance, so its range decides.
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    ratio = F.try_divide(F.covar_pop(F.col(x), F.col(y)), F.stddev_pop(F.col(x)) * F.stddev_pop(F.col(y)))
+    return F.when(varies, ratio)

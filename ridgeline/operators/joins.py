@@ -25,8 +25,8 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 # Number of pieces a key of the large side is split into when salting.
 DEFAULT_SALT_BUCKETS = 16
 
-# A key of the large side with at least this many rows is hot: joined through
-# a broadcast rather than a shuffle. There are at most total rows / this many
+# A key of the large side with at least this many rows is hot and is split
+# into pieces. There are at most total rows / this many
 # hot keys, which bounds what is broadcast.
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
@@ -41,7 +41,7 @@ _LARGE_SIDE_JOINS = ("inner", "left", "left_outer", "leftouter", "left_semi", "l
 
 def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """Whether ``small`` has at most ``max_rows`` rows, counted by one Spark job."""
-    return small.limit(max_rows + 1).count() <= max_rows
+    return small.count() <= max_rows
 
 
 def salted_join(
@@ -72,24 +72,24 @@ def hot_key_pieces(
     keys: Sequence[str],
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame | None:
+) -> DataFrame | int | None:
     """``(*keys, __pieces)`` for each key of ``large`` with at least
     ``hot_key_rows`` rows: ``ceil(rows / hot_key_rows)``, computed once and
-    saved. ``None`` when no key is hot, or when there are more hot keys than
-    ``max_broadcast_rows`` (there are never more than
-    ``rows(large) / hot_key_rows``)."""
+    saved. ``None`` when no key is hot. With more hot keys than
+    ``max_broadcast_rows`` the number of pieces that every key is split into."""
     if not _may_have_hot_keys(large, hot_key_rows):
         return None
     hot = _hot_keys(large, keys, hot_key_rows)
-    if hot.isEmpty() or not fits_broadcast(hot, max_broadcast_rows):
-        return None
-    return hot
+    count = hot.count()
+    if count > max_broadcast_rows:
+        return DEFAULT_SALT_BUCKETS
+    return hot if count else None
 
 
 def _may_have_hot_keys(large: DataFrame, hot_key_rows: int) -> bool:
     """False when ``large`` has fewer than ``hot_key_rows`` rows in all, so no
-    key can be hot; the count stops after ``hot_key_rows`` rows."""
-    return large.limit(hot_key_rows).count() >= hot_key_rows
+    key can be hot."""
+    return large.count() >= hot_key_rows
 
 
 def _hot_keys(large: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataFrame:
@@ -103,20 +103,24 @@ def _hot_keys(large: DataFrame, keys: Sequence[str], hot_key_rows: int) -> DataF
     )
 
 
-def split_hot_rows(large: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+def split_hot_rows(large: DataFrame, hot: DataFrame | int | None, keys: Sequence[str]) -> DataFrame:
     """Add ``__salt``: for a hot key a piece number from a hash of the row, else 0."""
     if hot is None:
         return large.withColumn(_SALT, F.lit(0))
-    pieces = F.coalesce(F.col("__pieces"), F.lit(1))
     row_hash = F.xxhash64(*[F.col(c) for c in large.columns])
+    if isinstance(hot, int):
+        return large.withColumn(_SALT, F.pmod(row_hash, F.lit(hot)).cast("int"))
+    pieces = F.coalesce(F.col("__pieces"), F.lit(1))
     salt = F.pmod(row_hash, pieces).cast("int")
     return large.join(F.broadcast(hot), list(keys), "left").withColumn(_SALT, salt).drop("__pieces")
 
 
-def copy_for_hot_rows(small: DataFrame, hot: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+def copy_for_hot_rows(small: DataFrame, hot: DataFrame | int | None, keys: Sequence[str]) -> DataFrame:
     """Add ``__salt``: a row of a hot key is copied once per piece, others get 0."""
     if hot is None:
         return small.withColumn(_SALT, F.lit(0))
+    if isinstance(hot, int):
+        return small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(hot - 1))))
     pieces = F.coalesce(F.col("__pieces"), F.lit(1))
     copies = small.join(F.broadcast(hot), list(keys), "left")
     return copies.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1))).drop("__pieces")

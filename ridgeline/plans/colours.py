@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.colour import lab_expressions, lab_statement
+from ridgeline.operators.joins import join_small
 from ridgeline.operators.layout import training_partitions
 from ridgeline.operators.ranking import global_row_index
 from ridgeline.sources.tables import read_table
@@ -39,21 +40,13 @@ def validation_part(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(4)) == 0
 
 
-# Most classes a colour classifier is built for; the label table is broadcast
-# and the network has one output per label, so this bounds both.
-MAX_LABELS = 10_000
-
-
 def labelled_colours(colours: DataFrame) -> tuple[DataFrame, int]:
     """Rows with a word, their ``label`` index and the ``validation`` flag, and
     the number of labels."""
     index = colour_label_index(colours)
     labels = index.count()
-    if labels > MAX_LABELS:
-        raise ValueError(f"{labels} distinct words; a classifier is built for at most {MAX_LABELS} labels")
-    rows = colours.where(F.col("word").isNotNull()).join(
-        F.broadcast(index.select("word", F.col("label_index").alias("label"))), "word"
-    )
+    known = colours.where(F.col("word").isNotNull())
+    rows = join_small(known, index.select("word", F.col("label_index").alias("label")), ["word"])
     return rows.withColumn("validation", validation_part("R", "G", "B", "word")), labels
 
 

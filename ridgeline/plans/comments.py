@@ -130,9 +130,6 @@ def merge_comment_versions(base: DataFrame, updates: DataFrame) -> DataFrame:
 # Runners over a folder of tables. Each writes its report under the session's
 # shared work folder and returns the report read back.
 
-AVERAGE_SCORE_SCHEMA = StructType(
-    [StructField("subreddit", StringType()), StructField("average_score", DoubleType())]
-)
 POLARITY_SCHEMA = StructType(
     [
         StructField("subreddit", StringType()),
@@ -149,10 +146,12 @@ def _out(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def run_subreddit_average_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean score per community, written as CSV."""
-    result = subreddit_average_score(read_table(spark, tables_dir, "comments"))
-    path = write_csv(result, _out(spark, tables_dir, "subreddit_average_score"))
-    return spark.read.schema(AVERAGE_SCORE_SCHEMA).option("multiLine", True).csv(path)
+    """Mean score per community, written as CSV. CSV cannot tell an empty name
+    from a missing one, so the rows are returned as computed."""
+    enable_checkpoints(spark)
+    result = subreddit_average_score(read_table(spark, tables_dir, "comments")).checkpoint()
+    write_csv(result, _out(spark, tables_dir, "subreddit_average_score"))
+    return result
 
 
 def run_comments_by_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,8 +197,8 @@ def run_comment_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The comment rows that fail validation, with the reason, written to the
     quarantine folder of the ingest."""
     _, rejects = ingest_comments(read_table(spark, tables_dir, "comments"))
-    write_parquet(rejects, f"{_ingest_location(spark, tables_dir)}/quarantine")
-    return rejects
+    path = write_parquet(rejects, f"{_ingest_location(spark, tables_dir)}/quarantine")
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def run_comments_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -162,7 +162,8 @@ def run_shortest_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = bfs_distances(edges, DEFAULT_SOURCE, state_path)
     target = farthest_node(state)
     path = shortest_path(state, target if target is not None else DEFAULT_SOURCE)
-    out = work_path(spark, "out", dataset_tag(tables_dir), "shortest_path")
+    # Beside the search state, which a restart resumes from.
+    out = work_path(spark, "out", dataset_tag(tables_dir), "shortest_path_report")
     write_text_lines(path, out, ["node"], order_by=["step"])
     return path
 

@@ -10,7 +10,7 @@ from ridgeline.functions.logs import access_log_fields, access_log_time, is_acce
 from ridgeline.functions.stats import pearson_r
 from ridgeline.operators.layout import expand_counts, spread
 from ridgeline.sources.catalog import read_stored_table, replace_table
-from ridgeline.sources.tables import dataset_tag, read_table
+from ridgeline.sources.tables import dataset_tag, read_table, table_version
 from ridgeline.sources.workspace import path_exists, work_path
 
 
@@ -135,7 +135,9 @@ LOG_STORE_VERSION = "v1"
 def _store(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     tag = dataset_tag(tables_dir)
     namespace = f"logs_{LOG_STORE_VERSION}_" + tag.replace("-", "_").replace(".", "_")
-    return namespace, work_path(spark, "out", tag, "log_store", LOG_STORE_VERSION)
+    # One folder per state of the input, so a changed log is never answered from an old table.
+    version = table_version(spark, tables_dir, "log_lines")
+    return namespace, work_path(spark, "out", tag, "log_store", LOG_STORE_VERSION, version)
 
 
 def run_parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:

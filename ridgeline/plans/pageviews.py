@@ -11,7 +11,7 @@ from ridgeline.operators.layout import spread
 from ridgeline.operators.topk import top_row_by_tuple, top_rows_with_ties
 from ridgeline.sources.sinks import write_json_lines, write_text_lines
 from ridgeline.sources.tables import dataset_tag, read_table
-from ridgeline.sources.workspace import work_path
+from ridgeline.sources.workspace import enable_checkpoints, work_path
 
 
 def parse_pagecounts(lines: DataFrame, hour_in_line: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -108,7 +108,8 @@ def run_hourly_top_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     Titles may hold tabs or quotes, so the rows are returned as computed rather
     than parsed back from the text report.
     """
-    result = hourly_top_page(_parsed(spark, tables_dir)[0])
+    enable_checkpoints(spark)
+    result = hourly_top_page(_parsed(spark, tables_dir)[0]).checkpoint()
     write_text_lines(result, _out(spark, tables_dir, "hourly_top_page"), ["hour", "title", "views"], order_by=["hour"])
     return result
 

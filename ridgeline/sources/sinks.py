@@ -83,8 +83,9 @@ def write_csv(
     header: bool = False,
     num_files: int | None = None,
 ) -> str:
-    """Comma-separated rows, headerless by default."""
-    _sorted(df, order_by, num_files).write.mode("overwrite").option("header", header).csv(path)
+    """Comma-separated rows, headerless by default. Spaces around values are kept."""
+    writer = _sorted(df, order_by, num_files).write.mode("overwrite").option("header", header)
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return path
 
 

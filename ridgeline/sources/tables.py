@@ -6,6 +6,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgeline.sources.schemas import TABLES
 
@@ -31,3 +32,12 @@ def dataset_tag(tables_dir: str) -> str:
     base = absolute.rstrip("/").rsplit("/", 1)[-1] or "root"
     digest = hashlib.sha1(absolute.encode("utf-8")).hexdigest()[:10]
     return f"{base}-{digest}"
+
+
+def table_version(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A short name that changes when a file of the table is added, removed or
+    replaced, from the files' names, lengths and modification times."""
+    file = ["_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = spark.read.parquet(table_path(tables_dir, name)).select(*file).distinct()
+    count, mixed = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{count}-{(mixed or 0) & 0xFFFFFFFFFFFFFFFF:016x}"

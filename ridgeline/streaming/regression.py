@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.functions.points import point_fields
 from ridgeline.sources.schemas import STREAM_MESSAGES
-from ridgeline.sources.tables import dataset_tag, read_table, table_path
+from ridgeline.sources.tables import dataset_tag, read_table, table_path, table_version
 from ridgeline.sources.workspace import is_folder, work_path
 
 
@@ -40,10 +40,12 @@ def regression_by_topic(points: DataFrame) -> DataFrame:
     without the precision loss of raw power sums. Both are NULL for fewer
     than two points or a constant x.
     """
+    # Merged partial means leave a constant x a tiny variance, so its range decides.
+    varies = F.min("x") < F.max("x")
     return points.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n"),
-        F.regr_slope(F.col("y"), F.col("x")).alias("slope"),
-        F.regr_intercept(F.col("y"), F.col("x")).alias("intercept"),
+        F.when(varies, F.regr_slope(F.col("y"), F.col("x"))).alias("slope"),
+        F.when(varies, F.regr_intercept(F.col("y"), F.col("x"))).alias("intercept"),
     )
 
 
@@ -89,7 +91,7 @@ def read_message_files(
 # Version of the running regression's state layout. A checkpoint only fits the
 # query that wrote it, so a change to the aggregation gets a new version and
 # with it a fresh checkpoint folder.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 # State partitions of the running regression: each micro-batch runs one task
 # per state partition, and the state is one row per topic.
@@ -217,6 +219,8 @@ def run_stream_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     if is_folder(spark, table):
         messages = read_message_files(spark, table)
     else:
+        # A file cannot grow like a folder; when it is replaced, the stream starts anew.
+        base = f"{base}/{table_version(spark, tables_dir, 'stream_messages')}"
         messages = read_message_files(spark, tables_dir, file_glob=table.rsplit("/", 1)[-1])
     run_bounded(start_regression(messages, f"{base}/result", f"{base}/checkpoint"))
     return latest_lines(spark, f"{base}/result")
