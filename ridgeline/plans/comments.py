@@ -3,6 +3,8 @@ relative to the community mean, validation and keyed de-duplication."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -43,14 +45,16 @@ def positive_community_means(comments: DataFrame) -> DataFrame:
     return means.where(F.col("mean") > 0)
 
 
-def _relative(joined: DataFrame) -> DataFrame:
+def _relative(joined: DataFrame, keep: Sequence[str]) -> DataFrame:
     ratio = F.try_divide(F.col("score").cast("double"), F.col("mean"))
-    return joined.select("author", ratio.alias("relative_score"))
+    return joined.select("author", ratio.alias("relative_score"), *keep)
 
 
-def relative_score(comments: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def relative_score(
+    comments: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS, keep: Sequence[str] = ()
+) -> DataFrame:
     """``(author, relative_score)``: each comment's score over its community's
-    mean, for communities with a positive mean.
+    mean, for communities with a positive mean. Columns named in ``keep`` follow.
 
     The per-row join to the means is a shuffle join in which every community
     with at least ``hot_key_rows`` comments is split into pieces of about that
@@ -58,14 +62,17 @@ def relative_score(comments: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
     over as many tasks as its size needs instead of landing on one.
     """
     scored = comments.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull()).select(
-        "subreddit", "author", "score"
+        "subreddit", "author", "score", *keep
     )
     means = positive_community_means(comments)
-    return _relative(skew_split_join(scored, means, ["subreddit"], "inner", hot_key_rows))
+    return _relative(skew_split_join(scored, means, ["subreddit"], "inner", hot_key_rows), keep)
 
 
 def relative_score_broadcast(
-    comments: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
+    comments: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """:func:`relative_score` with the community means sent to every executor.
 
@@ -75,7 +82,7 @@ def relative_score_broadcast(
     communities split, is used, with the same result.
     """
     scored = comments.where(F.col("subreddit").isNotNull() & F.col("score").isNotNull()).select(
-        "subreddit", "author", "score"
+        "subreddit", "author", "score", *keep
     )
     # Saved once, so the size check and the join read the same small result.
     enable_checkpoints(comments.sparkSession)
@@ -84,7 +91,7 @@ def relative_score_broadcast(
         joined = scored.join(F.broadcast(means), ["subreddit"], "inner")
     else:
         joined = skew_split_join(scored, means, ["subreddit"], "inner", hot_key_rows, max_broadcast_rows)
-    return _relative(joined)
+    return _relative(joined, keep)
 
 
 REQUIRED_FIELDS = ("subreddit", "author", "score")
@@ -162,20 +169,25 @@ def run_comments_by_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(POLARITY_SCHEMA).json(path).select("subreddit", "score", "author", "polarity")
 
 
+# Tell apart comments with equal scores, so that a range sort can spread them.
+_VERSION = ["id", "retrieved_on"]
+
+
 def _write_relative(spark: SparkSession, result: DataFrame, path: str) -> DataFrame:
-    write_json_lines(result, path, order_by=[F.desc("relative_score")])
+    in_order = result.orderBy(F.desc("relative_score"), *_VERSION)
+    write_json_lines(in_order.select("author", "relative_score"), path)
     return spark.read.schema(RELATIVE_SCHEMA).json(path)
 
 
 def run_relative_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relative scores through a shuffle join with hot communities split, written highest first."""
-    result = relative_score(read_table(spark, tables_dir, "comments"))
+    result = relative_score(read_table(spark, tables_dir, "comments"), keep=_VERSION)
     return _write_relative(spark, result, _out(spark, tables_dir, "relative_score"))
 
 
 def run_relative_score_broadcast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relative scores with broadcast community means, written highest first."""
-    result = relative_score_broadcast(read_table(spark, tables_dir, "comments"))
+    result = relative_score_broadcast(read_table(spark, tables_dir, "comments"), keep=_VERSION)
     return _write_relative(spark, result, _out(spark, tables_dir, "relative_score_broadcast"))
 
 

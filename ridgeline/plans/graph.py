@@ -3,14 +3,28 @@ adjacency lines ``node: n1 n2 ...``."""
 
 from __future__ import annotations
 
+import contextlib
+import math
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-from ridgeline.operators.joins import DEFAULT_HOT_KEY_ROWS, SALT, copy_for_hot_rows, hot_key_pieces, split_hot_rows
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+
+from ridgeline.operators.joins import (
+    DEFAULT_BROADCAST_ROWS,
+    DEFAULT_HOT_KEY_ROWS,
+    SALT,
+    copy_for_hot_rows,
+    fits_broadcast,
+    hot_key_pieces,
+    join_small,
+    split_hot_rows,
+)
 from ridgeline.sources.sinks import write_text_lines
 from ridgeline.sources.tables import dataset_tag, read_table
-from ridgeline.sources.workspace import enable_checkpoints, path_exists, work_path
+from ridgeline.sources.workspace import path_exists, work_path
 
 STATE_SCHEMA = StructType(
     [StructField("node", LongType()), StructField("parent", LongType()), StructField("distance", IntegerType())]
@@ -36,6 +50,45 @@ def adjacency_to_edges(lines: DataFrame) -> DataFrame:
     )
 
 
+class Links:
+    """Directed edges saved in buckets by source, to be followed many times.
+
+    The edges are shuffled once, when they are saved. A source with at least
+    ``hot_key_rows`` edges is split over several buckets.
+    """
+
+    def __init__(self, edges: DataFrame, name: str, hot_key_rows: int):
+        self.hot_sources = hot_key_pieces(edges, ["src"], hot_key_rows)
+        buckets = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        path = work_path(edges.sparkSession, "links", name)
+        # Without hot sources the salt is constant, and a join on it would not match the buckets.
+        self.keys = ["src"] if self.hot_sources is None else ["src", SALT]
+        split = edges if self.hot_sources is None else split_hot_rows(edges, self.hot_sources, ["src"])
+        saved = split.repartition(buckets, *self.keys).write.bucketBy(buckets, *self.keys)
+        saved.option("path", path).saveAsTable(name)
+        self.table = edges.sparkSession.table(name)
+
+    def follow(self, nodes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+        """The edges that start at ``nodes(src, ...)``, with the nodes' columns.
+        Few nodes are sent to all tasks, many are shuffled to the edges'
+        buckets; the edges stay where they are."""
+        if fits_broadcast(nodes, max_broadcast_rows):
+            return self.table.join(F.broadcast(nodes), ["src"])
+        if self.hot_sources is not None:
+            nodes = copy_for_hot_rows(nodes, self.hot_sources, ["src"])
+        return self.table.join(nodes, self.keys)
+
+
+@contextlib.contextmanager
+def saved_links(edges: DataFrame, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> Iterator[Links]:
+    """:class:`Links` under a table name that the catalog keeps for the block only."""
+    name = f"links_{uuid.uuid4().hex}"
+    try:
+        yield Links(edges, name, hot_key_rows)
+    finally:
+        edges.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def bfs_distances(
     edges: DataFrame,
     source: int,
@@ -61,14 +114,13 @@ def bfs_distances(
     the same source, for example before a driver restart) continues from its
     last saved round instead of starting again.
     """
-    spark = edges.sparkSession
-    enable_checkpoints(spark)
-    # Edges are hash-partitioned by source once and saved. A source with a very
-    # long neighbour list is split into pieces by a salt, and its frontier row
-    # is copied once per piece, so no task joins a whole hub.
-    hot_sources = hot_key_pieces(edges, ["src"], hot_key_rows)
-    links = split_hot_rows(edges.select("src", "dst"), hot_sources, ["src"]).repartition("src", SALT).checkpoint()
+    with saved_links(edges.select("src", "dst"), hot_key_rows) as links:
+        return _search(links, edges.sparkSession, source, state_path, max_hops, target, resume)
+
 
+def _search(
+    links: Links, spark: SparkSession, source: int, state_path: str, max_hops: int, target: int | None, resume: bool
+) -> DataFrame:
     def state() -> DataFrame:
         return spark.read.schema(STATE_SCHEMA).parquet(state_path)
 
@@ -82,9 +134,7 @@ def bfs_distances(
     reached = target is not None and not state().where(F.col("node") == int(target)).isEmpty()
     while distance < max_hops and not reached:
         frontier = state().where(F.col("distance") == distance).select(F.col("node").alias("src"))
-        frontier = copy_for_hot_rows(frontier, hot_sources, ["src"])
-        reached_nodes = frontier.join(links, ["src", SALT])
-        candidates = reached_nodes.select(F.col("dst").alias("node"), F.col("src").alias("parent"))
+        candidates = links.follow(frontier).select(F.col("dst").alias("node"), F.col("src").alias("parent"))
         # The smallest parent per node first: a partial aggregate, so a node
         # that many frontier nodes link to arrives as one row per task.
         best = candidates.groupBy("node").agg(F.min("parent").alias("parent"))
@@ -128,6 +178,49 @@ def shortest_path(state: DataFrame, target: int) -> DataFrame:
     return spark.createDataFrame(steps, PATH_SCHEMA)
 
 
+# Part of a node's rank that comes over its links.
+DAMPING = 0.85
+
+RANK_SCHEMA = StructType([StructField("node", LongType()), StructField("value", DoubleType())])
+
+
+def graph_nodes(lines: DataFrame) -> DataFrame:
+    """``(node)``: every id that starts a line or is listed as a neighbour, once."""
+    starts = lines.where(F.instr("line", ":") > 0).select(
+        F.trim(F.substring_index("line", ":", 1)).try_cast("long").alias("node")
+    )
+    listed = adjacency_to_edges(lines).select(F.col("dst").alias("node"))
+    return starts.where(F.col("node").isNotNull()).unionByName(listed).distinct()
+
+
+def page_rank(lines: DataFrame, state_path: str, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
+    """``(node, rank)``: PageRank of the graph given as adjacency lines.
+
+    Every node starts with weight 1. Each round sends the weights of the last
+    one over the links, damped and split evenly; a node's rank is its share of
+    all weight that was ever sent. Weight that reaches a node without links
+    ends there, which equals spreading it over all nodes, since only shares
+    count. The rounds end when at most ``tolerance`` of the weight is missing.
+    Each round is saved below ``state_path``.
+    """
+    spark = lines.sparkSession
+    edges = adjacency_to_edges(lines).distinct()
+    shares = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    weights = graph_nodes(lines).select("node", F.lit(1.0).alias("value"))
+    weights.withColumn("round", F.lit(0)).write.mode("overwrite").partitionBy("round").parquet(state_path)
+    with saved_links(join_small(edges, shares, ["src"])) as links:
+        for number in range(1, math.ceil(math.log(tolerance, damping)) + 1):
+            last = f"{state_path}/round={number - 1}"
+            if not path_exists(spark, last):
+                break
+            sent = links.follow(spark.read.schema(RANK_SCHEMA).parquet(last).withColumnRenamed("node", "src"))
+            received = sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("value") * F.col("share")).alias("value"))
+            received.withColumn("round", F.lit(number)).write.mode("append").partitionBy("round").parquet(state_path)
+    saved = spark.read.schema(RANK_SCHEMA).parquet(state_path)
+    total = saved.agg(F.sum("value")).first()[0]
+    return saved.groupBy("node").agg((F.sum("value") / F.lit(total)).alias("rank"))
+
+
 # Runners over a folder of tables.
 
 DEFAULT_SOURCE = 1
@@ -168,6 +261,12 @@ def run_shortest_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     return path
 
 
+def run_page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every node of the link graph."""
+    state_path = work_path(spark, "out", dataset_tag(tables_dir), "page_rank")
+    return page_rank(read_table(spark, tables_dir, "link_lines"), state_path)
+
+
 # DuckDB statements over ``link_lines`` that state what the jobs return.
 ADJACENCY_TO_EDGES_SQL = """
 WITH split AS (

@@ -3,13 +3,15 @@ table that can be reloaded, summed and looked up by host."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.logs import access_log_fields, access_log_time, is_access_log_line
 from ridgeline.functions.stats import pearson_r
 from ridgeline.operators.layout import expand_counts, spread
-from ridgeline.sources.catalog import read_stored_table, replace_table
+from ridgeline.sources.catalog import copy_store, read_stored_table, replace_table
 from ridgeline.sources.tables import dataset_tag, read_table, table_version
 from ridgeline.sources.workspace import path_exists, work_path
 
@@ -191,6 +193,19 @@ def run_host_log_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_log_lookup(stored, host if host is not None else "")
 
 
+def run_log_table_transfer(
+    spark: SparkSession,
+    tables_dir: str,
+    target_format: str = "orc",
+    target_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Copy the stored log table to another store, by default an ORC folder
+    beside it, and return the copy."""
+    _stored(spark, tables_dir)
+    path = f"{_store(spark, tables_dir)[1]}/{LOG_TABLE}"
+    return copy_store(spark, "parquet", {"path": path}, target_format, target_options or {"path": f"{path}_copy"})
+
+
 # DuckDB statements over ``log_lines`` that state what the jobs return.
 _ACCEPTED = (
     r"""'(\S+) - - \[(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})\] "([A-Z]+) (\S+) HTTP/\d\.\d" (\d+) (\d+)'"""

@@ -38,6 +38,17 @@ def parse_pagecounts(lines: DataFrame, hour_in_line: bool = False) -> tuple[Data
     return parsed, rejects
 
 
+def daily_page_views(current: DataFrame, archive: DataFrame) -> DataFrame:
+    """``(day, language, title, views)`` over the valid lines of both layouts:
+    ``current`` is ``(file_name, line)``, the lines of ``archive`` start with
+    the hour. Repeated lines each count."""
+    dated = archive.select(F.lit(None).cast("string").alias("file_name"), "line")
+    older = parse_pagecounts(dated, hour_in_line=True)[0].where(F.col("hour").rlike(r"^[0-9]{8}-[0-9]{2}\z"))
+    both = parse_pagecounts(current)[0].unionByName(older)
+    day = F.substring("hour", 1, 8).alias("day")
+    return both.groupBy(day, "language", "title").agg(F.sum("views").alias("views"))
+
+
 def eligible_pages(parsed: DataFrame) -> DataFrame:
     """English pages other than the main page and special pages (case-sensitive)."""
     return parsed.where(
@@ -121,6 +132,12 @@ def run_hourly_top_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(TOP_PAGE_SCHEMA).json(path)
 
 
+def run_daily_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views of every page per day, from current and archived page counts."""
+    current = spread(read_table(spark, tables_dir, "pagecount_lines"))
+    return daily_page_views(current, spread(read_table(spark, tables_dir, "pagecount_archive")))
+
+
 # DuckDB statements over ``pagecount_lines`` that state what the jobs return.
 PAGECOUNTS_PARSED_SQL = r"""
 WITH valid AS (
@@ -153,3 +170,11 @@ WITH {_ELIGIBLE}
 SELECT hour, title, views FROM eligible
 QUALIFY views = max(views) OVER (PARTITION BY hour)
 """
+
+DAILY_PAGE_VIEWS_SQL = f"""
+WITH a AS (SELECT string_split(line, ' ') AS f FROM pagecount_archive
+           WHERE regexp_full_match(line, '[0-9]{{8}}-[0-9]{{2}} [^ ]+ [^ ]+ [0-9]{{1,18}} [0-9]{{1,18}}')),
+b AS (SELECT hour, language, title, views FROM ({PAGECOUNTS_PARSED_SQL}) p
+      UNION ALL SELECT f[1], f[2], f[3], f[4]::BIGINT FROM a)
+SELECT hour[1:8] AS day, language, title, sum(views)::BIGINT AS views FROM b GROUP BY ALL
+"""

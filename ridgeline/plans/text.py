@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions.text import WORD_SEPARATORS, words
 from ridgeline.operators.layout import spread
+from ridgeline.sources.files import read_text_lines
 from ridgeline.sources.sinks import write_text_lines
 from ridgeline.sources.tables import dataset_tag, read_table
 from ridgeline.sources.workspace import work_path
@@ -38,6 +39,13 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`word_count` of a folder of text files, gzip ones included. One
+    such file is read by one task, so its lines are dealt out before counting."""
+    lines = read_text_lines(spark, folder, min_partitions=spark.sparkContext.defaultParallelism)
+    return word_count(lines.select("line"), column="line")
+
+
 def run_document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count the words of every document of the text corpus (``documents``,
     prose in several languages) and keep the sorted text report."""

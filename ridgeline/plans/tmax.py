@@ -3,9 +3,9 @@ models with and without the lag feature, their evaluation and forecasts."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +52,19 @@ def with_split(features: DataFrame) -> DataFrame:
     return features.withColumn("validation", F.pmod(F.xxhash64("station", "date"), F.lit(4)) == 0)
 
 
-def tmax_pipeline(features: list[str]) -> Pipeline:
-    """Assemble the features and fit 20 boosted trees of depth 5, step 0.1."""
-    return Pipeline(
-        stages=[
-            VectorAssembler(inputCols=features, outputCol="features"),
-            GBTRegressor(labelCol="tmax", featuresCol="features", maxIter=20, maxDepth=5, stepSize=0.1, seed=SEED),
-        ]
-    )
+def boosted_trees() -> GBTRegressor:
+    """20 boosted trees of depth 5, step 0.1."""
+    return GBTRegressor(labelCol="tmax", featuresCol="features", maxIter=20, maxDepth=5, stepSize=0.1, seed=SEED)
+
+
+def random_forest() -> RandomForestRegressor:
+    """A forest of 20 trees of depth 5."""
+    return RandomForestRegressor(labelCol="tmax", featuresCol="features", numTrees=20, maxDepth=5, seed=SEED)
+
+
+def tmax_pipeline(features: list[str], regressor: Estimator | None = None) -> Pipeline:
+    """Assemble the features and fit ``regressor``, boosted trees by default."""
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regressor or boosted_trees()])
 
 
 def regression_scores(predictions: DataFrame, label: str = "tmax") -> DataFrame:
@@ -81,19 +86,24 @@ def as_metric_rows(scores: DataFrame) -> DataFrame:
     return scores.select(F.expr("stack(2, 'r2', r2, 'rmse', rmse) AS (metric, value)"))
 
 
-def train_tmax_model(features: DataFrame, path: str, use_lag: bool = True) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training part, save the fitted pipeline to ``path``
-    (overwriting) and return it with its validation ``(metric, value)`` rows."""
-    split = with_split(features)
+def _fit_all(split: DataFrame, pipelines: list[Pipeline]) -> list[PipelineModel]:
+    """Fit every pipeline on the same training part."""
     # Saved once: the count below and every pass of the fit read the saved
     # rows, and a lost executor does not recompute the feature join.
-    enable_checkpoints(features.sparkSession)
+    enable_checkpoints(split.sparkSession)
     train = split.where(~F.col("validation")).checkpoint()
     train = training_partitions(train, train.count()).persist()
     try:
-        model = tmax_pipeline(FEATURES_WITH_LAG if use_lag else FEATURES_WITHOUT_LAG).fit(train)
+        return [pipeline.fit(train) for pipeline in pipelines]
     finally:
         train.unpersist()
+
+
+def train_tmax_model(features: DataFrame, path: str, use_lag: bool = True) -> tuple[PipelineModel, DataFrame]:
+    """Fit on the training part, save the fitted pipeline to ``path``
+    (overwriting) and return it with its validation ``(metric, value)`` rows."""
+    split = with_split(features)
+    (model,) = _fit_all(split, [tmax_pipeline(FEATURES_WITH_LAG if use_lag else FEATURES_WITHOUT_LAG)])
     model.write().overwrite().save(path)
     scores = regression_scores(model.transform(split.where(F.col("validation"))))
     return model, as_metric_rows(scores)
@@ -112,6 +122,24 @@ def evaluate_models(models: dict[str, PipelineModel], features: DataFrame) -> Da
     return regression_scores(scored)
 
 
+def select_tmax_model(features: DataFrame, path: str) -> DataFrame:
+    """``(model, r2, rmse, selected)`` of boosted trees and a random forest,
+    trained and scored on the same rows. The one with the lower error is saved
+    to ``path`` (overwriting); boosted trees win a tie."""
+    split = with_split(features)
+    names = ["boosted_trees", "random_forest"]
+    fitted = _fit_all(split, [tmax_pipeline(FEATURES_WITH_LAG, r) for r in (boosted_trees(), random_forest())])
+    models = dict(zip(names, fitted))
+    rows = evaluate_models(models, features).where(F.col("dataset") == "validation").collect()
+    scores = {row["model"]: row for row in rows}
+    best = min((name for name in names if name in scores), key=lambda name: scores[name]["rmse"], default=names[0])
+    models[best].write().overwrite().save(path)
+    return features.sparkSession.createDataFrame(
+        [(n, scores[n]["r2"], scores[n]["rmse"], n == best) if n in scores else (n, None, None, n == best) for n in names],
+        "model string, r2 double, rmse double, selected boolean",
+    )
+
+
 def feature_importances(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """``(feature, importance)``: each input's share of the trees' importance."""
     names = model.stages[0].getInputCols()
@@ -184,6 +212,12 @@ def run_train_tmax_model_no_lag(spark: SparkSession, tables_dir: str) -> DataFra
     return train_tmax_model(features, _model_path(spark, tables_dir, "tmax_without_lag"), use_lag=False)[1]
 
 
+def run_select_tmax_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare boosted trees with a random forest and save the better model."""
+    features = previous_day_features(_clean(spark, tables_dir))
+    return select_tmax_model(features, _model_path(spark, tables_dir, "tmax_selected"))
+
+
 def run_evaluate_tmax_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both saved models on their training and validation parts."""
     models = {"with_lag": _saved_model(spark, tables_dir, True), "without_lag": _saved_model(spark, tables_dir, False)}

@@ -85,7 +85,7 @@ chunks AS (
   FROM leaders LATERAL VIEW explode(sequence(CAST(0 AS BIGINT), (pairs - 1) DIV 100000)) parts AS chunk
   WHERE place = 1
   DISTRIBUTE BY station, date, chunk)
-SELECT date, station, CAST(tenths / 10 AS DOUBLE) AS max_range
+SELECT date, station, CAST(tenths / 10 AS DOUBLE) AS max_range, copy
 FROM chunks LATERAL VIEW explode(sequence(chunk * 100000 + 1, least(pairs, (chunk + 1) * 100000))) copies AS copy
 """
 
@@ -93,6 +93,11 @@ FROM chunks LATERAL VIEW explode(sequence(chunk * 100000 + 1, least(pairs, (chun
 def daily_max_range_sql(observations: DataFrame) -> DataFrame:
     """:func:`daily_max_range` in Spark SQL over raw reading pairs, where a
     winning pair repeated in the input is repeated in the output."""
+    return _numbered_pairs(observations).drop("copy")
+
+
+def _numbered_pairs(observations: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_max_range_sql`, with ``copy`` numbering equal ones."""
     return observations.sparkSession.sql(DAILY_MAX_RANGE_PAIRS, observations=observations)
 
 
@@ -123,7 +128,9 @@ def run_station_daily_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _write_ranges(spark: SparkSession, result: DataFrame, path: str) -> DataFrame:
-    write_csv(result, path, order_by=["date", "station"])
+    # Equal rows are told apart by their copy number, so a range sort can spread them.
+    in_order = result.orderBy("date", "station", *[c for c in result.columns if c == "copy"])
+    write_csv(in_order.select("date", "station", "max_range"), path)
     return spark.read.schema(MAX_RANGE_SCHEMA).csv(path)
 
 
@@ -135,7 +142,7 @@ def run_daily_max_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_daily_max_range_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest-range reading pairs per day, written as CSV by date and station."""
-    result = daily_max_range_sql(read_table(spark, tables_dir, "weather_obs"))
+    result = _numbered_pairs(read_table(spark, tables_dir, "weather_obs"))
     return _write_ranges(spark, result, _out(spark, tables_dir, "daily_max_range_sql"))
 
 

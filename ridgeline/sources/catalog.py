@@ -1,10 +1,12 @@
-"""Named tables in the session catalog, stored under the shared work folder."""
+"""Named tables in the session catalog, stored under the shared work folder, and
+keyed stores that a connector reaches by format and options."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None:
@@ -18,10 +20,12 @@ def replace_table(
     table: str,
     location: str,
     sort_within: Sequence[str] = (),
+    format: str = "parquet",
+    options: Mapping[str, str] | None = None,
 ) -> str:
     """Replace the contents of ``namespace.table`` with ``df`` and return its name.
 
-    The table's files live at ``location/table`` as Parquet. ``sort_within``
+    The table's files live at ``location/table`` in ``format``. ``sort_within``
     sorts each file on those columns, which gives every Parquet row group tight
     min/max statistics, so a lookup by that column reads only the row groups
     that can hold it, with no hot partition or bucket for a skewed key.
@@ -31,15 +35,37 @@ def replace_table(
     name = f"`{namespace}`.`{table}`"
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    df.write.mode("overwrite").format("parquet").option("path", f"{location}/{table}").saveAsTable(name)
+    writer = df.write.mode("overwrite").format(format).options(**(options or {}))
+    writer.option("path", f"{location}/{table}").saveAsTable(name)
     return f"{namespace}.{table}"
 
 
-def read_stored_table(spark: SparkSession, namespace: str, table: str, location: str) -> DataFrame:
+def read_stored_table(
+    spark: SparkSession, namespace: str, table: str, location: str, format: str = "parquet"
+) -> DataFrame:
     """Read a stored table by name, registering its files first when this
     session's catalog does not know it yet (for example after a restart)."""
     name = f"`{namespace}`.`{table}`"
     if not spark.catalog.tableExists(f"{namespace}.{table}"):
         ensure_namespace(spark, namespace, location)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}/{table}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {format} LOCATION '{location}/{table}'")
     return spark.table(name)
+
+
+def copy_store(
+    spark: SparkSession,
+    source_format: str,
+    source_options: Mapping[str, str],
+    target_format: str,
+    target_options: Mapping[str, str],
+) -> DataFrame:
+    """Replace the contents of one keyed store with those of another and return
+    them as read back, with the source's column types.
+
+    A store is whatever Spark's reader and writer reach by that format and
+    those options: files at a ``path``, or a table behind a connector.
+    """
+    rows = spark.read.format(source_format).options(**source_options).load()
+    rows.write.format(target_format).options(**target_options).mode("overwrite").save()
+    copied = spark.read.format(target_format).options(**target_options).load()
+    return copied.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in rows.schema])

@@ -53,6 +53,9 @@ COMMENTS = _schema(
 # Hourly page-count files, one row per text line with the file it came from.
 PAGECOUNT_LINES = _schema(("file_name", StringType()), ("line", StringType()))
 
+# Page counts in the older layout, which starts each line with the hour.
+PAGECOUNT_ARCHIVE = _schema(("line", StringType()))
+
 # Daily station observations, the eight columns of the headerless CSV.
 WEATHER_OBS = _schema(
     ("station", StringType()),
@@ -131,6 +134,7 @@ DOCUMENTS = _schema(
 TABLES = {
     "comments": COMMENTS,
     "pagecount_lines": PAGECOUNT_LINES,
+    "pagecount_archive": PAGECOUNT_ARCHIVE,
     "weather_obs": WEATHER_OBS,
     "tmax_readings": TMAX_READINGS,
     "log_lines": LOG_LINES,

@@ -11,9 +11,9 @@ messages.
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,11 +23,11 @@ from ridgeline.sources.tables import dataset_tag, read_table, table_path, table_
 from ridgeline.sources.workspace import is_folder, work_path
 
 
-def decode_points(messages: DataFrame) -> DataFrame:
-    """``(topic, partition, offset, x, y)`` for valid messages; works on a
-    batch or a streaming DataFrame."""
+def decode_points(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(topic, partition, offset, x, y)`` for valid messages, then the columns
+    named in ``keep``; works on a batch or a streaming DataFrame."""
     x, y, valid = point_fields(F.col("value"))
-    return messages.select("topic", "partition", "offset", x.alias("x"), y.alias("y"), valid.alias("__valid")).where(
+    return messages.select("topic", "partition", "offset", x.alias("x"), y.alias("y"), *keep, valid.alias("__valid")).where(
         F.col("__valid")
     ).drop("__valid")
 
@@ -54,6 +54,50 @@ def stream_regression(messages: DataFrame) -> DataFrame:
     return regression_by_topic(decode_points(messages))
 
 
+# Length of the slices of broker time that the history of a line is kept for.
+SLICE = "10 minutes"
+
+
+def slice_summaries(messages: DataFrame, length: str = SLICE) -> DataFrame:
+    """Per topic and slice of broker time, the moments of the points in it."""
+    start = F.window(F.col("ts").cast("timestamp_ntz"), length)["start"]
+    return decode_points(messages, keep=["ts"]).groupBy("topic", start.alias("slice_start")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("x").alias("low"),
+        F.max("x").alias("high"),
+        F.avg("x").alias("x"),
+        F.avg("y").alias("y"),
+        F.var_pop("x").alias("xx"),
+        F.covar_pop("x", "y").alias("xy"),
+    )
+
+
+def lines_after_slices(summaries: DataFrame) -> DataFrame:
+    """``(slice_start, topic, n, slope, intercept)``: each topic's line over all
+    points up to the end of each slice, from :func:`slice_summaries`."""
+    whole = Window.partitionBy("topic").orderBy("slice_start")
+    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Sums are taken around the first slice's means, which keeps them small.
+    centred = summaries.withColumn("x0", F.first("x").over(so_far)).withColumn("y0", F.first("y").over(so_far))
+    dx, dy, n = F.col("x") - F.col("x0"), F.col("y") - F.col("y0"), F.col("n")
+    sums = centred.select(
+        "slice_start",
+        "topic",
+        "x0",
+        "y0",
+        F.sum("n").over(so_far).alias("n"),
+        (F.min("low").over(so_far) < F.max("high").over(so_far)).alias("varies"),
+        F.sum(n * dx).over(so_far).alias("sx"),
+        F.sum(n * dy).over(so_far).alias("sy"),
+        F.sum(n * (F.col("xx") + dx * dx)).over(so_far).alias("sxx"),
+        F.sum(n * (F.col("xy") + dx * dy)).over(so_far).alias("sxy"),
+    )
+    slope = F.expr("try_divide(sxy - sx * sy / n, sxx - sx * sx / n)")
+    lines = sums.withColumn("slope", F.when(F.col("varies"), slope))
+    intercept = F.expr("y0 + sy / n - slope * (x0 + sx / n)")
+    return lines.select("slice_start", "topic", "n", "slope", intercept.alias("intercept"))
+
+
 def read_broker_topic(
     spark: SparkSession,
     servers: str,
@@ -119,8 +163,10 @@ def start_regression(
     available_now: bool = True,
     processing_time: str | None = None,
     state_partitions: int = DEFAULT_STATE_PARTITIONS,
+    summarise: Callable[[DataFrame], DataFrame] = stream_regression,
 ) -> StreamingQuery:
-    """Start the running regression; after every micro-batch the whole
+    """Start the running regression, or another running aggregate that
+    ``summarise`` makes of the messages; after every micro-batch the whole
     current result is written to ``output_path/latest`` (replacing the
     previous one) and to ``output_path/history`` as the partition of its
     batch id.
@@ -131,7 +177,7 @@ def start_regression(
     cluster; raise it only for very many topics.
     """
     spark = messages.sparkSession
-    lines = stream_regression(messages)
+    lines = summarise(messages)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Both writes are idempotent, so a micro-batch replayed after a failure
@@ -214,7 +260,20 @@ def run_stream_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribe to the message table as a stream, run until all available
     messages are consumed, and return the final line per topic."""
-    base = work_path(spark, "out", dataset_tag(tables_dir), "stream_regression", STATE_VERSION)
+    return latest_lines(spark, _consume(spark, tables_dir, "stream_regression", stream_regression))
+
+
+def run_stream_regression_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subscribe to the message table as a stream and return each topic's line
+    as it stood after every ten minutes of broker time. The state is kept per
+    slice, so it does not matter in which micro-batch a late message arrives."""
+    output = _consume(spark, tables_dir, "stream_regression_history", slice_summaries)
+    return lines_after_slices(spark.read.parquet(f"{output}/latest"))
+
+
+def _consume(spark: SparkSession, tables_dir: str, job: str, summarise: Callable[[DataFrame], DataFrame]) -> str:
+    """Run ``job`` until all available messages are consumed and return its output folder."""
+    base = work_path(spark, "out", dataset_tag(tables_dir), job, STATE_VERSION)
     table = table_path(tables_dir, "stream_messages")
     if is_folder(spark, table):
         messages = read_message_files(spark, table)
@@ -222,8 +281,8 @@ def run_stream_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
         # A file cannot grow like a folder; when it is replaced, the stream starts anew.
         base = f"{base}/{table_version(spark, tables_dir, 'stream_messages')}"
         messages = read_message_files(spark, tables_dir, file_glob=table.rsplit("/", 1)[-1])
-    run_bounded(start_regression(messages, f"{base}/result", f"{base}/checkpoint"))
-    return latest_lines(spark, f"{base}/result")
+    run_bounded(start_regression(messages, f"{base}/result", f"{base}/checkpoint", summarise=summarise))
+    return f"{base}/result"
 
 
 # DuckDB statements over ``stream_messages`` that state what the jobs return.
@@ -240,3 +299,11 @@ STREAM_REGRESSION_SQL = f"""
 SELECT topic, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
 FROM ({STREAM_POINTS_SQL}) p GROUP BY topic
 """
+
+STREAM_REGRESSION_HISTORY_SQL = f"""
+WITH p AS (SELECT time_bucket(INTERVAL 10 MINUTE, m.ts) AS slice_start, topic, x, y
+           FROM ({STREAM_POINTS_SQL}) p JOIN stream_messages m USING (topic, "partition", "offset")),
+s AS (SELECT DISTINCT slice_start, topic FROM p)
+SELECT s.slice_start, s.topic, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
+FROM s JOIN p ON p.topic = s.topic AND p.slice_start <= s.slice_start GROUP BY ALL
+"""

@@ -71,3 +71,15 @@ def test_relative_score_written_highest_first(spark, sf0001):
     path = work_path(spark, "out", dataset_tag(sf0001), "relative_score")
     values = [r["relative_score"] for r in spark.read.json(path).collect()]
     assert values == sorted(values, reverse=True)
+
+
+def test_equal_scores_are_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("'a' AS author", "1.0D AS relative_score", "CAST(id AS string) AS id", "id AS retrieved_on")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        written = c._write_relative(spark, rows, str(tmp_path / "scores"))
+        sizes = [r["count"] for r in written.groupBy("_metadata.file_name").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert len(sizes) > 4 and max(sizes) < 1500 and sum(sizes) == 4000

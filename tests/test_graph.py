@@ -92,3 +92,29 @@ def test_split_hub_sources_give_the_same_search(spark, sf0001, tmp_path):
     # Every source with 20 or more edges is split into pieces of 20.
     split = {tuple(r) for r in gr.bfs_distances(edges, 1, str(tmp_path / "split"), hot_key_rows=20).collect()}
     assert split == plain
+
+
+@pytest.mark.parametrize("hot_key_rows", [20, 1_000_000])
+def test_saved_edges_are_not_shuffled_again(spark, sf0001, hot_key_rows):
+    edges = gr.adjacency_to_edges(read_table(spark, sf0001, "link_lines"))
+    nodes = edges.select("src").distinct()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with gr.saved_links(edges, hot_key_rows) as links:
+            followed = links.follow(nodes, max_broadcast_rows=0)
+            plan = followed._jdf.queryExecution().executedPlan().toString()
+            assert "Bucketed: true" in plan and followed.count() == edges.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_page_rank_of_small_graphs(spark, tmp_path):
+    lines = spark.createDataFrame([("1: 2 2 3",), ("2: 3",), ("3:",), ("4: 4",), ("junk",)], "line string")
+    got = {r["node"]: r["rank"] for r in gr.page_rank(lines, str(tmp_path / "ranks")).collect()}
+    rank = dict.fromkeys((1, 2, 3, 4), 0.25)
+    for _ in range(200):
+        base = 0.15 / 4 + 0.85 * rank[3] / 4
+        rank = {1: base, 2: base + 0.425 * rank[1], 3: base + 0.425 * rank[1] + 0.85 * rank[2], 4: base + 0.85 * rank[4]}
+    assert got == pytest.approx(rank, rel=0.01)
+    assert sum(got.values()) == pytest.approx(1)

@@ -73,3 +73,17 @@ def test_lines_are_null_without_spread_in_x(spark):
     flat = _messages(spark, ["2 3", "2 5", "2 9"], topic="flat")
     rows = {r["topic"]: tuple(r)[1:] for r in rg.regression_by_topic(rg.decode_points(one.unionByName(flat))).collect()}
     assert rows == {"one": (1, None, None), "flat": (3, None, None)}
+
+
+def test_history_of_two_slices(spark, sf001):
+    # x y points made up for the test: y = 2x, then one point off that line.
+    points = [("12:01", "1 2"), ("12:09", "2 4"), ("12:10", "3 9"), ("12:05", "bad"), ("12:25", "nan 1")]
+    rows = [("t", 0, i, f"2024-05-02 {at}:00", value) for i, (at, value) in enumerate(points)]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, ts string, value string").selectExpr(
+        "topic", "partition", "offset", "CAST(ts AS timestamp) AS ts", "CAST(value AS binary) AS value"
+    )
+    got = rg.lines_after_slices(rg.slice_summaries(messages)).orderBy("slice_start").collect()
+    assert [(r["slice_start"].minute, r["n"]) for r in got] == [(0, 2), (10, 3)]
+    assert [r["slope"] for r in got] == pytest.approx([2, 3.5])
+    assert [r["intercept"] for r in got] == pytest.approx([0, -2])
+    assert_same_rows(rg.run_stream_regression_history(spark, sf001), sf001, rg.STREAM_REGRESSION_HISTORY_SQL)

@@ -1,9 +1,11 @@
 import datetime
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from ridgeline.plans import tmax as tm
 from ridgeline.sources.schemas import TMAX_READINGS
+from ridgeline.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
 
@@ -50,3 +52,13 @@ def test_models_meet_their_targets(spark, sf001):
     # a reloaded model predicts what the saved one did
     again = {r["station"]: r["prediction"] for r in tm.run_forecast_next_day(spark, sf001).collect()}
     assert again == {r["station"]: r["prediction"] for r in forecast.collect()}
+
+
+def test_the_better_model_is_saved(spark, sf001, tmp_path):
+    features = tm.previous_day_features(tm.tmax_ingest(read_table(spark, sf001, "tmax_readings")))
+    rows = tm.select_tmax_model(features, str(tmp_path / "best")).collect()
+    (best,) = [r for r in rows if r["selected"]]
+    assert len(rows) == 2 and best["rmse"] == min(r["rmse"] for r in rows)
+    loaded = PipelineModel.load(str(tmp_path / "best"))
+    held_out = tm.with_split(features).where("validation")
+    assert tm.regression_scores(loaded.transform(held_out)).first()["rmse"] == pytest.approx(best["rmse"])
