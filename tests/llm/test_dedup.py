@@ -10,7 +10,7 @@ import xxhash
 
 from ridgeline.llm.components import connected_components
 from ridgeline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from ridgeline.llm.paragraph_dedup import shared_paragraphs
+from ridgeline.llm.paragraph_dedup import content_hash, shared_paragraphs, similar_contents, word_hashes
 from ridgeline.llm.simhash_dedup import near_duplicates
 from ridgeline.llm.substring_dedup import remove_repeats, repeated_spans, trie_groups
 
@@ -140,6 +140,19 @@ def test_shared_passages_are_found(spark):
     assert all(row.removed == ((row.doc_id, row.start_word) != (row.first_doc_id, row.first_start_word)) for row in found)
 
 
+def test_band_members_meet_their_neighbour(spark):
+    """Two similar texts of one id share a band with an unlike text that comes first."""
+    words = [f"w{i}" for i in range(80)]
+    texts = [(1, " ".join(words[40:])), (2, " ".join(words[:40])), (2, " ".join([*words[:39], "other"]))]
+    contents = [content_hash(word_hashes(text.encode())) for _, text in texts]
+    signed = [value - (1 << 64) if value >> 63 else value for value in contents]
+    rows = [(content, (doc_id, 0, 40), 1, 1, 5 + n, n) for n, (content, (doc_id, _)) in enumerate(zip(signed, texts))]
+    kind = "content long, first struct<doc_id:long,start:int,n_words:int>, m0 int, m1 int, m2 int, m3 int"
+    documents = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("doc_id", "cast(text as binary) text")
+    links = similar_contents(documents, spark.createDataFrame(rows, kind)).collect()
+    assert [{*link} for link in links] == [{*signed[1:]}]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for operator in (exact_duplicates, drop_exact_duplicates, near_duplicates, remove_repeats, shared_paragraphs):
