@@ -37,17 +37,16 @@ _HASHES = 1 << 14
 
 def simhash(data: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The fingerprint of one text, given as UTF-8."""
-    ones, total = np.zeros(64, dtype=np.int64), 0
+    ones, total, words = np.zeros(64, dtype=np.int64), 0, []
     for words in word_blocks(data.lower(), shingle_words - 1):
-        if not total and words and len(words) < shingle_words:
-            shingles = iter([b" ".join(words)])
-        else:
-            shingles = map(b" ".join, zip(*(words[k:] for k in range(shingle_words))))
+        shingles = map(b" ".join, zip(*(words[k:] for k in range(shingle_words))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(42)), dtype="<u8")
         total += len(hashes)
         for start in range(0, len(hashes), _HASHES):
             bits = np.unpackbits(hashes[start : start + _HASHES].view(np.uint8), bitorder="little").reshape(-1, 64)
             ones += bits.sum(axis=0, dtype=np.int64)
+    if not total and words:  # the last block holds all words of a text shorter than a shingle
+        return xxhash.xxh64_intdigest(b" ".join(words), 42)
     return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
 
 

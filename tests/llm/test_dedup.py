@@ -8,10 +8,11 @@ from collections import defaultdict
 import pytest
 import xxhash
 
+from ridgeline.llm.common import BLOCK_BYTES
 from ridgeline.llm.components import connected_components
 from ridgeline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from ridgeline.llm.paragraph_dedup import content_hash, shared_paragraphs, similar_contents, word_hashes
-from ridgeline.llm.simhash_dedup import near_duplicates
+from ridgeline.llm.simhash_dedup import near_duplicates, simhash
 from ridgeline.llm.substring_dedup import remove_repeats, repeated_spans, trie_groups
 
 SCHEMA = "doc_id long, text string, digest string, row int"
@@ -79,6 +80,12 @@ def test_near_duplicates(docs, distance):
     assert sorted((-1 if r[0] is None else r[0], r[1], r[2]) for r in found) == expected
 
 
+@pytest.mark.parametrize("after", ["", " b", " b c", " b c d e f", " \n"])
+def test_fingerprint_of_a_text_whose_first_word_fills_a_block(after):
+    text = "a" * (BLOCK_BYTES + 5) + after
+    assert simhash(text.encode()) == fingerprint(text)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (200, 200)], "x long, y long")
     found = {row.node: row.component for row in connected_components(links).collect()}
