@@ -9,17 +9,20 @@ so on until one task holds the rest or a round joins hardly any bins. A task
 holds a bounded number of items at a time.
 
 Defined cases: a null or empty text is the separator alone. Repeated rows are
-packed as often as they occur. An empty table gives an empty result. Texts that
-contain the strings of special tokens are ordinary text.
+packed as often as they occur. An empty table gives an empty result. The string
+of a token that was added to the vocabulary, such as an end-of-text mark, is that
+one token wherever it stands in a text.
 """
 
 from __future__ import annotations
 
 import base64
 import bisect
+import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +58,8 @@ class WordEncoder(dict):
     A space before a visible character always starts a new token in this
     vocabulary, so a text's ids are those of its words one after another. The
     same words come back often, and looking them up is much faster than
-    encoding them again.
+    encoding them again. Texts that hold an added token go to the tokenizer whose
+    definition lies beside the ranks, since such tokens have rules of their own.
     """
 
     def __init__(self, ranks_path: str):
@@ -64,6 +68,15 @@ class WordEncoder(dict):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.definition = os.path.splitext(ranks_path)[0] + ".json"
+        with open(self.definition, encoding="utf-8") as lines:
+            self.added = [token["content"] for token in json.load(lines)["added_tokens"]]
+
+    @cached_property
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.definition)
 
     def encode_whole(self, text: str) -> bytes:
         return b"".join(i.to_bytes(4, "little") for i in self.encoding.encode_ordinary(text))
@@ -75,6 +88,8 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         first, *words = text.split(" ")
         if "" in words or any(word[0].isspace() for word in words):
             return self.encode_whole(text)  # spaces in a row belong to one token

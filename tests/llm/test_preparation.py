@@ -73,9 +73,8 @@ def test_ids_match_the_tokenizer_and_fill_sequences(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     encoder = WordEncoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    odd = ["a  b", " a", "a ", "a \n b", " ", "", "\n\n a", "it's  ok 's", "x <|endoftext|> y", "1 ٣ ½ x²", "é　a b", "tab\t x", "a \x1c b"]
+    odd = ["a  b", " a", "a ", "a \n b", " ", "", "\n\n a", "it's  ok 's", "x <|endoftext|> y", "<|endoftext|><|endoftext|>\n", "a <|endoftext|", "1 ٣ ½ x²", "é　a b", "tab\t x", "a \x1c b"]
     texts = [*odd, None, "word " * 3000, *(f"some text {i} " * (i % 90) for i in range(300))]
     for text in texts:
         assert array.array("I", encoder.encode(text or "")).tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
