@@ -153,13 +153,44 @@ def test_band_members_meet_their_neighbour(spark):
     texts = [(1, " ".join(words[40:])), (2, " ".join(words[:40])), (2, " ".join([*words[:39], "other"]))]
     contents = [content_hash(word_hashes(text.encode())) for _, text in texts]
     signed = [value - (1 << 64) if value >> 63 else value for value in contents]
-    rows = [(content, (doc_id, 0, 40), 1, 1, 5 + n, n) for n, (content, (doc_id, _)) in enumerate(zip(signed, texts))]
-    kind = "content long, first struct<doc_id:long,start:int,n_words:int>, m0 int, m1 int, m2 int, m3 int"
+    rows = [(content, (doc_id, 0, 40), [1, 5 + n]) for n, (content, (doc_id, _)) in enumerate(zip(signed, texts))]
+    kind = "content long, first struct<doc_id:long,start:int,n_words:int>, bands array<long>"
     documents = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("doc_id", "cast(text as binary) text")
     links = similar_contents(documents, spark.createDataFrame(rows, kind)).collect()
     assert [{*link} for link in links] == [{*signed[1:]}]
 
 
+def test_all_similar_members_of_a_band_are_linked(spark):
+    """Two similar pairs alternate in the order of their band, after an unlike text."""
+    words = [f"w{i}" for i in range(300)]
+    texts = [words[200:], words[:80], words[100:180], [*words[:79], "other"], [*words[100:179], "other"]]
+    contents = [content_hash(word_hashes(" ".join(text).encode())) for text in texts]
+    signed = [value - (1 << 64) if value >> 63 else value for value in contents]
+    rows = [(content, (n, 0, len(texts[n])), [1, 5 + n]) for n, content in enumerate(signed)]
+    documents = spark.createDataFrame([(n, " ".join(text).encode()) for n, text in enumerate(texts)], "doc_id long, text binary")
+    kind = "content long, first struct<doc_id:long,start:int,n_words:int>, bands array<long>"
+    links = similar_contents(documents, spark.createDataFrame(rows, kind)).collect()
+    assert {frozenset(link) for link in links} == {frozenset(signed[1::2]), frozenset(signed[2::2])}
+
+
+def test_changed_words_short_texts_and_ends_are_found(spark):
+    random.seed(5)
+    words = [f"w{i}" for i in range(5000)]
+    rows = []
+    for n in range(200):  # one changed word in the middle of 60
+        text = random.choices(words, k=60)
+        rows += [(2 * n, " ".join(text)), (2 * n + 1, " ".join([*text[:30], "changed", *text[31:]]))]
+    rows += [(1000, "Two words"), (1001, "two  words")]
+    start, end = (" ".join(random.choices(words, k=40)) for _ in range(2))
+    rows += [(1002 + n, " ".join([start, *random.choices(words, k=100), end])) for n in range(2)]
+    found = shared_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {row.doc_id for row in found if row.start_word == 0 and row.n_words == 60 and row.removed}
+    assert len(whole) >= 0.97 * 200
+    assert [row.removed for row in sorted(found) if row.doc_id in (1000, 1001)] == [False, True]
+    copy = [row for row in found if row.doc_id == 1003]
+    assert min(row.start_word for row in copy) == 0 and max(row.start_word + row.n_words for row in copy) == 180
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for operator in (exact_duplicates, drop_exact_duplicates, near_duplicates, remove_repeats, shared_paragraphs):
