@@ -5,6 +5,8 @@ them (``idiooot``) or spacing them out (``i d i o t``). This is treated as a
 noisy channel: each visible character of a suspicious token could stand for a
 few letters, or for none if it repeats the one before it, and a Viterbi search
 picks the spelling that a character model of the whole corpus finds likeliest.
+In spaced-out text the search also decides where words begin. Words with a doubled
+letter are often spelled right, so they are read both as they stand and restored.
 
 The restored text is scored by its words. A word is judged by itself and by its
 first characters, since insults share stems: for each such string, labelled
@@ -24,6 +26,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,8 +74,9 @@ _CODE = np.full(256, ALPHABET - 1, dtype=np.int64)
 _CODE[97:123] = np.arange(1, 27)
 _CODE[[9, 10, 11, 12, 13, 32]] = 0
 
-_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*][^\W_]){2,}(?!\S)")
+_SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .\-_*][^\W_]){2,}(?![^\W_])")
 _REPEATED = re.compile(r"([a-z])\1\1")
+_DOUBLED = re.compile(r"([a-z])\1")
 _DISGUISED = re.compile(r"[a-z][^a-z]*[0-9@$!|+(*]|[0-9@$!|+(*][^a-z]*[a-z]")
 _EDGES = ".,;:!?\"'()[]{}<>%&#~^=/\\*-_"
 
@@ -121,8 +125,9 @@ class CharacterModel:
         self.scores = np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
         self.contexts = ALPHABET ** (length - 1)
 
-    def restore(self, token: str) -> str:
-        """The likeliest spelling behind ``token``, a word in lower case."""
+    def restore(self, token: str, several: bool = False) -> str:
+        """The likeliest spelling behind ``token``, a word in lower case, or
+        ``several`` words, which are then separated by spaces."""
         # context (last characters as one number) -> (log probability, letters chosen)
         paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
         previous = ""
@@ -133,12 +138,16 @@ class CharacterModel:
                 continue  # a sign that stands for no letter only separates
             ahead: dict[int, tuple[float, tuple]] = {}
             for context, (score, chosen) in paths.items():
-                if character == previous:
+                if character == previous and context % ALPHABET:
                     _keep(ahead, context, score + REPEAT_COST, chosen)
                 for letter, cost in letters:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else ALPHABET - 1
                     cell = context * ALPHABET + code
                     _keep(ahead, cell % self.contexts, score + cost + float(self.scores[cell]), (chosen, letter))
+            if several:
+                for context, (score, chosen) in list(ahead.items()):
+                    edge = context * ALPHABET
+                    _keep(ahead, edge % self.contexts, score + float(self.scores[edge]), (chosen, " "))
             paths, previous = ahead, character
         best = max(paths.items(), key=lambda item: item[1][0] + float(self.scores[item[0] * ALPHABET]))
         letters, chosen = [], best[1][1]
@@ -158,27 +167,33 @@ class Reader:
 
     def __init__(self, model: CharacterModel):
         self.model = model
-        self.known: dict[str, str] = {}
+        self.known: dict[str, tuple[str, ...]] = {}
 
     def words(self, text: str | None) -> set[str]:
         text = (text or "").lower()
         tokens = set(text.split())
-        words = set(map(self.restored, tokens))
+        words = set(chain.from_iterable(map(self.readings, tokens)))
         for spaced in _SPACED.finditer(text):
-            words.add(self.model.restore("".join(c for c in spaced[0] if c.isalnum())))
+            joined = "".join(c for c in spaced[0] if c.isalnum())
+            words.update([self.model.restore(joined), *self.model.restore(joined, several=True).split()])
         words.discard("")
         return words
 
-    def restored(self, token: str) -> str:
-        word = self.known.get(token)
-        if word is None:
+    def readings(self, token: str) -> tuple[str, ...]:
+        """The words that a token can stand for."""
+        found = self.known.get(token)
+        if found is None:
             if len(self.known) >= _REMEMBERED:
                 self.known.clear()
             word = token.strip(_EDGES)
             if _REPEATED.search(word) or (not word.isalpha() and _DISGUISED.search(token)):
-                word = self.model.restore(token.rstrip(_EDGES))
-            self.known[token] = word
-        return word
+                found = (self.model.restore(token.rstrip(_EDGES)),)
+            elif _DOUBLED.search(word):
+                found = (word, self.model.restore(word))
+            else:
+                found = (word,)
+            self.known[token] = found
+        return found
 
 
 def strings_of(word: str) -> list[str]:

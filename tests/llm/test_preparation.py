@@ -11,7 +11,7 @@ from ridgeline.llm.chat import chat_windows, read_targets, read_turns, window_di
 from ridgeline.llm.decontamination import benchmark_matches
 from ridgeline.llm.packing import WordEncoder, best_fit, pack_documents
 from ridgeline.llm.sharding import shard_documents
-from ridgeline.llm.toxicity import CharacterModel, character_counts, toxicity
+from ridgeline.llm.toxicity import CharacterModel, Reader, character_counts, toxicity
 from ridgeline.llm.url_filter import judge_urls
 
 DOCS = "doc_id long, text string, key string, size int"
@@ -147,6 +147,15 @@ def test_disguised_insults_are_scored(spark):
     assert CharacterModel(character_counts(docs)).restore("1d10t") == "idiot"
 
 
+def test_spaced_and_doubled_words_are_read(spark):
+    # Mild made-up insults.
+    texts = ["what a moron he is", "such an idiot", "a good letter and a small book"] * 50
+    reader = Reader(CharacterModel(character_counts(spark.createDataFrame(rows_of(texts), DOCS))))
+    assert "moron" in reader.words("what a m o r o n")
+    assert "idiot" in reader.words("he is, i-d-i-o-t, late") and "idiot" in reader.words("(i d i o t)")
+    assert "idiot" in reader.words("an idioot") and "good" in reader.words("a good book")
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
