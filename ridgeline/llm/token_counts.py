@@ -19,9 +19,10 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,80 +34,100 @@ TOKEN_LIMIT = 512
 # Counts that one Python worker remembers, for words of at most so many characters.
 CACHED_WORDS, CACHED_LENGTH = 500_000, 64
 
+# Characters of a text that are split into words at once.
+BLOCK = 1 << 20
+
 # A space between visible characters always starts a new word.
 _NEXT_WORD = re.compile(r" (?=\S)(?<=\S )")
 
+# How byte-level vocabularies split texts, for letters that all versions of Unicode
+# class alike. Texts with others are left to the tokenizer's own splitter.
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_OTHER_LETTERS = re.compile("[^\0-\u0557\u2000-\u205f\u3041-\u3096\u4e00-\u9fa5\uac00-\ud7a3]")
+
+# Such vocabularies write a byte as the character of its number, or as one from 256 on if that is not visible.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
+BYTE_CHARACTERS = {chr(256 + place): byte for place, byte in enumerate(_HIDDEN)} | {chr(byte): byte for byte in _VISIBLE}
+
 _PLACE_BITS = 40
 
 
-def symbols_after_merges(symbols: str, ranks: dict[tuple[str, str], int]) -> int:
-    """How many symbols are left of ``symbols``, one character each, when no
-    neighbours have a rank any more."""
+def symbols_after_merges(symbols: Sequence[int], merges: dict[tuple[int, int], tuple[int, int]]) -> int:
+    """How many of ``symbols`` are left when no neighbours can be merged any more.
+    ``merges`` gives the rank of a pair and the symbol that it becomes."""
     left = count = len(symbols)
-    held: list[str | None] = [*symbols, None]
-    after, before = list(range(1, count + 1)), list(range(-1, count))
     # A pair waits as one number: its rank, then its place.
-    waiting = [
-        rank << _PLACE_BITS | place
-        for place, pair in enumerate(zip(symbols, symbols[1:]))
-        if (rank := ranks.get(pair)) is not None
-    ]
+    waiting = [merges[pair][0] << _PLACE_BITS | place for place, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
+    if not waiting:
+        return left
     heapq.heapify(waiting)
+    held = [*symbols, -1, -1]  # the last but one ends the word, the last stands before it
+    after, before = list(range(1, count + 2)), list(range(-1, count + 1))
     while waiting:
-        rank, place = divmod(heapq.heappop(waiting), 1 << _PLACE_BITS)
-        gone = after[place] if held[place] is not None else count
-        if gone == count or ranks.get((held[place], held[gone])) != rank:
+        entry = heapq.heappop(waiting)
+        place = entry & (1 << _PLACE_BITS) - 1
+        gone = after[place]
+        rank, merged = merges.get((held[place], held[gone]), (-1, -1))
+        if rank != entry >> _PLACE_BITS:
             continue  # one of the two was merged in the meantime
-        held[place] += held[gone]
-        held[gone] = None
+        held[place], held[gone] = merged, -1
         after[place] = following = after[gone]
         before[following] = place
         left -= 1
-        for first, second in ((before[place], place), (place, following)):
-            if first >= 0 and second < count:
-                rank = ranks.get((held[first], held[second]))
-                if rank is not None:
-                    heapq.heappush(waiting, rank << _PLACE_BITS | first)
+        pair = merges.get((held[before[place]], merged))
+        if pair:
+            heapq.heappush(waiting, pair[0] << _PLACE_BITS | before[place])
+        pair = merges.get((merged, held[following]))
+        if pair:
+            heapq.heappush(waiting, pair[0] << _PLACE_BITS | place)
     return left
 
 
 class TokenCounter(dict):
-    """Token counts of words, each with the space before it, by a vocabulary file."""
+    """Token counts of words by a vocabulary file."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         with open(vocabulary, encoding="utf-8") as lines:
             definition = json.load(lines)
-        splitter = definition["pre_tokenizer"] or {}
-        if definition["model"]["type"] != "BPE" or splitter.get("type") != "ByteLevel" or definition["normalizer"]:
+        splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+        expected = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        if model["type"] != "BPE" or definition["normalizer"] or any(splitter.get(k) != v for k, v in expected.items()):
             raise ValueError(f"{vocabulary} is not a byte-level BPE vocabulary")
-        merges = (tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in definition["model"]["merges"])
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
+        numbers = model["vocab"]
+        self.bytes = [numbers[character] for character, _ in sorted(BYTE_CHARACTERS.items(), key=lambda known: known[1])]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        self.merges = {(numbers[a], numbers[b]): (rank, numbers[a + b]) for rank, (a, b) in enumerate(pairs)}
         added = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
         self.added = re.compile("|".join(map(re.escape, added))) if added else None
-        # Splits a text into words and writes every byte as one character.
-        self.words = Tokenizer.from_file(vocabulary).pre_tokenizer.pre_tokenize_str
-
-    def _count(self, text: str) -> int:
-        return sum(symbols_after_merges(word, self.ranks) for word, _ in self.words(text))
+        self.splitter = Tokenizer.from_file(vocabulary).pre_tokenizer
 
     def __missing__(self, word: str) -> int:
-        count = self._count(" " + word)
+        count = symbols_after_merges([self.bytes[byte] for byte in word.encode()], self.merges)
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = count
         return count
 
+    def words(self, text: str) -> Iterator[list[str]]:
+        """The words of a text that the vocabulary encodes one by one, in lists of bounded length."""
+        start = 0
+        while start < len(text):
+            gap = _NEXT_WORD.search(text, start + BLOCK) if start + BLOCK < len(text) else None
+            block = text[start : gap.start() if gap else len(text)]
+            start += len(block)
+            if block.isascii() or not _OTHER_LETTERS.search(block):
+                yield _WORDS.findall(block)
+            else:
+                yield [block[begin:end] for _, (begin, end) in self.splitter.pre_tokenize_str(block)]
+
     def count(self, text: str) -> int:
         """Number of tokens of ``text``."""
         parts = self.added.split(text) if self.added else [text]
-        total = len(parts) - 1
-        for part in parts:
-            first, *words = _NEXT_WORD.split(part)
-            total += self._count(first) + sum(map(self.__getitem__, words))
-        return total
+        return len(parts) - 1 + sum(sum(map(self.__getitem__, words)) for part in parts for words in self.words(part))
 
 
 def token_counts(

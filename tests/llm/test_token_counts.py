@@ -6,10 +6,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ridgeline.llm import token_counts as token_counts_module
 from ridgeline.llm.token_counts import TokenCounter, symbols_after_merges, token_counts
 
 ODD = [
-    "", " ", "a  b", " a", "a ", "a \n b", "\n\n a", "it's  ok 's", "1 ٣ ½ x²", "é　a b", "tab\t x", "a \x1c b", "​ ᠎ x", "👩‍👩‍👧 ok",
+    "", " ", "a  b", " a", "a ", "a \n b", "\n\n a", "it's  ok 's", "1 ٣ ½ x²", "é　a b", "tab\t x", "a \x1c b", "​ ᠎ x", "👩‍👩‍👧 ok", "ꭐ\u0870 \u0c5c1",
     "<|endoftext|>", "x <|endoftext|> y", "<|endoftext|><|endoftext|>\n", "a <|endoftext|", "aaaaaaaaaaaaaaaaaaaaa" * 50, "word " * 3000,
 ]
 
@@ -40,9 +41,16 @@ def test_any_text(both, text):
 
 
 def test_lowest_rank_first_then_leftmost():
-    assert symbols_after_merges("abc", {("b", "c"): 0, ("a", "b"): 1}) == 2
-    assert symbols_after_merges("aaaaa", {("a", "a"): 0, ("aa", "aa"): 1}) == 2
-    assert symbols_after_merges("", {}) == 0
+    assert symbols_after_merges([1, 2, 3], {(2, 3): (0, 4), (1, 2): (1, 5)}) == 2
+    assert symbols_after_merges([1] * 5, {(1, 1): (0, 2), (2, 2): (1, 3)}) == 2
+    assert symbols_after_merges([], {}) == 0
+
+
+def test_long_texts_are_split_in_blocks(both, monkeypatch):
+    counter, tokenizer = both
+    monkeypatch.setattr(token_counts_module, "BLOCK", 40)
+    for text in ["some words, it's  \n\n more   and 12 more. " * 20, "é " * 200, " " * 100, "一二 三 ௗ x " * 30]:
+        assert counter.count(text) == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def test_rows_of_a_table(spark, both, vocabulary):
