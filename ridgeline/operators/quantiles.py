@@ -11,6 +11,10 @@ from ridgeline.operators.joins import join_small
 from ridgeline.sources.workspace import enable_checkpoints
 
 
+# Ranks that the sketch may be off by, as a part of all: 1 / SKETCH_ACCURACY.
+SKETCH_ACCURACY = 10_000
+
+
 def exact_median(
     df: DataFrame,
     group_by: Sequence[str],
@@ -26,35 +30,41 @@ def exact_median(
     of the group's values, from the same pass, so a caller needing count, mean
     and median reads its input once.
 
-    The work is spread like a distributed sort, so a group may hold any share
-    of the rows:
+    A sketch first brackets each group's middle, so that only the few values near
+    it need be put in order. Those are spread like a distributed sort, so a group
+    may hold any share of the rows:
 
-    1. equal values are counted (a partial aggregate, so a hot value is one row);
-    2. the counted values are range-partitioned on (group, value) and saved,
+    1. a quantile sketch gives two values with the middle between them;
+    2. one pass counts the values below the bracket and, value by value, those
+       in it (partial aggregates, so a hot value is one row);
+    3. the counted values are range-partitioned on (group, value) and saved,
        so each task holds one contiguous slice of the sorted order;
-    3. the slice sizes (one row per task and group) give every slice's first
-       rank, which tells which slice holds each group's middle ranks;
-    4. only those slices are re-read to find the middle values.
+    4. the slice sizes (one row per task and group) tell which slice holds the
+       middle ranks, and only those slices are re-read.
     """
     spark = df.sparkSession
     enable_checkpoints(spark)
     # One struct key: it groups, sorts and joins like the columns it holds,
     # and a NULL group column still matches itself in the joins below.
     keys = ["__group"]
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .select(F.struct(*[F.col(k) for k in group_by]).alias("__group"), F.col(value))
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("__c"))
-    )
-    slices = partitions or max(spark.sparkContext.defaultParallelism, 2)
-    ranged = (
-        counted.repartitionByRange(slices, *[F.col(k) for k in keys], F.col(value))
-        .withColumn("__slice", F.spark_partition_id())
-        .checkpoint()
+    known = df.where(F.col(value).isNotNull()).select(F.struct(*group_by).alias("__group"), F.col(value))
+    # The sketch is off by 1 / accuracy of the ranks at most; the bracket leaves twice that on each side.
+    margin = 2 / SKETCH_ACCURACY
+    ends = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
+    brackets = known.groupBy(*keys).agg(ends.alias("__ends")).checkpoint()
+    placed = join_small(known, brackets, keys)
+    # Values outside keep no value of their own: those below are counted as one row with NULL, those above not at all.
+    inside = F.col(value).between(F.col("__ends")[0], F.col("__ends")[1])
+    side = F.when(inside, 0).when(F.col(value) < F.col("__ends")[0], -1).otherwise(1)
+    counted = placed.groupBy(*keys, side.alias("__side"), F.when(inside, F.col(value)).alias(value)).agg(
+        F.count(F.lit(1)).alias("__c"), F.sum(value).alias("__part_total")
     )
+    # Sorted by side first, each slice lies in one place of the whole order.
+    order = [*[F.col(k) for k in keys], F.col("__side"), F.col(value)]
+    dealt = counted.repartitionByRange(partitions, *order) if partitions else counted.repartitionByRange(*order)
+    ranged = dealt.withColumn("__slice", F.spark_partition_id()).checkpoint()
     per_slice = ranged.groupBy(*keys, "__slice").agg(
-        F.sum("__c").alias("__size"), F.sum(F.col(value) * F.col("__c")).alias("__part_total")
+        F.sum("__c").alias("__size"), F.sum("__part_total").alias("__part_total")
     )
     running = Window.partitionBy(*keys).orderBy("__slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
@@ -72,7 +82,7 @@ def exact_median(
     targets = per_slice.where(holds("__lo") | holds("__hi")).select(*keys, "__slice", "__start", "__lo", "__hi")
     candidates = join_small(ranged, targets, [*keys, "__slice"])
     within = (
-        Window.partitionBy(*keys, "__slice").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy(*keys, "__slice").orderBy("__side", value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     candidates = candidates.withColumn("__rank", F.col("__start") + F.sum("__c").over(within))
     picked = candidates.groupBy(*keys).agg(

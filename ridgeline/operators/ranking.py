@@ -27,10 +27,10 @@ def global_row_index(
     """
     spark = df.sparkSession
     enable_checkpoints(spark)
-    count = slices or max(spark.sparkContext.defaultParallelism, 2)
+    # Without a number, adaptive execution sizes the slices by their data.
+    dealt = df.repartitionByRange(slices, *order_by) if slices else df.repartitionByRange(*order_by)
     ranged = (
-        df.repartitionByRange(count, *order_by)
-        .sortWithinPartitions(*order_by)
+        dealt.sortWithinPartitions(*order_by)
         .withColumn("__id", F.monotonically_increasing_id())
         .checkpoint()
     )
@@ -41,6 +41,6 @@ def global_row_index(
     before = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     first = F.coalesce(F.sum("__size").over(before), F.lit(0))
     offsets = sizes.withColumn("__first", first).select("__slice", "__first")
-    # ``offsets`` has one row per slice, a number fixed above.
+    # ``offsets`` has one row per slice, as many as tasks.
     indexed = ranged.join(F.broadcast(offsets), "__slice")
     return indexed.withColumn(name, F.col("__first") + F.col("__place")).drop("__id", "__slice", "__place", "__first")

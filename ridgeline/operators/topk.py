@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.operators.joins import join_small
 
-def top_rows_with_ties(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """Every row that ranks first in its group, ties all kept.
 
-    ``rank() == 1`` lets Spark plan a partial group limit before the shuffle:
-    each task forwards only its local leaders, so a group holding a third of
-    all rows sends a handful of rows, not the whole group, to one task.
+def top_rows_with_ties(df: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
+    """Every row with its group's greatest ``value``, ties all kept; rows
+    without a value count as lowest.
+
+    The maxima come from a partial aggregate and are then brought to the rows, so
+    rows never gather by group: where all rows of a large group tie, they stay
+    spread over the tasks that read them. ``df`` is read twice.
     """
-    window = Window.partitionBy(*partition_by).orderBy(*order_by)
-    return df.withColumn("__rank", F.rank().over(window)).where(F.col("__rank") == 1).drop("__rank")
+    # A group may be null, which matches itself within a struct only.
+    key, top = "__group", F.col("__top")
+    maxima = df.groupBy(F.struct(*group_by).alias(key)).agg(F.max(value).alias("__top"))
+    joined = join_small(df.withColumn(key, F.struct(*group_by)), maxima, [key])
+    return joined.where(F.col(value).eqNullSafe(top)).select(*df.columns)
 
 
 def top_row_by_tuple(df: DataFrame, group_by: Sequence[str], ordered: Sequence[str], name: str = "__top") -> DataFrame:

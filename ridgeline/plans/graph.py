@@ -193,32 +193,100 @@ def graph_nodes(lines: DataFrame) -> DataFrame:
     return starts.where(F.col("node").isNotNull()).unionByName(listed).distinct()
 
 
-def page_rank(lines: DataFrame, state_path: str, damping: float = DAMPING, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(lines: DataFrame, state_path: str, damping: float = DAMPING, tolerance: float = 5e-3) -> DataFrame:
     """``(node, rank)``: PageRank of the graph given as adjacency lines.
 
     Every node starts with weight 1. Each round sends the weights of the last
     one over the links, damped and split evenly; a node's rank is its share of
     all weight that was ever sent. Weight that reaches a node without links
     ends there, which equals spreading it over all nodes, since only shares
-    count. The rounds end when at most ``tolerance`` of the weight is missing.
-    Each round is saved below ``state_path``.
+    count. Each round is saved below ``state_path``.
+
+    The rounds end when every single node has all its weight but ``tolerance``.
+    If no node got more than a part c of its weight in round k, what is still to
+    come is at most c * (k + 1) of any node's weight, however the links run.
     """
     spark = lines.sparkSession
     edges = adjacency_to_edges(lines).distinct()
     shares = edges.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
     weights = graph_nodes(lines).select("node", F.lit(1.0).alias("value"))
     weights.withColumn("round", F.lit(0)).write.mode("overwrite").partitionBy("round").parquet(state_path)
+
+    def saved() -> DataFrame:
+        return spark.read.schema(RANK_SCHEMA).parquet(state_path)
+
+    # No node can be done before the first check, as a part of at least damping ** round goes on along any path.
+    number, check = 0, math.ceil(math.log(tolerance, damping))
     with saved_links(join_small(edges, shares, ["src"])) as links:
-        for number in range(1, math.ceil(math.log(tolerance, damping)) + 1):
-            last = f"{state_path}/round={number - 1}"
-            if not path_exists(spark, last):
-                break
-            sent = links.follow(spark.read.schema(RANK_SCHEMA).parquet(last).withColumnRenamed("node", "src"))
+        while path_exists(spark, f"{state_path}/round={number}"):
+            if number == check:
+                newest = F.sum(F.when(F.col("round") == number, F.col("value")))
+                parts = saved().groupBy("node").agg((newest / F.sum("value")).alias("part"))
+                missing = (parts.agg(F.max("part")).first()[0] or 0.0) * (number + 1)
+                if missing <= tolerance:
+                    break
+                # Weight shrinks by the damping factor each round at most, on average.
+                check += max(1, math.ceil(math.log(tolerance / missing, damping)))
+            last = spark.read.schema(RANK_SCHEMA).parquet(f"{state_path}/round={number}")
+            sent = links.follow(last.select(F.col("node").alias("src"), "value"))
             received = sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("value") * F.col("share")).alias("value"))
+            number += 1
             received.withColumn("round", F.lit(number)).write.mode("append").partitionBy("round").parquet(state_path)
-    saved = spark.read.schema(RANK_SCHEMA).parquet(state_path)
-    total = saved.agg(F.sum("value")).first()[0]
-    return saved.groupBy("node").agg((F.sum("value") / F.lit(total)).alias("rank"))
+    total = saved().agg(F.sum("value")).first()[0]
+    return saved().groupBy("node").agg((F.sum("value") / F.lit(total)).alias("rank"))
+
+
+def path_between(edges: DataFrame, source: int, target: int, state_path: str, max_hops: int = 6) -> DataFrame:
+    """``(step, node)`` of a shortest path from ``source`` to ``target`` of at
+    most ``max_hops`` edges, numbered from 0; empty when there is none.
+
+    Searches from both ends, forwards from the source and backwards from the
+    target, each time from the side whose newest nodes are fewer. Each side then
+    covers about half the distance, which on a graph with many links per node
+    follows far fewer of them than a search from one end. Both searches are
+    saved below ``state_path``.
+    """
+    spark = edges.sparkSession
+    source, target = int(source), int(target)
+    if source == target:
+        return spark.createDataFrame([(0, source)], PATH_SCHEMA)
+    pairs = edges.select("src", "dst").where("src != dst")
+    backwards = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    with saved_links(pairs) as ahead, saved_links(backwards) as back:
+        sides = [_Side(ahead, f"{state_path}/from_source", source), _Side(back, f"{state_path}/to_target", target)]
+        while sum(side.distance for side in sides) < max_hops and all(side.newest for side in sides):
+            side, other = sorted(sides, key=lambda s: s.newest)
+            side.step()
+            # The sides first meet at nodes both have just reached: any other was met before.
+            met = side.frontier().join(other.frontier(), "node", "left_semi").agg(F.min("node")).first()[0]
+            if met is not None:
+                halves = [shortest_path(s.state(), met) for s in sides]
+                first, second = ([row.node for row in half.orderBy("step").collect()] for half in halves)
+                return spark.createDataFrame(list(enumerate(first + second[-2::-1])), PATH_SCHEMA)
+    return spark.createDataFrame([], PATH_SCHEMA)
+
+
+class _Side:
+    """One end of :func:`path_between`: a search that goes one hop at a time."""
+
+    def __init__(self, links: Links, path: str, start: int):
+        self.links, self.path, self.start = links, path, start
+        self.distance, self.newest = 0, 1
+        self._search(False)
+
+    def _search(self, resume: bool) -> None:
+        _search(self.links, self.links.table.sparkSession, self.start, self.path, self.distance, None, resume)
+
+    def state(self) -> DataFrame:
+        return self.links.table.sparkSession.read.schema(STATE_SCHEMA).parquet(self.path)
+
+    def frontier(self) -> DataFrame:
+        return self.state().where(F.col("distance") == self.distance).select("node")
+
+    def step(self) -> None:
+        self.distance += 1
+        self._search(True)
+        self.newest = self.frontier().count()
 
 
 # Runners over a folder of tables.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.logs import access_log_fields, access_log_time, is_access_log_line
 from ridgeline.functions.stats import pearson_r
 from ridgeline.operators.layout import expand_counts, spread
-from ridgeline.sources.catalog import copy_store, read_stored_table, replace_table
+from ridgeline.sources.catalog import Store, copy_store, read_stored_table, replace_table
 from ridgeline.sources.tables import dataset_tag, read_table, table_version
 from ridgeline.sources.workspace import path_exists, work_path
 
@@ -81,9 +81,9 @@ LOG_TABLE = "access_log"
 def load_log_table(parsed: DataFrame, namespace: str, location: str, table: str = LOG_TABLE) -> str:
     """Replace ``namespace.table`` with one row per accepted line:
     ``(host, id, bytes, ts, path)``. Loading the same lines again writes the
-    same rows. Files are sorted by host so lookups by host skip row groups."""
+    same rows. Files hold ranges of hosts, so lookups by host read few of them."""
     rows = with_row_ids(parsed).select("host", "id", "bytes", "ts", "path")
-    return replace_table(rows, namespace, table, location, sort_within=["host", "id"])
+    return replace_table(rows, namespace, table, location, cluster_by=["host", "id"])
 
 
 def stored_traffic_correlation(stored: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def _parsed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 # Version of the stored table's layout; a table of another version is not read.
-LOG_STORE_VERSION = "v1"
+LOG_STORE_VERSION = "v2"
 
 
 def _store(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
@@ -203,7 +203,8 @@ def run_log_table_transfer(
     beside it, and return the copy."""
     _stored(spark, tables_dir)
     path = f"{_store(spark, tables_dir)[1]}/{LOG_TABLE}"
-    return copy_store(spark, "parquet", {"path": path}, target_format, target_options or {"path": f"{path}_copy"})
+    target = Store(target_format, target_options or {"path": f"{path}_copy"})
+    return copy_store(spark, Store("parquet", {"path": path}), target)
 
 
 # DuckDB statements over ``log_lines`` that state what the jobs return.

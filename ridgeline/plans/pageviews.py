@@ -72,7 +72,7 @@ def hourly_top_page(parsed: DataFrame) -> DataFrame:
 def hourly_top_pages(parsed: DataFrame) -> DataFrame:
     """``(hour, title, views)``: every eligible row reaching its hour's maximum."""
     pages = eligible_pages(parsed).select("hour", "title", "views")
-    return top_rows_with_ties(pages, ["hour"], [F.col("views").desc()])
+    return top_rows_with_ties(pages, ["hour"], "views")
 
 
 # Runners over a folder of tables.

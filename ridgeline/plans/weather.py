@@ -52,7 +52,7 @@ def daily_max_range(observations: DataFrame) -> DataFrame:
     """``(date, station, max_range)``: per day every station with the largest
     range, ties decided on exact tenths before dividing."""
     extremes = station_day_extremes(observations).withColumn("tenths", F.col("high") - F.col("low"))
-    leaders = top_rows_with_ties(extremes, ["date"], [F.col("tenths").desc()])
+    leaders = top_rows_with_ties(extremes, ["date"], "tenths")
     return leaders.select("date", "station", (F.col("tenths") / 10).cast("double").alias("max_range"))
 
 

@@ -135,7 +135,7 @@ def read_message_files(
 # Version of the running regression's state layout. A checkpoint only fits the
 # query that wrote it, so a change to the aggregation gets a new version and
 # with it a fresh checkpoint folder.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 # State partitions of the running regression: each micro-batch runs one task
 # per state partition, and the state is one row per topic.
@@ -166,10 +166,9 @@ def start_regression(
     summarise: Callable[[DataFrame], DataFrame] = stream_regression,
 ) -> StreamingQuery:
     """Start the running regression, or another running aggregate that
-    ``summarise`` makes of the messages; after every micro-batch the whole
-    current result is written to ``output_path/latest`` (replacing the
-    previous one) and to ``output_path/history`` as the partition of its
-    batch id.
+    ``summarise`` makes of the messages; every micro-batch writes the rows that
+    it changed to ``output_path``, as the partition of its batch id.
+    :func:`latest_rows` puts the current result together.
 
     ``available_now`` processes what is available and stops; otherwise the
     query runs on a ``processing_time`` trigger until stopped. The state holds
@@ -180,19 +179,18 @@ def start_regression(
     lines = summarise(messages)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Both writes are idempotent, so a micro-batch replayed after a failure
-        # replaces what its first attempt wrote instead of adding to it.
-        batch.write.mode("overwrite").parquet(f"{output_path}/latest")
+        # A micro-batch replayed after a failure replaces what its first attempt
+        # wrote instead of adding to it.
         (
             batch.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(f"{output_path}/history")
+            .parquet(output_path)
         )
 
     writer = (
-        lines.writeStream.outputMode("complete")
+        lines.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_path)
     )
@@ -244,9 +242,12 @@ def run_bounded(query: StreamingQuery, seconds: float | None = None) -> None:
         raise query.exception()
 
 
-def latest_lines(spark: SparkSession, output_path: str) -> DataFrame:
-    """The most recent result published by :func:`start_regression`."""
-    return spark.read.parquet(f"{output_path}/latest").select("topic", "n", "slope", "intercept")
+def latest_rows(spark: SparkSession, output_path: str, keys: Sequence[str] = ("topic",)) -> DataFrame:
+    """The current result published by :func:`start_regression`: for each key of
+    its aggregate the row that changed last."""
+    changes = spark.read.parquet(output_path)
+    values = F.struct(*[c for c in changes.columns if c not in (*keys, "batch_id")])
+    return changes.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("row")).select(*keys, "row.*")
 
 
 # Runners over a folder of tables.
@@ -260,7 +261,7 @@ def run_stream_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscribe to the message table as a stream, run until all available
     messages are consumed, and return the final line per topic."""
-    return latest_lines(spark, _consume(spark, tables_dir, "stream_regression", stream_regression))
+    return latest_rows(spark, _consume(spark, tables_dir, "stream_regression", stream_regression))
 
 
 def run_stream_regression_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +269,7 @@ def run_stream_regression_history(spark: SparkSession, tables_dir: str) -> DataF
     as it stood after every ten minutes of broker time. The state is kept per
     slice, so it does not matter in which micro-batch a late message arrives."""
     output = _consume(spark, tables_dir, "stream_regression_history", slice_summaries)
-    return lines_after_slices(spark.read.parquet(f"{output}/latest"))
+    return lines_after_slices(latest_rows(spark, output, ["topic", "slice_start"]))
 
 
 def _consume(spark: SparkSession, tables_dir: str, job: str, summarise: Callable[[DataFrame], DataFrame]) -> str:

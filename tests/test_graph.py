@@ -1,3 +1,4 @@
+import random
 from collections import deque
 
 import pytest
@@ -118,3 +119,41 @@ def test_page_rank_of_small_graphs(spark, tmp_path):
         rank = {1: base, 2: base + 0.425 * rank[1], 3: base + 0.425 * rank[1] + 0.85 * rank[2], 4: base + 0.85 * rank[4]}
     assert got == pytest.approx(rank, rel=0.01)
     assert sum(got.values()) == pytest.approx(1)
+
+
+def test_ranks_are_exact_at_the_end_of_a_chain(spark, tmp_path):
+    # A star of many pages that link to node 1, where a chain begins.
+    chain = [f"{i}: {i + 1}" for i in range(1, 60)]
+    lines = spark.createDataFrame([(line,) for line in [*chain, *(f"{i}: 1" for i in range(100, 20_100))]], "line string")
+    got = {row.node: row.rank for row in gr.page_rank(lines, str(tmp_path / "ranks")).collect()}
+    weights, weight = {i: 1.0 for i in range(100, 20_100)}, 20_000.0
+    for node in range(1, 61):
+        weight = weights[node] = 1 + 0.85 * weight
+    total = sum(weights.values())
+    assert got == pytest.approx({node: value / total for node, value in weights.items()}, rel=0.01)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_paths_from_both_ends_are_as_short_as_any(spark, tmp_path, seed):
+    chance = random.Random(seed)
+    links = {(chance.randrange(60), chance.randrange(60)) for _ in range(110)}
+    edges = spark.createDataFrame(sorted(links), "src long, dst long")
+    distance, level = {0: 0}, [0]
+    while level:
+        level = sorted({b for a, b in links if a in level} - distance.keys())
+        distance |= dict.fromkeys(level, max(distance.values()) + 1)
+    for target in [0, 999, *chance.sample(range(60), 3)]:
+        path = [row.node for row in gr.path_between(edges, 0, target, str(tmp_path / str(target)), max_hops=5).orderBy("step").collect()]
+        if distance.get(target, 99) > 5:
+            assert path == []
+        else:
+            assert len(path) == distance[target] + 1 and path[0] == 0 and path[-1] == target
+            assert all(pair in links for pair in zip(path, path[1:]))
+
+
+def test_a_search_from_both_ends_reaches_fewer_nodes(spark, tmp_path):
+    # A tree in which every node has six links: one end alone would reach thousands of nodes.
+    edges = spark.range(1, 9331).selectExpr("(id - 1) DIV 6 AS src", "id AS dst")
+    assert gr.path_between(edges, 0, 9330, str(tmp_path / "both")).count() == 6
+    reached = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "both")).count()
+    assert reached < 100

@@ -23,15 +23,15 @@ def test_batches_and_restart_give_the_batch_answer(spark, tmp_path):
     _messages(spark, ["1 3", "2 5", "bad"]).coalesce(1).write.parquet(str(folder / "b1"))
     query = rg.start_regression(rg.read_message_files(spark, str(folder / "*")), out, checkpoint)
     rg.run_bounded(query, 120)
-    first = [tuple(r) for r in rg.latest_lines(spark, out).collect()]
+    first = [tuple(r) for r in rg.latest_rows(spark, out).collect()]
     assert first == [("xy-1", 2, pytest.approx(2.0), pytest.approx(1.0))]
     # a restart on the same checkpoint consumes only the new file
     _messages(spark, ["3 7", "4 9.5"], start=3).coalesce(1).write.parquet(str(folder / "b2"))
     query = rg.start_regression(rg.read_message_files(spark, str(folder / "*")), out, checkpoint)
     rg.run_bounded(query, 120)
-    second = [tuple(r) for r in rg.latest_lines(spark, out).collect()]
+    second = [tuple(r) for r in rg.latest_rows(spark, out).collect()]
     assert second == [("xy-1", 4, pytest.approx(2.15), pytest.approx(0.75))]
-    history = spark.read.parquet(out + "/history").select("batch_id").distinct().count()
+    history = spark.read.parquet(out).select("batch_id").distinct().count()
     assert history == 2
 
 
@@ -87,3 +87,18 @@ def test_history_of_two_slices(spark, sf001):
     assert [r["slope"] for r in got] == pytest.approx([2, 3.5])
     assert [r["intercept"] for r in got] == pytest.approx([0, -2])
     assert_same_rows(rg.run_stream_regression_history(spark, sf001), sf001, rg.STREAM_REGRESSION_HISTORY_SQL)
+
+
+def test_a_micro_batch_writes_only_what_it_changed(spark, tmp_path):
+    folder, out = tmp_path / "topics", str(tmp_path / "out")
+    folder.mkdir()
+    for number, topics in enumerate([["a", "b", "c"], ["b"], ["b"]]):
+        rows = [_messages(spark, [f"{number} {i}"], topic=t, start=number) for i, t in enumerate(topics)]
+        for part in rows[1:]:
+            rows[0] = rows[0].unionByName(part)
+        rows[0].coalesce(1).write.parquet(str(folder / f"b{number}"))
+        query = rg.start_regression(rg.read_message_files(spark, str(folder / "*")), out, str(tmp_path / "ckpt"))
+        rg.run_bounded(query, 120)
+    written = {row.batch_id: row["count"] for row in spark.read.parquet(out).groupBy("batch_id").count().collect()}
+    assert sorted(written.values()) == [1, 1, 3]
+    assert {row.topic: row.n for row in rg.latest_rows(spark, out).collect()} == {"a": 1, "b": 3, "c": 1}
