@@ -42,11 +42,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     fine; links with a null end are ignored. No links give an empty result.
     """
     first, second = (F.col(f"`{c}`") for c in links.columns[:2])
-    ends = links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
     known = links.where(first.isNotNull() & second.isNotNull())
-    ends = known.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
-    alone = stored(ends.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component")), "self-links")
-    current = stored(ends.where("a > b").distinct(), "links")
+    ends = stored(known.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b")).distinct(), "all-links")
+    alone = ends.where("a = b").select(F.col("a").alias("node"), F.col("a").alias("component"))
+    current = ends.where("a > b")
     state = _fingerprint(current)
     while state[0]:
         current = stored(_link_to_smallest(_link_to_smallest(current, larger=True), larger=False), "links")

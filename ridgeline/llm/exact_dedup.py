@@ -44,18 +44,23 @@ def frequent_keys(keys: DataFrame, counters: int = COUNTERS, least: int = LEAST_
     """``(key, at_least)`` for keys (longs, column ``key``) that may be frequent.
 
     Every key with at least ``max(2 * rows / counters, least + rows / counters)``
-    rows is among them, and there are never more than ``counters + 1``.
+    rows is among them, and there are never more than ``2 * counters + 2``. A
+    frequent key holds its part of the rows in some tasks at least, so a task hands
+    on only keys with half that part of its own rows.
     """
+    rows = keys.count()
+    threshold = max(least, rows / (counters + 1))
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
+        counts, own = pd.Series(dtype="int64"), 0
         for batch in batches:
             counts = merge_counts(counts, batch["key"].value_counts(), counters)
+            own += len(batch)
+        counts = counts[counts * 2 * rows >= threshold * own]
         yield pd.DataFrame({"key": counts.index.astype("int64"), "at_least": counts.to_numpy("int64")})
 
-    threshold = max(least, keys.count() / (counters + 1))
     summaries = keys.select("key").mapInPandas(summarise, "key long, at_least long")
-    return summaries.groupBy("key").agg(F.sum("at_least").alias("at_least")).where(F.col("at_least") >= threshold)
+    return summaries.groupBy("key").agg(F.sum("at_least").alias("at_least")).where(F.col("at_least") >= threshold / 2)
 
 
 def text_digest(text: str) -> F.Column:

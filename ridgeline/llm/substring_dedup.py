@@ -12,15 +12,17 @@ corpus has as many suffixes as bytes. Three steps leave only few to be sorted:
 2. Runs that are equal as a whole need no sorting: all but the earliest go.
 3. What is left are different runs with the same anchor. Their strings, which
    start with equal characters for a while at most, are sorted deep-shallow: by
-   their first ``SHALLOW_BYTES`` bytes word by word, then, in groups that are
-   still equal, by a blind trie, which looks at single bits only and compares
-   each string once in full.
+   their first ``SHALLOW_BYTES`` bytes with a multikey quicksort, then, in groups
+   that are still equal, by a blind trie, which looks at single bits only and
+   compares each string once in full.
 
-Anchors that a large part of all runs share (a passage in very many documents)
-would burden the task that sorts them. They are found with Misra-Gries counters;
-their strings are compared one by one in an ordinary aggregation.
+Anchors that very many runs share (a passage in very many documents) would burden
+the task that sorts them. Those with a large part of all runs are found with
+Misra-Gries counters, others above ``SORTED_RUNS`` once runs are grouped; their
+strings are compared one by one in an ordinary aggregation.
 
-Defined cases: a null text is empty. Texts shorter than ``MATCH_BYTES`` lose
+Defined cases: a null text is empty. A null id is smaller than any other; texts
+that share an id are told apart and taken in a fixed order. Texts shorter than ``MATCH_BYTES`` lose
 nothing. Rows that repeat an id and its text are one document and get equal
 results. An empty table gives an empty result. Other columns play no part.
 """
@@ -52,8 +54,11 @@ SHALLOW_BYTES = 24
 BLOCK = 1 << 17
 SORTED_AT_ONCE = 2_000_000
 
-# Runs of documents that are sent to all tasks; more are joined in a shuffle.
-BROADCAST_ROWS = 500_000
+# Runs with the same anchor that one task sorts.
+SORTED_RUNS = 10_000
+
+# Runs, or removed spans, that are sent to all tasks at 24 bytes each; more are joined in a shuffle.
+BROADCAST_RUNS = 5_000_000
 
 _POSITION = np.uint64(BLOCK * 2 - 1)
 _FACTORS = [np.uint64(f) for f in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63)]
@@ -174,23 +179,36 @@ def trie_groups(strings: list[bytes]) -> list[list[int]]:
     return ordered
 
 
+def shallow_groups(words: np.ndarray, starts: np.ndarray, groups: np.ndarray) -> Iterator[np.ndarray]:
+    """Places in ``starts`` of strings of the same group that begin with the same
+    ``SHALLOW_BYTES`` bytes, for groups (given in a row) of two and more.
+
+    A multikey quicksort of all groups at once: each is split by one of its words
+    into smaller, equal and greater ones, and the equal go on with their next word.
+    """
+    order, depth, group = np.arange(len(starts)), np.zeros(len(starts), dtype=np.int64), groups
+    while len(order):
+        first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+        size = np.diff(first, append=len(order))
+        word = words[starts[order] + depth].astype(np.uint64)
+        pivot = np.repeat(word[first + size // 2], size)
+        group = 3 * np.repeat(np.arange(len(first)), size) + (word >= pivot) + (word > pivot)
+        by = np.argsort(group, kind="stable")
+        order, group = order[by], group[by]
+        depth = depth[by] + 8 * (group % 3 == 1)
+        several = np.bincount(group)[group] > 1
+        done = several & (depth == SHALLOW_BYTES)
+        if done.any():
+            yield from np.split(order[done], np.flatnonzero(np.diff(group[done])) + 1)
+        left = several & ~done
+        order, depth, group = order[left], depth[left], group[left]
+
+
 def equal_strings(buffer: bytes, starts: np.ndarray, groups: np.ndarray) -> Iterator[list[int]]:
     """Places in ``starts`` of equal strings of ``MATCH_BYTES`` bytes in
     ``buffer``, for strings of the same group that have an equal."""
     words = np.ndarray((len(buffer) - 7,), dtype=">u8", buffer=buffer, strides=(1,))
-    order, group = np.arange(len(starts)), groups
-    for depth in range(0, SHALLOW_BYTES, 8):
-        word = words[starts[order] + depth].astype(np.uint64)
-        by = np.lexsort((word, group))
-        order, word, group = order[by], word[by], group[by]
-        new = np.concatenate([[True], (word[1:] != word[:-1]) | (group[1:] != group[:-1])])
-        group = np.cumsum(new)
-        several = np.bincount(group)[group] > 1
-        order, group = order[several], group[several]
-        if not len(order):
-            return
-    edges = np.flatnonzero(np.diff(group)) + 1
-    for members in np.split(order, edges):
+    for members in shallow_groups(words, starts, groups):
         places = members.tolist()
         for leaf in trie_groups([buffer[at : at + MATCH_BYTES] for at in starts[members].tolist()]):
             if len(leaf) > 1:
@@ -227,7 +245,7 @@ def _sorted_runs(runs: DataFrame) -> DataFrame:
         later: dict[int, list[int]] = {}
         for places in equal_strings(b"".join(data), starts, groups):
             at = [(documents[run_of[p]], firsts[run_of[p]] + int(within[p])) for p in places]
-            earliest = min(at, key=lambda where: (where[0] is not None, where))
+            earliest = min(at, key=lambda where: (where[0]["id"] is not None, *where[0].values(), where[1]))
             for place, where in zip(places, at):
                 if where != earliest:
                     later.setdefault(int(run_of[place]), []).append(where[1])
@@ -240,7 +258,7 @@ def _sorted_runs(runs: DataFrame) -> DataFrame:
     return runs.mapInArrow(per_task, f"doc_id {id_type}, start long, stop long")
 
 
-def repeated_spans(texts: DataFrame, counters: int = 65_536, least: int = 10_000) -> DataFrame:
+def repeated_spans(texts: DataFrame, counters: int = 65_536, least: int = SORTED_RUNS) -> DataFrame:
     """Spans ``(doc_id, start, stop)`` of ``texts(doc_id, text)`` whose strings
     all occur earlier. Spans may overlap."""
     listed = stored(_runs_of_documents(texts), "runs")
@@ -257,8 +275,9 @@ def repeated_spans(texts: DataFrame, counters: int = 65_536, least: int = 10_000
         (F.min("content").over(anchor) != F.max("content").over(anchor)).alias("differ"),
         F.count(F.lit(1)).over(anchor).alias("runs"),
     )
-    rare = stored(rare.where("runs > 1").drop("runs"), "shared-runs")
-    to_sort = rare.where(F.col("differ") & (here == F.col("first")))
+    rare = stored(rare.where("runs > 1"), "shared-runs")
+    different = rare.where(F.col("differ") & (here == F.col("first")))
+    to_sort = different.where(F.col("runs") <= least)
     sorted_spans = _sorted_runs(
         _with_data(texts, to_sort).repartition("anchor").sortWithinPartitions("anchor")
     )
@@ -267,13 +286,16 @@ def repeated_spans(texts: DataFrame, counters: int = 65_536, least: int = 10_000
     often = runs.join(F.broadcast(anchors), "anchor")
     firsts = often.groupBy("anchor", "content").agg(F.min(here).alias("first"))
     often = stored(often.join(firsts, ["anchor", "content"]), "frequent-runs")
-    single = _with_data(texts, often.where(here == F.col("first"))).select(
+    run = ["doc_id", "anchor", "start", "stop"]
+    unsorted = often.where(here == F.col("first")).select(*run).unionByName(different.where(F.col("runs") > least).select(*run))
+    single = _with_data(texts, unsorted).select(
         "doc_id",
         F.posexplode(F.transform(F.sequence(F.lit(1), F.length("data") - MATCH_BYTES + 1), lambda i: F.col("data").substr(i, F.lit(MATCH_BYTES)))).alias("shift", "string"),
         "start",
-    ).select("doc_id", (F.col("start") + F.col("shift")).alias("start"), F.sha2("string", 256).alias("string"))
+    ).select("doc_id", (F.col("start") + F.col("shift")).alias("start"), F.unhex(F.sha2("string", 256)).alias("string"))
+    single = stored(single, "frequent-strings")
     lowest = single.groupBy("string").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    string_spans = single.join(lowest, "string").where(here != F.col("first")).select(
+    string_spans = join_small(single, lowest, ["string"]).where(here != F.col("first")).select(
         "doc_id", "start", (F.col("start") + MATCH_BYTES).alias("stop")
     )
 
@@ -287,10 +309,15 @@ def repeated_spans(texts: DataFrame, counters: int = 65_536, least: int = 10_000
     )
 
 
+def _joined_lists(texts: DataFrame, lists: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """``texts`` with their ``lists`` of ``rows``, whose number decides about a broadcast."""
+    return join_small(texts, lists, ["doc_id"], how, max_broadcast_rows=BROADCAST_RUNS if rows.count() <= BROADCAST_RUNS else 0)
+
+
 def _with_data(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """``(anchor, doc_id, start, data)``: the bytes of ``runs``, read from the texts."""
     wanted = runs.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "stop")).alias("runs"))
-    found = join_small(texts, wanted, ["doc_id"], max_broadcast_rows=BROADCAST_ROWS)
+    found = _joined_lists(texts, wanted, runs)
     run = F.col("run")
     data = F.col("text").substr((run["start"] + 1).cast("int"), (run["stop"] - run["start"]).cast("int"))
     return found.select("doc_id", "text", F.explode("runs").alias("run")).select(
@@ -301,10 +328,11 @@ def _with_data(texts: DataFrame, runs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)`` for every row of ``docs``: the
     removed spans as (start, stop) in bytes, and the remaining bytes."""
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
-    spans = repeated_spans(texts).distinct()
-    listed = stored(spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans")), "spans")
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
+    texts = docs.select(F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text")).alias("doc_id"), text.alias("text"))
+    spans = stored(repeated_spans(texts).distinct(), "spans")
+    listed = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    id_type = docs.schema[id_column].dataType.simpleString()
     span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,12 +347,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 removed.append([{"start": start, "stop": stop} for start, stop in gone])
                 kept.append(b"".join([*left, data[at:]]))
             sizes = pa.array([len(text) for text in batch.column("text").to_pylist()], pa.int64())
-            columns = [batch.column("doc_id"), sizes, pa.array(removed, span), pa.array(kept, pa.binary())]
+            columns = [batch.column(0), sizes, pa.array(removed, span), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept"])
 
-    with_spans = join_small(texts, listed, ["doc_id"], "left", max_broadcast_rows=BROADCAST_ROWS)
+    with_spans = _joined_lists(texts, listed, spans, "left")
     kind = f"doc_id {id_type}, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary"
-    return with_spans.select("doc_id", "text", "spans").mapInArrow(cut, kind)
+    return with_spans.select("doc_id.id", "text", "spans").mapInArrow(cut, kind)
 
 
 def run_remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

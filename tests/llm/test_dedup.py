@@ -108,6 +108,7 @@ def brute_removal(rows, length=100):
 
 def test_removed_strings(spark):
     rows = [(i, text) for i, text, *_ in made_documents() if i is not None]
+    rows += [(None, "Without an id. " + STORY * 2), (5000, STORY + "Without an id. " + STORY)]
     found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {row.doc_id: bytes(row.kept) for row in found} == brute_removal(rows)
 
@@ -181,14 +182,52 @@ def test_changed_words_short_texts_and_ends_are_found(spark):
         text = random.choices(words, k=60)
         rows += [(2 * n, " ".join(text)), (2 * n + 1, " ".join([*text[:30], "changed", *text[31:]]))]
     rows += [(1000, "Two words"), (1001, "two  words")]
-    start, end = (" ".join(random.choices(words, k=40)) for _ in range(2))
+    start, end = (" ".join(random.choices(words, k=60)) for _ in range(2))
     rows += [(1002 + n, " ".join([start, *random.choices(words, k=100), end])) for n in range(2)]
     found = shared_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     whole = {row.doc_id for row in found if row.start_word == 0 and row.n_words == 60 and row.removed}
     assert len(whole) >= 0.97 * 200
     assert [row.removed for row in sorted(found) if row.doc_id in (1000, 1001)] == [False, True]
     copy = [row for row in found if row.doc_id == 1003]
-    assert min(row.start_word for row in copy) == 0 and max(row.start_word + row.n_words for row in copy) == 180
+    assert min(row.start_word for row in copy) == 0 and max(row.start_word + row.n_words for row in copy) == 220
+
+
+def test_stock_phrases_are_no_passages_and_texts_without_ids_count(spark):
+    random.seed(6)
+    words = [f"w{i}" for i in range(5000)]
+    phrase, passage = random.choices(words, k=20), random.choices(words, k=70)
+    rows = [(i, " ".join([*random.choices(words, k=90), *phrase, *random.choices(words, k=90)])) for i in range(50)]
+    rows += [(i, " ".join([*phrase, *random.choices(words, k=90), *phrase])) for i in range(50, 100)]
+    rows += [(i, " ".join([*random.choices(words, k=90), *passage])) for i in (None, None, 200)]
+    found = shared_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row.doc_id for row in found} == {None, 200} and {row.first_doc_id for row in found} == {None}
+    assert sum(row.removed for row in found) >= 2
+
+
+def test_components_equal_those_of_all_pairs(spark):
+    """Large families of near copies, some of them unlike their first member."""
+    random.seed(8)
+    words = [f"w{i}" for i in range(3000)]
+    texts = []
+    for _ in range(4):
+        base = random.choices(words, k=80)
+        for _ in range(80):
+            copy = list(base)
+            for place in random.sample(range(80), random.randint(1, 3)):
+                copy[place] = random.choice(words)
+            texts.append(copy)
+            if random.random() < 0.2:
+                base = copy  # the family drifts away
+    sets = [{tuple(text[i : i + 5]) for i in range(76)} for text in texts]
+    group = list(range(len(texts)))
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    for _ in range(30):
+        for i, j in pairs:
+            group[i] = group[j] = min(group[i], group[j])
+    expected = {i: group[i] for i in range(len(texts)) if group[i] != i}
+    found = shared_paragraphs(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    got = {row.doc_id: row.first_doc_id for row in found.where("removed AND start_word = 0 AND n_words = 80").collect()}
+    assert sum(got.get(i) == first for i, first in expected.items()) >= 0.95 * len(expected)
 
 
 def test_empty_tables(spark, docs):
