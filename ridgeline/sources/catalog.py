@@ -89,7 +89,8 @@ class Store:
 
     def _options(self, empty: str) -> dict[str, str]:
         """The options, with how a CSV file shows an empty text."""
-        return {"emptyValue": empty} | TEXT_FORMATS.get(self.format, {}) | dict(self.options)
+        texts = {"emptyValue": empty} if self.format == "csv" else {}
+        return texts | TEXT_FORMATS.get(self.format, {}) | dict(self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(self.format).options(**self._options(empty=""))
