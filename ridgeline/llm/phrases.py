@@ -31,16 +31,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgeline.llm.common import read_corpus, stored, word_blocks
+from ridgeline.llm.common import BitTable, read_corpus, stored, table_places, word_blocks
 from ridgeline.operators.joins import join_small
 
 PHRASE_WORDS = 5
 LEAST_COUNT = 100
 PHRASES_PER_LANGUAGE = 2000
 
-# Size of the table that tells frequent words and pairs: 16 MB.
-FILTER_BITS = 27
-
 # Different strings, or numbers, that one task counts before it hands them on.
 COUNTED_AT_ONCE, NUMBERS_AT_ONCE = 300_000, 2_000_000
 
@@ -109,34 +106,11 @@ def language_hash(lang: str) -> np.uint64:
     return np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
 
 
-def filter_places(hashes: np.ndarray) -> np.ndarray:
-    """Places of 64-bit hashes in a bit table."""
-    return ((hashes * _MIX) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-
-
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first ^ (first >> np.uint64(31))) * _MIX + second
 
 
-class FrequentTable:
-    """Which hashes may be frequent: a table of bits that all tasks get."""
-
-    def __init__(self, places: DataFrame):
-        """``places(place)``: the bits to set. At most 2 ** FILTER_BITS / 64 rows leave the executors."""
-        words = places.groupBy(F.shiftright("place", 6).alias("word")).agg(
-            F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")
-        )
-        found = words.toArrow()
-        table = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-        table[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-        self.shared = places.sparkSession.sparkContext.broadcast(table.view(np.uint8))
-
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        places = filter_places(hashes)
-        return (self.shared.value[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
-
-
-def _frequent_words(counts: DataFrame, least: int) -> FrequentTable:
+def _frequent_words(counts: DataFrame, least: int) -> BitTable:
     """The table of the words of ``counts(lang, words, n)`` that occur often enough."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,12 +118,12 @@ def _frequent_words(counts: DataFrame, least: int) -> FrequentTable:
         for batch in batches:
             words = np.fromiter((hashes[word.encode()] for word in batch.column(1).to_pylist()), np.uint64, len(batch))
             langs = np.fromiter(map(language_hash, batch.column(0).to_pylist()), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([pa.array(filter_places(words ^ langs))], ["place"])
+            yield pa.RecordBatch.from_arrays([pa.array(table_places(words ^ langs))], ["place"])
 
-    return FrequentTable(counts.where(F.col("n") >= least).select("lang", "words").mapInArrow(per_batch, "place long"))
+    return BitTable(counts.where(F.col("n") >= least).select("lang", "words").mapInArrow(per_batch, "place long"))
 
 
-def _frequent_pairs(texts: DataFrame, words: FrequentTable, least: int) -> FrequentTable:
+def _frequent_pairs(texts: DataFrame, words: BitTable, least: int) -> BitTable:
     """The table of the pairs of frequent words that follow one another often enough."""
 
     def listed(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -170,15 +144,11 @@ def _frequent_pairs(texts: DataFrame, words: FrequentTable, least: int) -> Frequ
                     found, size = [np.zeros(0, np.uint64)], 0
         yield listed(found)
 
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(filter_places(batch.column(0).to_numpy().view(np.uint64)))], ["place"])
-
     counts = texts.mapInArrow(per_task, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return FrequentTable(counts.where(F.col("n") >= least).select("pair").mapInArrow(per_batch, "place long"))
+    return BitTable.of(counts.where(F.col("n") >= least).select("pair"))
 
 
-def phrase_edges(texts: DataFrame, words: FrequentTable, pairs: FrequentTable) -> DataFrame:
+def phrase_edges(texts: DataFrame, words: BitTable, pairs: BitTable) -> DataFrame:
     """``(lang, words, n)``: the edges of the graph with their weights, that is the
     longest phrase that begins at each place, if it has two words at least."""
     hashes = WordHashes()
