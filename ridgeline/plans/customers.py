@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.operators.joins import join_small
 from ridgeline.sources.tables import read_table
 
 
@@ -29,6 +30,33 @@ def customer_retention(purchases: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("customers") / size)
 
 
+BREAKDOWN = ["month", "province", "amenity"]
+
+
+def spend_report(purchases: DataFrame, shoppers: DataFrame, amenities: DataFrame) -> DataFrame:
+    """``(breakdown, month, province, amenity, purchases, customers, amount)``:
+    purchases, buyers and revenue by every subset of month, province and kind of
+    place. ``breakdown`` names the subset, so an unknown province is told apart
+    from a subtotal over all provinces.
+
+    Purchases are first summed per buyer, which keeps the eight breakdowns and
+    their distinct customers small.
+    """
+    facts = purchases.select("custid", "amenid", F.trunc("pdate", "month").alias("month"), "amount")
+    facts = join_small(facts, shoppers.select("custid", "province"), ["custid"], "left")
+    facts = join_small(facts, amenities.select("amenid", "amenity"), ["amenid"], "left")
+    per_buyer = facts.groupBy(*BREAKDOWN, "custid").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    names = [F.when(F.grouping(name) == 0, name) for name in BREAKDOWN]
+    totals = per_buyer.cube(*BREAKDOWN).agg(
+        F.concat_ws(",", *names).alias("breakdown"),
+        F.sum("n").alias("purchases"),
+        F.count_distinct("custid").alias("customers"),
+        F.sum("amount").cast("decimal(20,2)").alias("amount"),
+    )
+    # An empty table has no purchases to report, not even a grand total.
+    return totals.where(F.col("purchases") > 0).select("breakdown", *BREAKDOWN, "purchases", "customers", "amount")
+
+
 def run_customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention of every monthly cohort of buyers."""
     return customer_retention(read_table(spark, tables_dir, "purchases"))
@@ -44,3 +72,18 @@ SELECT cohort, datediff('month', cohort, month)::INTEGER AS months_since, count(
        count(*) / any_value(size) AS share
 FROM a JOIN f USING (custid) JOIN s USING (cohort) GROUP BY cohort, month
 """
+
+
+def run_spend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases by month, province and kind of place, with all subtotals."""
+    return spend_report(*[read_table(spark, tables_dir, name) for name in ("purchases", "shoppers", "amenities")])
+
+
+SPEND_REPORT_SQL = """
+WITH f AS (SELECT date_trunc('month', pdate)::DATE AS month, province, amenity, p.custid, amount
+           FROM purchases p LEFT JOIN shoppers s ON s.custid = p.custid LEFT JOIN amenities a ON a.amenid = p.amenid)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(province) = 0 THEN 'province' END,
+                 CASE WHEN grouping(amenity) = 0 THEN 'amenity' END) AS breakdown,
+       month, province, amenity, count(*) AS purchases, count(DISTINCT custid) AS customers, sum(amount)::DECIMAL(20, 2) AS amount
+FROM f GROUP BY CUBE (month, province, amenity)
+"""

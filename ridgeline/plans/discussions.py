@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.text import words
 from ridgeline.operators.joins import join_small
 from ridgeline.operators.layout import spread
-from ridgeline.plans.comments import latest_comments
+from ridgeline.plans.comments import COMMENTS_LATEST_SQL, latest_comments
 from ridgeline.sources.tables import read_table
 from ridgeline.sources.workspace import enable_checkpoints
 
@@ -74,6 +74,29 @@ def reply_trees(latest: DataFrame) -> DataFrame:
 # Runners over a folder of tables.
 
 
+def related_communities(comments: DataFrame, k: int = 10) -> DataFrame:
+    """``(subreddit, place, related, shared, overlap)``: for each community the
+    ``k`` others with the largest overlap, the authors of both divided by the
+    authors of either. ``comments`` holds one version of each comment.
+
+    Authors are paired with each other's communities, so the work depends on how
+    many communities an author writes in, not on the size of communities.
+    """
+    known = F.col("subreddit").isNotNull() & F.col("author").isNotNull() & (F.col("author") != "[deleted]")
+    members = comments.where(known).select("subreddit", "author").distinct()
+    sizes = members.groupBy("subreddit").agg(F.count(F.lit(1)).alias("authors"))
+    others = members.withColumnRenamed("subreddit", "related")
+    shared = members.join(others, "author").where("subreddit != related").groupBy("subreddit", "related").agg(
+        F.count(F.lit(1)).alias("shared")
+    )
+    pairs = join_small(shared, sizes, ["subreddit"])
+    pairs = join_small(pairs, sizes.toDF("related", "related_authors"), ["related"])
+    overlap = F.col("shared") / (F.col("authors") + F.col("related_authors") - F.col("shared"))
+    order = Window.partitionBy("subreddit").orderBy(F.desc("overlap"), "related")
+    placed = pairs.withColumn("overlap", overlap).withColumn("place", F.row_number().over(order))
+    return placed.where(F.col("place") <= k).select("subreddit", "place", "related", "shared", "overlap")
+
+
 def run_community_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that set each community apart."""
     return community_keywords(latest_comments(read_table(spark, tables_dir, "comments")))
@@ -108,3 +131,21 @@ t AS (
   SELECT l.id, t.root, t.depth + 1 FROM t JOIN l ON l.parent_id = 't1_' || t.id)
 SELECT root, count(*) AS comments, max(depth) AS depth FROM t GROUP BY root
 """
+
+
+def run_related_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities that share most of their authors."""
+    return related_communities(latest_comments(read_table(spark, tables_dir, "comments")))
+
+
+RELATED_COMMUNITIES_SQL = f"""
+WITH m AS (SELECT DISTINCT subreddit, author FROM ({COMMENTS_LATEST_SQL}) c
+           WHERE subreddit IS NOT NULL AND author IS NOT NULL AND author <> '[deleted]'),
+n AS (SELECT subreddit, count(*) AS authors FROM m GROUP BY subreddit),
+p AS (SELECT a.subreddit, b.subreddit AS related, count(*) AS shared
+      FROM m a JOIN m b ON a.author = b.author AND a.subreddit <> b.subreddit GROUP BY ALL),
+o AS (SELECT p.*, shared / (a.authors + b.authors - shared) AS overlap
+      FROM p JOIN n a ON a.subreddit = p.subreddit JOIN n b ON b.subreddit = p.related)
+SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY overlap DESC, related)::INT AS place, related, shared, overlap
+FROM o QUALIFY place <= 10
+"""

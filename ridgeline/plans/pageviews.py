@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -49,6 +49,26 @@ def daily_page_views(current: DataFrame, archive: DataFrame) -> DataFrame:
     return both.groupBy(day, "language", "title").agg(F.sum("views").alias("views"))
 
 
+def trending_pages(daily: DataFrame, start: str = "2024-03-04", days: int = 7, k: int = 20) -> DataFrame:
+    """``(language, place, title, views_now, views_before, score)``: the ``k``
+    pages of each language whose views rose most clearly between the ``days``
+    before ``start`` and those from it on.
+
+    The rise is divided by the square root of all views, about its spread by
+    chance, so neither large nor small pages are favoured.
+    """
+    day = F.datediff(F.to_date("day", "yyyyMMdd"), F.lit(start).cast("date"))
+    now, before = F.when(day.between(0, days - 1), F.col("views")), F.when(day.between(-days, -1), F.col("views"))
+    views = daily.groupBy("language", "title").agg(
+        F.coalesce(F.sum(now), F.lit(0)).alias("views_now"), F.coalesce(F.sum(before), F.lit(0)).alias("views_before")
+    )
+    rise = F.col("views_now") - F.col("views_before")
+    score = F.round(rise / F.sqrt(F.col("views_now") + F.col("views_before")), 6)
+    order = Window.partitionBy("language").orderBy(F.desc("score"), "title")
+    risen = views.where(rise > 0).withColumn("score", score).withColumn("place", F.row_number().over(order))
+    return risen.where(F.col("place") <= k).select("language", "place", "title", "views_now", "views_before", "score")
+
+
 def eligible_pages(parsed: DataFrame) -> DataFrame:
     """English pages other than the main page and special pages (case-sensitive)."""
     return parsed.where(
@@ -138,6 +158,11 @@ def run_daily_page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_page_views(current, spread(read_table(spark, tables_dir, "pagecount_archive")))
 
 
+def run_trending_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages of each language whose views rose most from one week to the next."""
+    return trending_pages(run_daily_page_views(spark, tables_dir))
+
+
 # DuckDB statements over ``pagecount_lines`` that state what the jobs return.
 PAGECOUNTS_PARSED_SQL = r"""
 WITH valid AS (
@@ -178,3 +203,14 @@ b AS (SELECT hour, language, title, views FROM ({PAGECOUNTS_PARSED_SQL}) p
       UNION ALL SELECT f[1], f[2], f[3], f[4]::BIGINT FROM a)
 SELECT hour[1:8] AS day, language, title, sum(views)::BIGINT AS views FROM b GROUP BY ALL
 """
+
+TRENDING_PAGES_SQL = f"""
+WITH v AS (SELECT language, title,
+                  coalesce(sum(views) FILTER (day BETWEEN '20240304' AND '20240310'), 0)::BIGINT AS views_now,
+                  coalesce(sum(views) FILTER (day BETWEEN '20240226' AND '20240303'), 0)::BIGINT AS views_before
+           FROM ({DAILY_PAGE_VIEWS_SQL}) d GROUP BY ALL),
+s AS (SELECT *, round((views_now - views_before) / sqrt(views_now + views_before), 6) AS score FROM v WHERE views_now > views_before)
+SELECT language, row_number() OVER (PARTITION BY language ORDER BY score DESC, title)::INT AS place,
+       title, views_now, views_before, score
+FROM s QUALIFY place <= 20
+"""

@@ -2,7 +2,7 @@ import datetime
 
 import pytest
 
-from ridgeline.plans import customers, pageviews, visits
+from ridgeline.plans import customers, discussions, pageviews, visits
 from tests.oracle import assert_same_rows
 
 
@@ -12,6 +12,10 @@ from tests.oracle import assert_same_rows
         (customers.run_customer_retention, customers.CUSTOMER_RETENTION_SQL),
         (visits.run_host_visits, visits.HOST_VISITS_SQL),
         (pageviews.run_daily_page_views, pageviews.DAILY_PAGE_VIEWS_SQL),
+        (pageviews.run_trending_pages, pageviews.TRENDING_PAGES_SQL),
+        (customers.run_spend_report, customers.SPEND_REPORT_SQL),
+        (visits.run_page_transitions, visits.PAGE_TRANSITIONS_SQL),
+        (discussions.run_related_communities, discussions.RELATED_COMMUNITIES_SQL),
     ],
 )
 def test_runners_match_sql(spark, sf001, runner, sql):
