@@ -9,11 +9,11 @@ times a piece ends with it. A phrase whose whole flow goes into one longer phras
 lies on a path without branches; such paths are compacted to their longest phrase.
 
 Most edges of a corpus are unique, while only frequent phrases are wanted. A
-frequent phrase consists of frequent words and frequent pairs, so the texts are
-read for words first, for pairs of those next, and for edges last; what lies
-between two words that are no frequent pair counts as the end of a piece there.
-Words and pairs are told apart by a bit table of fixed size. It lets through some
-that are rare, which costs time only: all counts come from the words themselves.
+frequent phrase consists of frequent words, pairs and triples, so the texts are
+read for words first, for pairs of those next, then for triples, and for edges
+last; where a run of words is not frequent, an edge ends as at the end of a piece.
+These runs are told by bit tables of fixed size, which let through some rare ones.
+That costs time only: all counts come from the words themselves.
 
 Defined cases: a null text is empty, a null language is ``und``. Letters A-Z are
 lower-cased. Repeated rows count each. An empty table, or one without frequent
@@ -23,7 +23,7 @@ phrases, gives an empty result. Other columns play no part.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -123,44 +123,59 @@ def _frequent_words(counts: DataFrame, least: int) -> BitTable:
     return BitTable(counts.where(F.col("n") >= least).select("lang", "words").mapInArrow(per_batch, "place long"))
 
 
-def _frequent_pairs(texts: DataFrame, words: BitTable, least: int) -> BitTable:
-    """The table of the pairs of frequent words that follow one another often enough."""
+def frequent_runs(own: np.ndarray, lang: str, tables: Sequence[BitTable]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For words given by their hashes, which of them, which pairs, which triples and
+    so on may be frequent, one array for each of ``tables`` and one flag for each
+    place; and the hashes of the longest of these runs."""
+    runs, of_lang = own, language_hash(lang)
+    often = [(own != 0) & tables[0].holds(own ^ of_lang)]
+    for size, table in enumerate(tables[1:], 2):
+        runs = pair_hashes(runs[:-1], own[size - 1 :])
+        often.append(often[-1][:-1] & often[-1][1:] & table.holds(runs ^ of_lang))
+    return runs, often
+
+
+def _longer_runs(texts: DataFrame, tables: Sequence[BitTable], least: int) -> BitTable:
+    """The table of runs with one word more than the last of ``tables`` knows that
+    occur often enough. Both runs inside such a run are frequent themselves."""
+    size = len(tables) + 1
 
     def listed(found: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts.astype(np.int64))], ["pair", "n"])
+        runs, counts = np.unique(np.concatenate(found), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts.astype(np.int64))], ["run", "n"])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, found, size = WordHashes(), [np.zeros(0, np.uint64)], 0
+        hashes, found, held = WordHashes(), [np.zeros(0, np.uint64)], 0
         for batch in batches:
-            for lang, several in texts_by_language(batch, 1):
+            for lang, several in texts_by_language(batch, size - 1):
                 own = np.fromiter(map(hashes.__getitem__, several), np.uint64, len(several))
-                often = (own != 0) & words.holds(own ^ language_hash(lang))
-                both = often[:-1] & often[1:]
-                found.append(pair_hashes(own[:-1][both], own[1:][both]) ^ language_hash(lang))
-                size += len(found[-1])
-                if size >= NUMBERS_AT_ONCE:
+                runs, often = frequent_runs(own, lang, tables)
+                both = often[-1][:-1] & often[-1][1:]
+                found.append(pair_hashes(runs[:-1][both], own[size - 1 :][both]) ^ language_hash(lang))
+                held += len(found[-1])
+                if held >= NUMBERS_AT_ONCE:
                     yield listed(found)
-                    found, size = [np.zeros(0, np.uint64)], 0
+                    found, held = [np.zeros(0, np.uint64)], 0
         yield listed(found)
 
-    counts = texts.mapInArrow(per_task, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    return BitTable.of(counts.where(F.col("n") >= least).select("pair"))
+    counts = texts.mapInArrow(per_task, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return BitTable.of(counts.where(F.col("n") >= least).select("run"))
 
 
-def phrase_edges(texts: DataFrame, words: BitTable, pairs: BitTable) -> DataFrame:
+def phrase_edges(texts: DataFrame, tables: Sequence[BitTable]) -> DataFrame:
     """``(lang, words, n)``: the edges of the graph with their weights, that is the
-    longest phrase that begins at each place, if it has two words at least."""
+    longest phrase that begins at each place, if it has two words at least.
+    ``tables`` tell frequent words, pairs and triples."""
     hashes = WordHashes()
 
     def longest(lang: str, several: list[bytes]) -> Iterator[bytes]:
         own = np.fromiter(map(hashes.__getitem__, several), np.uint64, len(several))
-        often = (own != 0) & words.holds(own ^ language_hash(lang))
-        linked = often[:-1] & often[1:] & pairs.holds(pair_hashes(own[:-1], own[1:]) ^ language_hash(lang))
+        _, (_, pairs, triples) = frequent_runs(own, lang, tables)
         places = max(len(several) - PHRASE_WORDS + 1, 0)
         length = np.ones(places, dtype=np.int64)
-        for step in reversed(range(PHRASE_WORDS - 1)):
-            length = 1 + length * linked[step : step + places]
+        for step in reversed(range(PHRASE_WORDS - 2)):
+            length = 1 + length * triples[step : step + places]
+        length = 1 + length * pairs[:places]
         begins = np.flatnonzero(length > 1)
         return (b" ".join(several[at : at + n]) for at, n in zip(begins.tolist(), length[begins].tolist()))
 
@@ -194,9 +209,10 @@ def collocations(
         F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"),
     )
     words = stored(_counted(texts, 0, lambda lang, several: (word for word in several if word != _END)), "word-counts")
-    often = _frequent_words(words, least)
-    edges = phrase_edges(texts, often, _frequent_pairs(texts, often, least))
-    phrases = stored(phrase_counts(edges, least), "phrases")
+    tables = [_frequent_words(words, least)]
+    for _ in ("pairs", "triples"):
+        tables.append(_longer_runs(texts, tables, least))
+    phrases = stored(phrase_counts(phrase_edges(texts, tables), least), "phrases")
 
     # Paths without branches: the longer phrase occurs as often as the one inside it.
     split = phrases.withColumn("list", F.split("phrase", " "))
