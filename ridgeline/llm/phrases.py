@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridgeline.llm.common import BitTable, read_corpus, stored, table_places, word_blocks
+from ridgeline.llm.common import BLOCK_BYTES, BitTable, read_corpus, stored, table_places, word_blocks
 from ridgeline.operators.joins import join_small
 
 PHRASE_WORDS = 5
@@ -39,10 +39,10 @@ LEAST_COUNT = 100
 PHRASES_PER_LANGUAGE = 2000
 
 # Different strings, or numbers, that one task counts before it hands them on.
-COUNTED_AT_ONCE, NUMBERS_AT_ONCE = 300_000, 2_000_000
+COUNTED_AT_ONCE, NUMBERS_AT_ONCE = 200_000, 2_000_000
 
 # Hashes of words that one Python worker remembers, for words of at most so many bytes.
-CACHED_WORDS, CACHED_LENGTH = 500_000, 64
+CACHED_WORDS, CACHED_LENGTH = 200_000, 64
 
 # Characters that end a piece of text all become the first of them.
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -68,25 +68,35 @@ def texts_by_language(batch: pa.RecordBatch, overlap: int) -> Iterator[tuple[str
     """The words of a batch ``(lang, text)`` by language, ends of pieces among
     them, in lists of bounded length.
 
-    At least ``overlap`` ends follow every text, and each list after the first of
-    a language repeats the last ``overlap`` words before it."""
+    At least ``overlap`` ends follow every text, and a list that goes on with the
+    texts of the one before repeats its last ``overlap`` words."""
+    ends = _END * (overlap + 1)
+
+    def split(lang: str, several: list[bytes]) -> Iterator[tuple[str, list[bytes]]]:
+        data = (ends.join(several) + ends).lower().translate(_MARKED).replace(_END, b" " + _END + b" ")
+        for words in word_blocks(data, overlap):
+            yield lang, words
+
     texts: dict[str, list[bytes]] = {}
+    sizes: Counter[str] = Counter()
     for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
         texts.setdefault(lang, []).append(text.as_py())
+        sizes[lang] += len(texts[lang][-1])
+        if sizes[lang] >= BLOCK_BYTES:
+            sizes[lang] = 0
+            yield from split(lang, texts.pop(lang))
     for lang, several in texts.items():
-        ends = _END * (overlap + 1)
-        data = (ends.join(several) + ends).lower().translate(_MARKED).replace(_END, b" " + _END + b" ")
-        for words in word_blocks(data, overlap):
-            yield lang, words
+        yield from split(lang, several)
 
 
 def _counted(texts: DataFrame, overlap: int, keys: Callable[[str, list[bytes]], Iterator[bytes]]) -> DataFrame:
     """``(lang, words, n)``: how often ``keys`` names each string in ``texts(lang, text)``."""
 
-    def listed(counts: Counter) -> pa.RecordBatch:
-        langs, words = zip(*counts) if counts else ((), ())
-        columns = [pa.array(langs, pa.string()), pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts.values(), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "n"])
+    def listed(by_lang: dict[str, Counter]) -> pa.RecordBatch:
+        langs = pa.array([lang for lang, counts in by_lang.items() for _ in counts], pa.string())
+        words = pa.array([word for counts in by_lang.values() for word in counts], pa.binary()).cast(pa.string())
+        numbers = pa.array([n for counts in by_lang.values() for n in counts.values()], pa.int64())
+        return pa.RecordBatch.from_arrays([langs, words, numbers], ["lang", "words", "n"])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_lang: dict[str, Counter] = {}
@@ -94,9 +104,9 @@ def _counted(texts: DataFrame, overlap: int, keys: Callable[[str, list[bytes]],
             for lang, words in texts_by_language(batch, overlap):
                 by_lang.setdefault(lang, Counter()).update(keys(lang, words))
                 if sum(map(len, by_lang.values())) >= COUNTED_AT_ONCE:
-                    yield listed(Counter({(lang, w): n for lang, counts in by_lang.items() for w, n in counts.items()}))
+                    yield listed(by_lang)
                     by_lang = {}
-        yield listed(Counter({(lang, w): n for lang, counts in by_lang.items() for w, n in counts.items()}))
+        yield listed(by_lang)
 
     counts = texts.mapInArrow(per_task, "lang string, words string, n long")
     return counts.groupBy("lang", "words").agg(F.sum("n").alias("n"))
