@@ -25,7 +25,7 @@ def is_access_log_line(line: Column) -> Column:
 
 
 def access_log_fields(line: Column) -> dict[str, Column]:
-    """Host, time text, path and bytes text of a line already known to have
+    """Host, time text, path, status text and bytes text of a line already known to have
     the accepted form.
 
     Host and path hold no white space and every other part has a fixed shape,
@@ -39,6 +39,7 @@ def access_log_fields(line: Column) -> dict[str, Column]:
         "host": tokens.getItem(0),
         "time": time_text,
         "path": F.get(tokens, 6),
+        "status": F.get(tokens, 8),
         "bytes": F.get(tokens, 9),
     }
 
