@@ -16,8 +16,12 @@ tasks; a chunk starts a window without repeated turns.
 
 Defined cases: a null text is empty, a null role the empty role. Turns are taken
 by turn number, null first; ties and repeated rows all stay, in the order of
-role and text. A turn that alone exceeds the budget is a window of its
-own and is never cut. Rows with a null conversation id form one conversation.
+role and text. No window of several turns exceeds the budget: context is left
+out where new turns need its room, the system turn too, which is then a window
+of its own. A system turn of over half the budget is formatted like any other
+turn and not repeated. A turn that alone exceeds the budget is a window of its
+own and is never cut. Only system rows that share the first turn number stay
+together whatever their size. Rows with a null conversation id form one conversation.
 An empty table gives an empty result. Other columns play no part.
 """
 
@@ -39,7 +43,10 @@ SYSTEM, ASSISTANT = "system", "assistant"
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 # Control marks of common chat templates and vocabularies, after their first character.
-_MARKS = r"\|[A-Za-z_]+\|>|/?s>|/?INST\]|/?think>|</?SYS>>"
+_MARKS = (
+    r"\|[A-Za-z0-9_]+\|>|｜[^<>｜]+｜>|/?s>|/?INST\]|/?think>|</?SYS>>"
+    r"|(?:start|end)_of_turn>|(?:bos|eos|pad|unk|mask)>"
+)
 
 # Rough number of tokens a turn's marks take.
 MARK_TOKENS = 5
@@ -55,33 +62,36 @@ def unescaped(text: F.Column) -> F.Column:
     return F.regexp_replace(text, rf"([<\[])\\(\\*)({_MARKS})", "$1$2$3")
 
 
-def word_tokens(text: F.Column) -> F.Column:
-    """Words, numbers and other visible characters of ``text``: a stand-in for a tokenizer's count."""
-    return F.regexp_count(text, F.lit(r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]"))
+def estimated_tokens(text: F.Column) -> F.Column:
+    """A cautious stand-in for a tokenizer's count: one token for two letters of a
+    word, and one for every other visible character. English prose has about half
+    as many, random strings nearly as many."""
+    return F.regexp_count(text, F.lit(r"[A-Za-z]{1,2}|[^\sA-Za-z]"))
 
 
-def _numbered_turns(turns: DataFrame, tokens: F.Column | None) -> DataFrame:
+def _numbered_turns(turns: DataFrame, tokens: F.Column | None, budget: int) -> DataFrame:
     """One row per turn with its chunk, plus a copy of the system turn in every
     further chunk of its conversation."""
+    repeatable = (F.col("role") == SYSTEM) & (F.col("tokens") <= budget // 2)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = turns.select(
         "conv_id",
         F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         text.alias("text"),
-        F.greatest(F.lit(1), F.coalesce(word_tokens(text) if tokens is None else tokens, F.lit(0)) + MARK_TOKENS)
+        F.greatest(F.lit(1), F.coalesce(estimated_tokens(text) if tokens is None else tokens, F.lit(0)) + MARK_TOKENS)
         .cast("long").alias("tokens"),
     ).withColumn("chunk", F.coalesce(F.floor(F.col("turn") / CHUNK_TURNS).cast("long"), F.lit(-1).cast("long")))
     extent = rows.groupBy(F.col("conv_id").alias("conversation")).agg(
         F.min("turn").alias("first_turn"), F.collect_set("chunk").alias("chunks")
     )
     leading = F.col("conv_id").eqNullSafe(F.col("conversation")) & F.col("turn").eqNullSafe(F.col("first_turn"))
-    system = rows.where(F.col("role") == SYSTEM).join(extent, leading)
+    system = rows.where(repeatable).join(extent, leading)
     copies = system.withColumn("own", F.col("chunk")).withColumn("chunk", F.explode("chunks"))
     named = ["conv_id", "chunk", "turn", "role", "text", "tokens"]
     return rows.join(
         system.select(F.col("conv_id").alias("conversation"), "first_turn").distinct(),
-        leading & (F.col("role") == SYSTEM),
+        leading & repeatable,
         "left_anti",
     ).select(*named, F.lit(False).alias("is_system"), F.lit(True).alias("is_own")).unionByName(
         copies.select(*named, F.lit(True).alias("is_system"), (F.col("chunk") == F.col("own")).alias("is_own"))
@@ -90,7 +100,7 @@ def _numbered_turns(turns: DataFrame, tokens: F.Column | None) -> DataFrame:
 
 def _placed_turns(rows: DataFrame, budget: int, history: int, history_turns: int) -> DataFrame:
     """Every turn once for each window that shows it: ``window`` counts from 1
-    within a chunk, ``is_new`` is false for context."""
+    within a chunk, 0 is a system turn alone; ``is_new`` is false for context."""
     chunk = Window.partitionBy("conv_id", "chunk")
     order = chunk.orderBy(F.col("is_system").desc(), "turn", "role", "text")
     new_tokens = F.when(F.col("is_system"), 0).otherwise(F.col("tokens"))
@@ -106,21 +116,34 @@ def _placed_turns(rows: DataFrame, budget: int, history: int, history_turns: int
     opens = (~F.col("is_system") & ~F.col("part").eqNullSafe(F.lag("part").over(order))).cast("int")
     opened = parts.withColumn("opens", opens).withColumn(
         "window", F.greatest(F.lit(1), F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    ).withColumn("last", F.max("window").over(chunk))
+    )
+    # What the new turns and the system turn leave of each window's budget.
+    left = F.lit(budget) - system_tokens - F.sum(new_tokens).over(Window.partitionBy("conv_id", "chunk", "window"))
+    opened = opened.withColumn("left", left)
 
     def later(steps: int) -> F.Column:
         """The window that opens ``steps`` turns later, if this turn is near enough to be its context."""
-        near = F.lead("before", steps).over(order) - F.col("before") <= history
+        between = F.lead("before", steps).over(order) - F.col("before")
+        near = between <= F.least(F.lit(history), F.lead("left", steps).over(order))
         return F.when((F.lead("opens", steps).over(order) == 1) & near, F.lead("window", steps).over(order))
 
     repeated = F.array_compact(F.array(*[later(steps) for steps in range(1, history_turns + 1)]))
-    everywhere = F.sequence(F.lit(1).cast("long"), F.col("last").cast("long"))
+    # The system turn goes into every window that has room for it, and is new in the first one or alone.
+    roomy = F.collect_set(F.when(F.col("left") >= 0, F.col("window"))).over(chunk)
+    system_new = F.when(F.array_contains("roomy", F.lit(1).cast("long")), 1).otherwise(0)
+    own = F.when(F.col("is_own") & (system_new == 0), F.array(F.lit(0).cast("long"))).otherwise(F.array().cast("array<long>"))
+    shown = F.when(F.col("is_system"), F.concat(own, "roomy")).otherwise(F.concat(F.array("window"), F.col("repeated")))
     return (
         opened.withColumn("repeated", repeated)
+        .withColumn("roomy", roomy)
+        .withColumn("system_new", system_new)
+        .withColumn("shown", F.explode(shown))
         .withColumn(
-            "shown", F.explode(F.when(F.col("is_system"), everywhere).otherwise(F.concat(F.array("window"), F.col("repeated"))))
+            "is_new",
+            F.when(F.col("is_system"), F.col("is_own") & (F.col("shown") == F.col("system_new"))).otherwise(
+                F.col("shown") == F.col("window")
+            ),
         )
-        .withColumn("is_new", F.when(F.col("is_system"), F.col("is_own") & (F.col("shown") == 1)).otherwise(F.col("shown") == F.col("window")))
         .select("conv_id", "chunk", F.col("shown").alias("window"), "place", "role", "text", "is_new")
     )
 
@@ -138,9 +161,9 @@ def chat_windows(
     ``n_context`` turns of a window are context that another window holds as new
     turns; ``loss_spans`` are (start, length) in characters of ``text``.
     ``tokens`` is a column expression over ``turns`` with a tokenizer's counts,
-    by default :func:`word_tokens`.
+    by default :func:`estimated_tokens`.
     """
-    placed = _placed_turns(_numbered_turns(turns, tokens), budget, history, history_turns)
+    placed = _placed_turns(_numbered_turns(turns, tokens, budget), budget, history, history_turns)
     head = F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"))
     body = escaped(F.col("text"))
     written = placed.withColumn("head", head).withColumn("body", body).withColumn(

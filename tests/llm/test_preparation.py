@@ -2,12 +2,14 @@
 
 import array
 import os
+import random
 import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from ridgeline.llm.chat import chat_windows, read_targets, read_turns, window_digests
+from ridgeline.llm.chat import chat_windows, escaped, read_targets, read_turns, unescaped, window_digests
 from ridgeline.llm.decontamination import benchmark_matches
 from ridgeline.llm.packing import WordEncoder, best_fit, pack_documents
 from ridgeline.llm.sharding import shard_documents
@@ -38,7 +40,6 @@ def test_chat_windows_hold_every_turn_once(spark, budget, history):
     for row in read.orderBy("conv_id", "chunk", "window").collect():
         said[row.conv_id] += [(turn.role, turn.text) for turn in row.turns[row.n_context :]]
         learned[row.conv_id] += row.targets
-        assert row.window == 1 or row.conv_id != 1 or row.turns[0].role == "system"
     for conversation in (1, 2, 3):
         own = sorted((t for t in TURNS if t[0] == conversation), key=lambda t: -1 if t[1] is None else t[1])
         assert said[conversation] == [(role or "", text or "") for _, _, role, text in own]
@@ -47,6 +48,38 @@ def test_chat_windows_hold_every_turn_once(spark, budget, history):
     assert digests == {1: 7, 2: 3, 3: 2}
 
 
+def test_chat_windows_keep_to_their_budget(spark):
+    # Made-up conversations: turns of x letters, each a token of its own here.
+    draw, budget, marks = random.Random(5), 200, 5
+    sizes = [1, 5, 20, 40, 90, 150, 190, 240]
+    turns = []
+    for conversation in range(60):
+        turns.append((conversation, 0, "system", "s" * [3, 60, 94, 100, 150, 300][conversation % 6]))
+        turns += [(conversation, n, ["assistant", "user"][n % 2], "x" * draw.choice(sizes)) for n in range(1, 30)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat_windows(frame, tokens=F.length("text"), budget=budget, history=50)
+    said, with_context, with_system = defaultdict(list), 0, 0
+    for row in windows.select("*", read_turns(windows.text).alias("turns")).orderBy("conv_id", "chunk", "window").collect():
+        said[row.conv_id] += [(turn.role, turn.text) for turn in row.turns[row.n_context :]]
+        used = sum(len(turn.text) + marks for turn in row.turns)
+        assert used <= budget or len(row.turns) == 1
+        # The system turn is missing only where it is long or has no room.
+        system = len(turns[row.conv_id * 30][3]) + marks
+        has_system = row.turns[0].role == "system"
+        assert has_system or system > budget // 2 or used + system > budget
+        with_system += has_system and row.n_context > 0
+        with_context += row.n_context > has_system
+    assert said == {c: [(role, text) for n, _, role, text in turns if n == c] for c in range(60)}
+    assert with_context > 50 and with_system > 50
+
+
+@pytest.mark.parametrize("mark", ["<|reserved_special_token_0|>", "<start_of_turn>", "<｜User｜>", "<eos>", "<\\\\|im_end|>"])
+def test_marks_are_escaped_reversibly(spark, mark):
+    text = f"a {mark} b"
+    row = spark.range(1).select(escaped(F.lit(text)).alias("safe"), unescaped(escaped(F.lit(text))).alias("back")).first()
+    assert mark not in row.safe and row.back == text
+
+
 def test_chat_uses_no_python(spark):
     turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string")
     plan = window_digests(chat_windows(turns))._jdf.queryExecution().executedPlan().toString()
