@@ -59,10 +59,14 @@ def fill_tmax_gaps(clean: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """
 
     def fill(key: tuple, gaps: pd.DataFrame, readings: pd.DataFrame) -> pd.DataFrame:
-        readings = readings.sort_values("station")
-        tmax, found = readings["tmax"].to_numpy(float), min(k, len(readings))
+        # A side without rows may come without columns.
+        if gaps.empty:
+            return pd.DataFrame()
+        found = min(k, len(readings))
         estimates: list[float | None] = []
         if found:
+            readings = readings.sort_values("station")
+            tmax = readings["tmax"].to_numpy(float)
             rows = max(1, BLOCK_DISTANCES // len(readings))
             for start in range(0, len(gaps), rows):
                 estimates += [_estimate(row, tmax, found) for row in _angles(gaps.iloc[start : start + rows], readings)]

@@ -30,5 +30,11 @@ def test_equally_near_stations_go_by_name(spark):
     assert fill_tmax_gaps(spark.createDataFrame([], READINGS)).count() == 0
 
 
+def test_a_station_alone_has_no_neighbours(spark):
+    rows = [("m", _day(n), 0.0, 0.0, 0.0, 1.0) for n in (0, 40)]
+    found = fill_tmax_gaps(spark.createDataFrame(rows, READINGS)).collect()
+    assert len(found) == 39 and {(r["neighbours"], r["tmax"]) for r in found} == {(0, None)}
+
+
 def test_gaps_match_sql(spark, sf0001):
     assert_same_rows(run_fill_tmax_gaps(spark, sf0001), sf0001, FILL_TMAX_GAPS_SQL)
