@@ -74,7 +74,8 @@ def fill_tmax_gaps(clean: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
             estimates = [None] * len(gaps)
         return pd.DataFrame({"station": gaps["station"], "date": key[0], "neighbours": found, "tmax": estimates})
 
-    readings = clean.select("station", "date", "latitude", "longitude", "tmax")
+    # Both sides stem from one table; new names keep Spark from mixing up their columns.
+    readings = clean.select(*[F.col(c).alias(c) for c in ("station", "date", "latitude", "longitude", "tmax")])
     by_day = missing_days(clean).groupBy("date").cogroup(readings.groupBy("date"))
     return by_day.applyInPandas(fill, "station string, date date, neighbours int, tmax double")
 

@@ -18,7 +18,9 @@ def test_gaps_hand_worked(spark):
     rows += [("b", _day(1), 0.0, 1.0, 0.0, 10.0), ("c", _day(1), 0.0, -2.0, 0.0, 20.0), ("d", _day(1), 0.0, 3.0, 0.0, 99.0)]
     # Two stations at the very place, and one beside it.
     rows += [("e", _day(2), 0.0, 0.0, 0.0, 4.0), ("f", _day(2), 0.0, 0.0, 0.0, 6.0), ("g", _day(2), 0.0, 1.0, 0.0, 50.0)]
-    found = fill_tmax_gaps(spark.createDataFrame(rows, READINGS), k=2).orderBy("date").collect()
+    filled = fill_tmax_gaps(spark.createDataFrame(rows, READINGS), k=2)
+    assert filled.count() == 3
+    found = filled.orderBy("date").collect()
     assert [(r["station"], r["date"], r["neighbours"]) for r in found] == [("a", _day(1), 2), ("a", _day(2), 2), ("a", _day(3), 0)]
     assert [r["tmax"] for r in found[:2]] == pytest.approx([12.0, 5.0]) and found[2]["tmax"] is None
 
