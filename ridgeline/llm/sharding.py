@@ -34,8 +34,9 @@ SHARDS = 16
 # A text is placed on its own when its copies have this part of a shard's fair share.
 PARTS_PER_SHARD = 100
 
-# Ranges per shard, and sampled rows per range.
+# Ranges per shard at least, the most rows that a range holds on average, and sampled rows per range.
 RANGES_PER_SHARD = 16
+ROWS_PER_RANGE = 2_000_000
 SAMPLES_PER_RANGE = 32
 
 
@@ -127,7 +128,8 @@ def shard_documents(
     marked = rows.join(F.broadcast(chosen), "key", "left")
     # Rows per range: copies of a frequent text are cut into ranges of their own by a hash.
     alone = marked.where(F.col("places").isNotNull()).withColumn("piece", F.pmod("spread", F.size("places")).cast("int"))
-    share = max(1, count // (shards * RANGES_PER_SHARD))
+    ranges = max(shards * RANGES_PER_SHARD, -(-count // ROWS_PER_RANGE))
+    share = max(1, count // ranges)
     chunk_counts = {key: max(1, -(-rows_of_key // share)) for key, _, rows_of_key in groups}
     chunks = rows.sparkSession.createDataFrame(list(chunk_counts.items()), "key long, chunks long")
     settled = alone.join(F.broadcast(chunks), "key").select(
@@ -137,8 +139,12 @@ def shard_documents(
     )
 
     others = marked.where(F.col("places").isNull()).drop("places")
+    if any(len(shard_list) > 1 for shard_list in places.values()):
+        # The pieces of a divided text differ a little, and the ranges make up for it.
+        held = dict(settled.groupBy("shard").agg(F.sum("size")).collect())
+        used = [held.get(shard, 0) for shard in range(shards)]
     rest = total - sum(size for _, size, _ in groups)
-    splits, sizes = balanced_ranges(others, max(rest, 1), shards * RANGES_PER_SHARD) if rest else ([], {})
+    splits, sizes = balanced_ranges(others, max(rest, 1), ranges) if rest else ([], {})
     starts = dict(zip(sorted(sizes), accumulate((sizes[n] for n in sorted(sizes)), initial=0)))
     # Room left in each shard, raised or lowered together so that the ranges fill it exactly.
     room = _level(used, rest)

@@ -6,7 +6,9 @@ one interval of keys, which holds the host and all its subdomains, and the
 intervals of two rules either nest or do not touch. Keys are cut into ranges of
 similar size at sampled splitters; each rule goes to the ranges that its
 interval meets. Within a range rules and URLs are sorted together and one sweep
-keeps the rules that are open at the current key on a stack.
+keeps the hosts that are open at the current key on a stack, each with its rules
+by path. A URL looks its path up once for each length that the paths of a host
+have, so a host with very many rules costs no more than one with a few.
 
 A splitter is a key together with a hash of the row, so a host that has a large
 part of all URLs is divided over several ranges.
@@ -90,10 +92,33 @@ def splitters(urls: DataFrame, ranges: int) -> list[tuple[str, int]]:
     return sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
 
 
+class OpenHost:
+    """A host on the stack: where its interval ends, and the verdicts of its paths."""
+
+    def __init__(self, high: str | None, host: str):
+        self.high, self.host = high, host
+        self.verdicts: dict[str, str] = {}
+        self.lengths: list[int] = []
+
+    def add(self, path: str, verdict: str) -> None:
+        at = bisect.bisect_left(self.lengths, len(path))
+        if self.lengths[at : at + 1] != [len(path)]:
+            self.lengths.insert(at, len(path))
+        if self.verdicts.get(path) != BLOCK:
+            self.verdicts[path] = verdict
+
+    def longest(self, path: str) -> str | None:
+        """The longest path of a rule that ``path`` starts with."""
+        known = bisect.bisect_right(self.lengths, len(path))
+        starts = (path[:length] for length in reversed(self.lengths[:known]))
+        return next((start for start in starts if start in self.verdicts), None)
+
+
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fill in ``rule`` and ``verdict`` of URLs, which come sorted by (range,
     key) with the rules that start at a key before its URLs."""
-    current, stack = None, []
+    current = None
+    stack: list[OpenHost] = []
     for batch in batches:
         columns = {name: batch.column(name).to_pylist() for name in ("range", "key", "high", "host", "path", "verdict")}
         is_rule = batch.column("is_rule").to_pylist()
@@ -101,15 +126,17 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, (part, key, high, host, path, verdict) in enumerate(zip(*columns.values())):
             if part != current:
                 current, stack = part, []
-            while stack and stack[-1][0] is not None and stack[-1][0] <= key:
+            while stack and stack[-1].high is not None and stack[-1].high <= key:
                 stack.pop()
             if is_rule[i]:
-                stack.append((high, host, path, verdict))
+                if not stack or stack[-1].host != host:
+                    stack.append(OpenHost(high, host))
+                stack[-1].add(path, verdict)
                 continue
-            fits = [rule for rule in stack if path.startswith(rule[2])]
-            best = max(fits, key=lambda rule: (len(rule[1]) + len(rule[2]), len(rule[1]), rule[3] == BLOCK), default=None)
-            rules.append(best and best[1] + best[2])
-            verdicts.append(best and best[3])
+            fits = [(opened, start) for opened in stack if (start := opened.longest(path)) is not None]
+            best = max(fits, key=lambda fit: (len(fit[0].host) + len(fit[1]), len(fit[0].host)), default=None)
+            rules.append(best and best[0].host + best[1])
+            verdicts.append(best and best[0].verdicts[best[1]])
         urls = batch.filter(pa.array([not rule for rule in is_rule], pa.bool_()))
         found = [pa.array(rules, pa.string()), pa.array(verdicts, pa.string())]
         yield pa.RecordBatch.from_arrays(

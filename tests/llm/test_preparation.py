@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ridgeline.llm import sharding
 from ridgeline.llm.chat import chat_windows, escaped, read_targets, read_turns, unescaped, window_digests
 from ridgeline.llm.decontamination import benchmark_matches
 from ridgeline.llm.packing import WordEncoder, best_fit, pack_documents
@@ -97,10 +98,21 @@ def test_shards_are_even(spark, copies):
         assert row.text_crc32 == zlib.crc32((texts[row.doc_id] or "").encode())
         shards[row.shard].append(row)
     sizes = [sum(row["size"] for row in rows) for rows in shards.values()]
-    assert len(sizes) == 4 and max(sizes) - min(sizes) < 0.02 * sum(sizes)
+    assert len(sizes) == 4 and max(sizes) - min(sizes) < 2 * max(row["size"] for row in found)
     assert all(sorted(row.slot for row in rows) == list(range(len(rows))) for rows in shards.values())
 
 
+@pytest.mark.parametrize("rows_per_range", [sharding.ROWS_PER_RANGE, 5])  # 5: more ranges than the shards alone ask for
+def test_copies_share_a_shard(spark, monkeypatch, rows_per_range):
+    monkeypatch.setattr(sharding, "ROWS_PER_RANGE", rows_per_range)
+    texts = [f"text {i % 700} " * (i % 7 + 1) for i in range(2100)] + ["often " * 5] * 150 + [None, "", None]
+    found = shard_documents(spark.createDataFrame(rows_of(texts), DOCS), shards=4).collect()
+    shards = defaultdict(set)
+    for row in found:
+        shards[texts[row.doc_id] or ""].add(row.shard)
+    assert len(found) == len(texts) and all(len(places) == 1 for places in shards.values())
+
+
 def test_ids_match_the_tokenizer_and_fill_sequences(spark):
     from tokenizers import Tokenizer
 
@@ -151,6 +163,35 @@ def test_url_rules(spark, ranges):
     assert {row.verdict for row in judge_urls(pages, rules.limit(0), ranges=ranges, default="block").collect()} == {"block"}
 
 
+def plain_judgement(host, path, rules):
+    """Rule and verdict of a URL by trying every rule."""
+    fits = []
+    for verdict, rule in rules:
+        name, slash, rest = rule.partition("/")
+        if (not name or host == name or host.endswith("." + name)) and path.startswith(slash + rest):
+            fits.append((len(rule), len(name), verdict == "block", rule, verdict))
+    return max(fits)[3:] if fits else (None, "allow")
+
+
+@pytest.mark.parametrize("ranges", [1, 5])
+def test_url_rules_against_every_rule(spark, ranges):
+    draw = random.Random(ranges)
+    labels, folders = ["a", "b", "a-b", "ab"], ["x", "y", "xy", "é"]
+
+    def host(least):
+        return ".".join(draw.choices(labels, k=draw.randint(least, 3)))
+
+    def path():
+        return "".join("/" + folder for folder in draw.choices(folders, k=draw.randint(0, 3)))
+
+    rules = [(draw.choice(["block", "allow"]), host(0) + path()) for _ in range(250)]
+    urls = [(host(1), path()) for _ in range(1500)]
+    pages = spark.createDataFrame([(i, f"http://{name}{rest}?q") for i, (name, rest) in enumerate(urls)], "page_id long, url string")
+    found = judge_urls(pages, spark.createDataFrame(rules, "verdict string, rule string"), ranges=ranges).collect()
+    assert len(found) == len(urls)
+    assert all((row.rule, row.verdict) == plain_judgement(*urls[row.page_id], rules) for row in found)
+
+
 @pytest.mark.parametrize("windows_per_pass", [1000, 3])  # 3: several passes over the documents
 def test_benchmark_passages(spark, windows_per_pass):
     item = " ".join(f"word{i}" for i in range(15))
