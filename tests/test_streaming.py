@@ -89,6 +89,23 @@ def test_history_of_two_slices(spark, sf001):
     assert_same_rows(rg.run_stream_regression_history(spark, sf001), sf001, rg.STREAM_REGRESSION_HISTORY_SQL)
 
 
+def test_a_time_limit_stops_a_query_that_can_go_on(spark, tmp_path):
+    folder, out, checkpoint = tmp_path / "topics", str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    folder.mkdir()
+    _messages(spark, ["1 2", "2 4"]).coalesce(1).write.parquet(str(folder / "first"))
+    source = str(folder / "*")
+    query = rg.start_regression(
+        rg.read_message_files(spark, source), out, checkpoint, available_now=False, processing_time="1 second"
+    )
+    rg.run_bounded(query, 10)
+    assert not query.isActive
+    # Wherever the limit fell, the next run goes on from there and counts each message once.
+    _messages(spark, ["3 6"], start=2).coalesce(1).write.parquet(str(folder / "second"))
+    rg.run_bounded(rg.start_regression(rg.read_message_files(spark, source), out, checkpoint), 120)
+    [line] = rg.latest_rows(spark, out).collect()
+    assert (line["n"], line["slope"]) == (3, pytest.approx(2))
+
+
 def test_a_micro_batch_writes_only_what_it_changed(spark, tmp_path):
     folder, out = tmp_path / "topics", str(tmp_path / "out")
     folder.mkdir()
