@@ -16,10 +16,10 @@ values find a pair of similarity 0.8 with a probability of 99.3 %. Those that
 share a band are ordered by their next band, which brings similar ones together,
 and each is checked against the first of them and the one before it by the exact
 Jaccard similarity of their five-word shingles. Bands that are left in several
-components get a second look: their members are checked against more of their
-neighbours, and again among those that share two bands. The number of checks grows
-with the number of paragraphs, not with the square of a band. Linked paragraphs
-form components; the first occurrence of a component stays, all others are removed.
+components can hold more similar pairs. An exact similarity join finds all of them:
+two sets that are similar enough have one of their rarest shingles in common, so
+only paragraphs that share such a shingle are checked. Linked paragraphs form
+components; the first occurrence of a component stays, all others are removed.
 
 Paragraphs outnumber documents by far, so they are cut twice, before and after
 the comparison, instead of being saved in between. The second time a bit table of
@@ -33,7 +33,7 @@ each other. An empty table gives an empty result. Other columns play no part.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.common import BitTable, read_corpus, stored, word_blocks
 from ridgeline.llm.components import connected_components
-from ridgeline.operators.joins import fits_broadcast, join_small
+from ridgeline.operators.joins import fits_broadcast, join_small, skew_split_join
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -54,8 +54,11 @@ SHORT_NEIGHBOURS, LONG_NEIGHBOURS = 6, 50
 # Words of an exact paragraph, and the fewest of a long one that is not a whole text.
 EXACT_WORDS, LONG_WORDS = 25, 50
 
-# Members of a band before it that a paragraph is checked against at the second look.
-PARTNERS = 8
+# Paragraphs with the same rare shingle that one task checks; more are split over several.
+SHINGLE_ROWS = 10_000
+
+# Keeps bounds on sizes from failing by a rounding error.
+ROUNDING = 1e-6
 
 # MinHash values are grouped into bands; those of one band must all agree.
 BANDS, BAND_VALUES = 7, 3
@@ -212,43 +215,76 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _partners(members: DataFrame, group: Sequence[str], order: Sequence[str], before: int) -> DataFrame:
+def _neighbours(members: DataFrame, group: str, order: str) -> DataFrame:
     """Pairs ``(a, b)`` of the contents of each group: every member with the first
-    in order and with ``before`` members ahead of it, if their components differ."""
-    window = Window.partitionBy(*group).orderBy(*order, "content")
+    in order and with the one before it, if their components differ."""
+    window = Window.partitionBy(group).orderBy(F.expr(order), "content")
     member = F.struct("content", "component")
-    others = F.array(F.first(member).over(window), *[F.lag(member, i + 1).over(window) for i in range(before)])
-    met = members.select("content", "component", F.array_distinct(others).alias("others"))
-    met = met.select("content", "component", F.explode("others").alias("other"))
-    apart = met.where(F.col("component") != F.col("other.component"))
-    return apart.select(F.greatest("content", "other.content").alias("a"), F.least("content", "other.content").alias("b"))
+    met = members.select("content", "component", F.array(F.first(member).over(window), F.lag(member).over(window)).alias("others"))
+    met = met.select("content", "component", F.explode("others").alias("other")).where("component != other.component")
+    return met.select(F.greatest("content", "other.content").alias("a"), F.least("content", "other.content").alias("b")).distinct()
+
+
+def _rare_shingles(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``(shingle, content, component, size, place)``: the first shingles of each of
+    ``members(content, component)`` in an order that is the same for all: those of
+    a single component, then the rarest. Similar sets of different components
+    share one of these, as they share at least the part ``similarity`` of each."""
+    shingles = members.join(sets, "content").select("content", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    common = shingles.join(counts.where("low != high").select("shingle", "n"), "shingle")
+    own = Window.partitionBy("content")
+    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("n", "shingle")) - 1
+    first = common.withColumn("place", place).where(F.col("place") <= (1 - similarity) * F.col("size") + ROUNDING)
+    return first.select("shingle", "content", "component", "size", "place")
+
+
+def _candidates(rare: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of different components, among them all that are similar enough.
+
+    Of two components at a shingle, one at most is its most frequent. So the members
+    of the others are paired with all, and a large component not with itself.
+    """
+    most = rare.groupBy("shingle").agg(F.mode("component", True).alias("most"))
+    others = rare.join(most, "shingle").where("component != most").drop("most")
+    others = others.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("content", "component", "size", "place")])
+    pairs = skew_split_join(rare, others, ["shingle"], hot_key_rows=SHINGLE_ROWS).where("component != component_b")
+    # What follows the first shingle that two sets share bounds how many they share.
+    left = F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+    pairs = pairs.where(left + ROUNDING >= similarity / (1 + similarity) * (F.col("size") + F.col("size_b")))
+    return pairs.select(F.greatest("content", "content_b").alias("a"), F.least("content", "content_b").alias("b")).distinct()
+
+
+def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members(content, ...)`` with the component that ``links`` give them, else their own."""
+    linked = connected_components(links).withColumnRenamed("node", "content")
+    return members.join(linked, "content", "left").withColumn("component", F.coalesce("component", "content"))
 
 
 def similar_contents(texts: DataFrame, distinct: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``(a, b)`` that connect the different paragraphs of
+    """Links ``(a, b)`` that connect all different paragraphs of
     ``distinct(content, first, bands)`` that share a band and are similar enough."""
     keys = F.transform(
         "bands", lambda band, i: F.struct(F.xxhash64(i, band).alias("band"), F.get("bands", (i + 1) % F.size("bands")).alias("other"))
     )
     banded = distinct.where("bands is not null").select("content", F.inline(keys))
-    ends = _partners(banded.withColumn("component", F.col("content")), ["band"], ["other"], 1)
-    pairs = stored(ends.distinct(), "paragraph-pairs")
+    pairs = stored(_neighbours(banded.withColumn("component", F.col("content")), "band", "other"), "paragraph-pairs")
     ends = pairs.select(F.col("a").alias("content")).unionByName(pairs.select(F.col("b").alias("content"))).distinct()
     sets = stored(
         _shingle_sets(texts, distinct.join(ends, "content", "left_semi").select("content", "first.*")), "shingle-sets"
     )
     links = stored(_similar(pairs, sets, similarity), "similar-paragraphs")
     # Bands that these links leave in several components can hold more similar pairs.
-    linked = connected_components(links).withColumnRenamed("node", "content")
-    known = banded.join(linked, "content", "left").withColumn("component", F.coalesce("component", "content"))
+    known = _with_components(banded, links)
     band = Window.partitionBy("band")
     split = known.withColumn("low", F.min("component").over(band)).withColumn("high", F.max("component").over(band))
-    split = stored(split.where("low != high").select("band", "other", "content", "component"), "split-bands")
-    shared = split.groupBy("content", "component").agg(F.array_sort(F.collect_set("band")).alias("bands"))
-    two = F.flatten(F.transform("bands", lambda one: F.transform(F.filter("bands", lambda b: b > one), lambda b: F.struct(one.alias("one"), b.alias("two")))))
-    again = _partners(shared.select("content", "component", F.inline(two)), ["one", "two"], [], 2)
-    more = _partners(split, ["band"], ["other"], PARTNERS).unionByName(again)
-    return links.unionByName(_similar(more.distinct(), sets, similarity))
+    members = stored(split.where("low != high").select("content", "component").distinct(), "split-bands")
+    rare = stored(_rare_shingles(members, sets, similarity), "rare-shingles")
+    # Neighbours first: they join most of a large family, which leaves few pairs to the exact join.
+    near = _similar(_neighbours(rare, "shingle", "xxhash64(shingle, content)"), sets, similarity)
+    links = stored(links.unionByName(near), "near-links")
+    rare = stored(_with_components(rare.drop("component"), links), "rare-shingles")
+    return links.unionByName(_similar(_candidates(rare, similarity), sets, similarity))
 
 
 def shared_paragraphs(

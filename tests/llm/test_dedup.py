@@ -174,6 +174,20 @@ def test_all_similar_members_of_a_band_are_linked(spark):
     assert {frozenset(link) for link in links} == {frozenset(signed[1::2]), frozenset(signed[2::2])}
 
 
+def test_similar_members_far_apart_in_a_band_are_linked(spark):
+    """Between the two texts of each pair stand 29 texts that are unlike both."""
+    random.seed(9)
+    firsts = [random.choices([f"w{i}" for i in range(5000)], k=random.randint(60, 90)) for _ in range(30)]
+    texts = [*firsts, *([*text[:-1], "other"] for text in firsts)]
+    contents = [content_hash(word_hashes(" ".join(text).encode())) for text in texts]
+    signed = [value - (1 << 64) if value >> 63 else value for value in contents]
+    rows = [(content, (n, 0, len(texts[n])), [1, 5 + n]) for n, content in enumerate(signed)]
+    documents = spark.createDataFrame([(n, " ".join(text).encode()) for n, text in enumerate(texts)], "doc_id long, text binary")
+    kind = "content long, first struct<doc_id:long,start:int,n_words:int>, bands array<long>"
+    links = similar_contents(documents, spark.createDataFrame(rows, kind)).collect()
+    assert {frozenset(link) for link in links} == {frozenset(signed[n::30]) for n in range(30)}
+
+
 def test_changed_words_short_texts_and_ends_are_found(spark):
     random.seed(5)
     words = [f"w{i}" for i in range(5000)]
