@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from ridgeline.operators.joins import (
-    DEFAULT_BROADCAST_ROWS,
     DEFAULT_HOT_KEY_ROWS,
     SALT,
     copy_for_hot_rows,
@@ -29,6 +28,10 @@ from ridgeline.sources.workspace import path_exists, work_path
 STATE_SCHEMA = StructType(
     [StructField("node", LongType()), StructField("parent", LongType()), StructField("distance", IntegerType())]
 )
+# Nodes that are sent to all tasks in one round. A search can take many rounds,
+# and what is sent passes through Spark's driver each time.
+ROUND_BROADCAST_ROWS = 20_000
+
 PATH_SCHEMA = StructType([StructField("step", IntegerType()), StructField("node", LongType())])
 
 
@@ -68,7 +71,7 @@ class Links:
         saved.option("path", path).saveAsTable(name)
         self.table = edges.sparkSession.table(name)
 
-    def follow(self, nodes: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    def follow(self, nodes: DataFrame, max_broadcast_rows: int = ROUND_BROADCAST_ROWS) -> DataFrame:
         """The edges that start at ``nodes(src, ...)``, with the nodes' columns.
         Few nodes are sent to all tasks, many are shuffled to the edges'
         buckets; the edges stay where they are."""
@@ -76,7 +79,7 @@ class Links:
             return self.table.join(F.broadcast(nodes), ["src"])
         if self.hot_sources is not None:
             nodes = copy_for_hot_rows(nodes, self.hot_sources, ["src"])
-        return self.table.join(nodes, self.keys)
+        return self.table.join(nodes.hint("merge"), self.keys)
 
 
 @contextlib.contextmanager
@@ -217,7 +220,7 @@ def page_rank(lines: DataFrame, state_path: str, damping: float = DAMPING, toler
 
     # No node can be done before the first check, as a part of at least damping ** round goes on along any path.
     number, check = 0, math.ceil(math.log(tolerance, damping))
-    with saved_links(join_small(edges, shares, ["src"])) as links:
+    with saved_links(join_small(edges, shares, ["src"], max_broadcast_rows=ROUND_BROADCAST_ROWS)) as links:
         while path_exists(spark, f"{state_path}/round={number}"):
             if number == check:
                 newest = F.sum(F.when(F.col("round") == number, F.col("value")))

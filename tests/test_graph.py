@@ -110,6 +110,14 @@ def test_saved_edges_are_not_shuffled_again(spark, sf0001, hot_key_rows):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_many_nodes_are_not_sent_to_all_tasks(spark):
+    edges = spark.range(30_000).selectExpr("id AS src", "id + 1 AS dst")
+    with gr.saved_links(edges) as links:
+        followed = links.follow(edges.select("src"))
+        assert "Broadcast" not in followed._jdf.queryExecution().executedPlan().toString()
+        assert followed.count() == 30_000
+
+
 def test_page_rank_of_small_graphs(spark, tmp_path):
     lines = spark.createDataFrame([("1: 2 2 3",), ("2: 3",), ("3:",), ("4: 4",), ("junk",)], "line string")
     got = {r["node"]: r["rank"] for r in gr.page_rank(lines, str(tmp_path / "ranks")).collect()}
