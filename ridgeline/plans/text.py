@@ -41,8 +41,10 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`word_count` of a folder of text files, gzip ones included. One
-    such file is read by one task, so its lines are dealt out before counting."""
-    lines = read_text_lines(spark, folder, min_partitions=spark.sparkContext.defaultParallelism)
+    such file is read by one task, so its lines are dealt out before counting,
+    to as many tasks as a shuffle has."""
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    lines = read_text_lines(spark, folder, min_partitions=tasks)
     return word_count(lines.select("line"), column="line")
 
 
