related_communities: count each pair of communities once, by number

Symptom: The job shuffled about eight times the size of the comments, spilled to disk, and worked out the latest comments three times.
Evidence: Over 0.07 GB it wrote 565 MB of shuffle and read 580 MB; 489 MB of that were pairs of community names, each pair counted in both directions. It spilled 285 MB and used 1277 CPU seconds a GB.
Fix: Save the members of the communities once, number the communities, count each pair in one direction under its numbers, and add names and the other direction to the finished counts. Community sizes are still broadcast only below the row limit of join_small.
Effect: at 1 GB of input CPU 940 -> 439 s, shuffle 2.81 -> 0.77 GB, spill 0.01 -> 0.00 GB, read 0.22 -> 0.07 GB, longest task 59 -> 17 s, peak JVM execution memory of a task 889 -> 419 MB; at 6 GB of input CPU 4008 -> 1374 s, shuffle 6.43 -> 2.33 GB, spill 0.56 -> 0.00 GB, read 1.31 -> 0.44 GB, longest task 316 -> 92 s, peak JVM execution memory of a task 1141 -> 604 MB; with hot keys, at 1 GB of input CPU 839 -> 402 s, shuffle 2.68 -> 0.73 GB, spill 0.01 -> 0.00 GB, read 0.22 -> 0.07 GB, longest task 48 -> 16 s, peak JVM execution memory of a task 889 -> 419 MB.

@@ -79,21 +79,30 @@ def related_communities(comments: DataFrame, k: int = 10) -> DataFrame:
     ``k`` others with the largest overlap, the authors of both divided by the
     authors of either. ``comments`` holds one version of each comment.
 
-    Authors are paired with each other's communities, so the work depends on how
-    many communities an author writes in, not on the size of communities.
+    Communities that share an author are paired, so the work depends on how many
+    communities an author writes in, not on the size of communities. The pairs
+    are by far the largest step: each is counted in one direction only, under
+    numbers instead of names, and read in both directions once counted.
     """
+    enable_checkpoints(comments.sparkSession)
     known = F.col("subreddit").isNotNull() & F.col("author").isNotNull() & (F.col("author") != "[deleted]")
-    members = comments.where(known).select("subreddit", "author").distinct()
+    members = comments.where(known).select("subreddit", "author").distinct().checkpoint()
     sizes = members.groupBy("subreddit").agg(F.count(F.lit(1)).alias("authors"))
-    others = members.withColumnRenamed("subreddit", "related")
-    shared = members.join(others, "author").where("subreddit != related").groupBy("subreddit", "related").agg(
+    # Saved, because the numbers may differ when they are given out again.
+    sizes = sizes.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    numbered = join_small(members, sizes.select("subreddit", "number"), ["subreddit"]).select("author", "number")
+    others = numbered.withColumnRenamed("number", "other")
+    shared = numbered.join(others, "author").where("number < other").groupBy("number", "other").agg(
         F.count(F.lit(1)).alias("shared")
     )
-    pairs = join_small(shared, sizes, ["subreddit"])
-    pairs = join_small(pairs, sizes.toDF("related", "related_authors"), ["related"])
+    pairs = join_small(shared, sizes, ["number"])
+    pairs = join_small(pairs, sizes.toDF("related", "related_authors", "other"), ["other"])
     overlap = F.col("shared") / (F.col("authors") + F.col("related_authors") - F.col("shared"))
+    there = F.struct("subreddit", "related")
+    back = F.struct(F.col("related").alias("subreddit"), F.col("subreddit").alias("related"))
+    both = pairs.select(F.inline(F.array(there, back)), "shared", overlap.alias("overlap"))
     order = Window.partitionBy("subreddit").orderBy(F.desc("overlap"), "related")
-    placed = pairs.withColumn("overlap", overlap).withColumn("place", F.row_number().over(order))
+    placed = both.withColumn("place", F.row_number().over(order))
     return placed.where(F.col("place") <= k).select("subreddit", "place", "related", "shared", "overlap")
 
 
