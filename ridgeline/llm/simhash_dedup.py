@@ -8,6 +8,8 @@ distance, rounded up, from both. So every distinct fingerprint sends out all
 values that near, and fingerprints that meet on a value are compared. Around
 one value only a bounded number of fingerprints can lie, whatever the data
 hold: equal fingerprints count as one, and the ball of one bit has 65 members.
+Most fingerprints have no other nearby. They are found by their parts first, and
+send out nothing.
 
 Defined cases: a null, empty or blank text has fingerprint zero and links like
 any other; a text with fewer words than a shingle is one shingle. Repeated rows
@@ -75,6 +77,26 @@ def near_values(fingerprint: F.Column, bits: int) -> F.Column:
     return F.transform(F.array(*[F.lit(mask).cast("long") for mask in signed]), lambda m: fingerprint.bitwiseXOR(m))
 
 
+def part_values(fingerprint: F.Column, distance: int) -> F.Column:
+    """Array of ``fingerprint`` with all choices of ``distance`` of its
+    ``distance + 3`` parts set to zero. Fingerprints within ``distance`` bits
+    differ in that many parts at most, so they have one of these values in common."""
+    parts = distance + 3
+    edges = [64 * part // parts for part in range(parts + 1)]
+    bits = [(1 << end) - (1 << start) for start, end in itertools.pairwise(edges)]
+    kept = [sum(chosen) for chosen in itertools.combinations(bits, 3)]
+    signed = [mask - (1 << 64) if mask >> 63 else mask for mask in kept]
+    return F.transform(F.array(*[F.lit(mask).cast("long") for mask in signed]), lambda m: fingerprint.bitwiseAND(m))
+
+
+def with_neighbours(distinct: DataFrame, distance: int) -> DataFrame:
+    """The distinct fingerprints that may have another within ``distance`` bits:
+    all that have one, and the few that share three parts with another by chance."""
+    parts = distinct.select("fingerprint", F.explode(part_values(F.col("fingerprint"), distance)).alias("part"))
+    shared = stored(parts.groupBy("part").count().where("count > 1").select("part"), "shared-parts")
+    return parts.join(shared, "part", "left_semi").select("fingerprint").distinct()
+
+
 def fingerprint_links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``(a, b)`` between distinct fingerprints (longs, column
     ``fingerprint``) that connect all that lie within ``distance`` bits.
@@ -84,7 +106,8 @@ def fingerprint_links(distinct: DataFrame, distance: int = MAX_DISTANCE) -> Data
     the members are compared with every other of their bounded group.
     """
     half = (distance + 1) // 2
-    sent = distinct.select("fingerprint", F.explode(near_values(F.col("fingerprint"), half)).alias("value"))
+    near = with_neighbours(distinct, distance)
+    sent = near.select("fingerprint", F.explode(near_values(F.col("fingerprint"), half)).alias("value"))
     if distance % 2 == 0:
         lowest = F.min("fingerprint").over(Window.partitionBy("value"))
         pairs = sent.select(F.col("fingerprint").alias("a"), lowest.alias("b"))

@@ -1,6 +1,7 @@
 """Deduplication operators against brute force, on texts made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import re
 from collections import defaultdict
@@ -12,7 +13,7 @@ from ridgeline.llm.common import BLOCK_BYTES
 from ridgeline.llm.components import connected_components
 from ridgeline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from ridgeline.llm.paragraph_dedup import content_hash, shared_paragraphs, similar_contents, word_hashes
-from ridgeline.llm.simhash_dedup import near_duplicates, simhash
+from ridgeline.llm.simhash_dedup import near_duplicates, simhash, with_neighbours
 from ridgeline.llm.substring_dedup import remove_repeats, repeated_spans, trie_groups
 
 SCHEMA = "doc_id long, text string, digest string, row int"
@@ -80,6 +81,17 @@ def test_near_duplicates(docs, distance):
     assert sorted((-1 if r[0] is None else r[0], r[1], r[2]) for r in found) == expected
 
 
+@pytest.mark.parametrize("distance", [1, 2])
+def test_only_fingerprints_with_neighbours_are_compared(spark, distance):
+    random.seed(7)
+    masks = [sum(1 << bit for bit in bits) for bits in itertools.combinations(range(64), distance)]
+    near = {value ^ flipped for mask in masks for value in [random.getrandbits(64)] for flipped in (0, mask)}
+    alone = {random.getrandbits(64) for _ in range(1000)}
+    rows = [(value - (1 << 64) if value >> 63 else value,) for value in near | alone]
+    found = with_neighbours(spark.createDataFrame(rows, "fingerprint long"), distance).collect()
+    assert sorted(row.fingerprint % (1 << 64) for row in found) == sorted(near)
+
+
 @pytest.mark.parametrize("after", ["", " b", " b c", " b c d e f", " \n"])
 def test_fingerprint_of_a_text_whose_first_word_fills_a_block(after):
     text = "a" * (BLOCK_BYTES + 5) + after
