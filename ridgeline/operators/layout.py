@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, partitions: int | None = None) -> DataFrame:
     """Round-robin the rows over at least ``min_partitions`` tasks (default: the
     cluster's core count) when the scan yields fewer.
 
@@ -14,9 +14,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     leave CPU-heavy per-row work such as regex parsing on one task. On a large
     input the scan already has more splits than cores and nothing is added.
     Call it after selecting the needed columns, so the shuffle carries only them.
+
+    Give ``partitions`` when the rows have already been dealt out to a known
+    number of tasks: to count them, Spark would run all shuffles before this step.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if (partitions or df.rdd.getNumPartitions()) < target:
         return df.repartition(target)
     return df
 

@@ -13,16 +13,20 @@ from ridgeline.sources.tables import dataset_tag, read_table
 from ridgeline.sources.workspace import work_path
 
 
-def word_count(texts: DataFrame, column: str = "body", pattern: str = WORD_SEPARATORS) -> DataFrame:
+def word_count(
+    texts: DataFrame, column: str = "body", pattern: str = WORD_SEPARATORS, partitions: int | None = None
+) -> DataFrame:
     """``(word, count)``: how often each token occurs across ``column``.
 
     Each row is lower-cased and split at runs of separators; empty tokens are
     dropped and NULL text contributes nothing. The count is a partial aggregate
     per task before the shuffle, so a very common word costs one row per task.
     Tokenizing is the costly step, so the text column is spread over the
-    cluster's cores first when the scan yields fewer tasks.
+    cluster's cores first when the scan yields fewer tasks. ``partitions`` is
+    the number of tasks that texts have been dealt out to, if they have.
     """
-    tokens = spread(texts.select(column)).select(F.explode(words(F.col(column), pattern)).alias("word"))
+    dealt = spread(texts.select(column), partitions=partitions)
+    tokens = dealt.select(F.explode(words(F.col(column), pattern)).alias("word"))
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -45,7 +49,7 @@ def file_word_count(spark: SparkSession, folder: str) -> DataFrame:
     to as many tasks as a shuffle has."""
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     lines = read_text_lines(spark, folder, min_partitions=tasks)
-    return word_count(lines.select("line"), column="line")
+    return word_count(lines.select("line"), column="line", partitions=tasks)
 
 
 def run_document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
+import gzip
+
 from pyspark.sql import Row
 
 from ridgeline.plans.text import (
     DOCUMENT_WORD_COUNT_SQL,
     WORD_COUNT_SQL,
+    file_word_count,
     read_word_counts,
     run_document_word_count,
     run_word_count,
@@ -44,3 +47,14 @@ def test_word_count_matches_sql(spark, sf001):
 
 def test_document_word_count_matches_sql(spark, sf001):
     assert_same_rows(run_document_word_count(spark, sf001), sf001, DOCUMENT_WORD_COUNT_SQL)
+
+
+def test_files_are_read_once(spark, tmp_path):
+    for name, lines in {"large": "One two\n\ntwo, THREE\n" * 5000, "small": "two", "empty": ""}.items():
+        with gzip.open(tmp_path / f"{name}.txt.gz", "wt") as file:
+            file.write(lines)
+    spark.sparkContext.setJobGroup("counting-words", "file_word_count before its result is used")
+    counts = file_word_count(spark, str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("counting-words")
+    assert {tuple(r) for r in counts.collect()} == {("one", 5000), ("two", 10001), ("three", 5000)}
